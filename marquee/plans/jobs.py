@@ -34,7 +34,15 @@ from marquee.plans.facts import fact_payment, fact_rental
 from marquee.plans.refresh import refresh_lenient, refresh_strict
 from marquee.plans.warehouse import Warehouse, build_tables, default_warehouse, loaded_warehouse
 from marquee.session import scratch_path
-from marquee.sources.reader import load_sources, read_source
+from marquee.sources.reader import load_sources, read_source, source_path
+from marquee.streaming.incremental import (
+    PaymentFactUpdater,
+    RentalFactUpdater,
+    customer_state_table,
+    rental_state_table,
+)
+from marquee.streaming.streams import daily_revenue, exact_glob, hourly_rentals, open_rentals_by_store
+from marquee.streaming.tables import VersionedTable
 from marquee.sources.schemas import SOURCE_TABLES
 
 
@@ -403,4 +411,70 @@ def rental_rule_differences(spark: SparkSession, root: str) -> DataFrame:
     return differences.rental_rule_differences(fact_rental_strict(spark, root), fact_rental_lenient(spark, root))
 
 
+
+
+# ---------------------------------------------------------------- incremental merges and streams
+
+def _state(spark: SparkSession, root: str, name: str):
+    return VersionedTable(spark, scratch_path(spark, "state", _tag(root), name))
+
+
+def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
+    return scratch_path(spark, "streams", _tag(root), name)
+
+
+def rental_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge new rental feed rows into the persistent current-rental table and return it."""
+    return rental_state_table(_state(spark, root, "rental_state")).apply(read_source(spark, root, "rental"))
+
+
+def renter_scd1_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge new customer versions into the persistent customer table (type-1) and return it."""
+    return customer_state_table(_state(spark, root, "customer_state")).apply(read_source(spark, root, "renter"))
+
+
+def fact_rental_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Apply new rental feed rows to the stored strict rental fact in place."""
+    updater = RentalFactUpdater(
+        _state(spark, root, "fact_rental_state"), _state(spark, root, "fact_rental"),
+        _strict(spark, root), read_source(spark, root, "inventory"),
+    )
+    return updater.apply(read_source(spark, root, "rental"))
+
+
+def fact_payment_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Append new payments to the stored strict payment fact, refreshing films of changed rentals."""
+    updater = PaymentFactUpdater(
+        _state(spark, root, "fact_payment_state"), _state(spark, root, "fact_payment"),
+        _strict(spark, root), read_source(spark, root, "inventory"),
+    )
+    return updater.apply(read_source(spark, root, "rental"), read_source(spark, root, "payment"))
+
+
+def open_rentals_by_store_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the rental feed into open-copies-per-store counts."""
+    return open_rentals_by_store(
+        spark, exact_glob(source_path(root, "rental")), read_source(spark, root, "inventory"),
+        _state(spark, root, "open_rentals_state"), _state(spark, root, "open_rentals_by_store"),
+        _checkpoint(spark, root, "open_rentals_by_store"),
+    )
+
+
+def hourly_rentals_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the rental feed into rentals per store and hour."""
+    return hourly_rentals(
+        spark, exact_glob(source_path(root, "rental")), read_source(spark, root, "inventory"),
+        _state(spark, root, "hourly_rentals_state"), _state(spark, root, "hourly_rentals"),
+        _checkpoint(spark, root, "hourly_rentals"),
+    )
+
+
+def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the payment feed into revenue per payment day, resent payments once."""
+    return daily_revenue(
+        spark, exact_glob(source_path(root, "payment")), _state(spark, root, "daily_revenue"),
+        _checkpoint(spark, root, "daily_revenue"),
+    )
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
