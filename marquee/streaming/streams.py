@@ -140,8 +140,8 @@ class RentalRollup:
             merged = delta.where(F.col("_delta") > 0).select(*self.groups, F.col("_delta").alias(self.measure))
         else:
             changed = (
-                old.join(delta, self.groups, "full")
-                .select(*self.groups, (F.coalesce(self.measure, F.lit(0)) + F.coalesce("_delta", F.lit(0))).alias(self.measure))
+                delta.join(old, self.groups, "left")
+                .select(*self.groups, (F.coalesce(self.measure, F.lit(0)) + F.col("_delta")).alias(self.measure))
                 .where(F.col(self.measure) > 0)
             )
             merged = old.join(delta.select(*self.groups), self.groups, "left_anti").unionByName(changed)
