@@ -174,23 +174,40 @@ def _violation(df: DataFrame, table: str, constraint: str, column: str, value: C
     )
 
 
-def _unique_violations(df: DataFrame, table: str, constraint: str, cols: list[str]) -> DataFrame:
-    """One row per row whose key repeats or holds a NULL.
+def _repeated_keys(df: DataFrame, table: str, constraint: str, cols: list[str]) -> DataFrame:
+    """One row per row whose (non-NULL) key repeats.
 
     Repeated keys are found by a grouped count and re-expanded to one row per
     occurrence, so no join back to the table is needed.
     """
     label = ", ".join(cols)
     value = F.concat_ws(", ", *[F.col(c).cast("string") for c in cols]) if len(cols) > 1 else F.col(cols[0])
-    any_null = F.lit(False)
+    present = F.lit(True)
     for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    nulls = _violation(df.where(any_null), table, constraint, label, F.lit(None))
+        present = present & F.col(c).isNotNull()
     repeats = (
-        df.where(~any_null).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_rep"))
     )
-    return nulls.unionByName(_violation(repeats, table, constraint, label, value))
+    return _violation(repeats, table, constraint, label, value)
+
+
+def _row_violations(df: DataFrame, table: str, checks: list[tuple[str, str, Column, Column]]) -> DataFrame:
+    """Row-level rules of one table in a single scan.
+
+    ``checks`` holds (constraint, column label, failed predicate, bad value);
+    each row yields one output row per rule it fails.
+    """
+    hits = F.array(*[
+        F.when(failed, F.struct(
+            F.lit(name).alias("constraint_name"), F.lit(label).alias("column_name"),
+            value.cast("string").alias("bad_value"),
+        ))
+        for name, label, failed, value in checks
+    ])
+    return df.select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("_v")).select(
+        F.lit(table).alias("table_name"), "_v.constraint_name", "_v.column_name", "_v.bad_value"
+    )
 
 
 def _fk_violations(
@@ -239,23 +256,35 @@ _COUNT_COLUMNS = {"fact_rental": "rental_count", "fact_payment": "payment_count"
 
 
 def constraint_audit(wh: Tables) -> DataFrame:
-    """Every violation of the warehouse's declared constraints, one row per record and rule."""
+    """Every violation of the warehouse's declared constraints, one row per record and rule.
+
+    Per table, NULL keys, NOT NULL columns and count defaults are checked in
+    one scan; repeated keys take one grouped count per key; each foreign key
+    is one anti join on the key column alone.
+    """
     parts: list[DataFrame] = []
-    for table, cols in _PRIMARY.items():
-        parts.append(_unique_violations(wh[table], table, f"pk_{table}", cols))
-    for table, col in _NATURAL.items():
-        parts.append(_unique_violations(wh[table], table, f"uq_{table}_{col}", [col]))
+    for table, pk in _PRIMARY.items():
+        checks: list[tuple[str, str, Column, Column]] = []
+        any_null = F.lit(False)
+        for c in pk:
+            any_null = any_null | F.col(c).isNull()
+        checks.append((f"pk_{table}", ", ".join(pk), any_null, F.lit(None)))
+        natural = _NATURAL.get(table)
+        if natural:
+            checks.append((f"uq_{table}_{natural}", natural, F.col(natural).isNull(), F.lit(None)))
+        for r in CONTRACTS.get(table, []):
+            if r.required and r.column not in pk and r.column != natural:
+                checks.append((f"nn_{table}_{r.column}", r.column, F.col(r.column).isNull(), F.lit(None)))
+        count_col = _COUNT_COLUMNS.get(table)
+        if count_col:
+            bad = ~F.coalesce(F.col(count_col) == 1, F.lit(False))
+            checks.append((f"ck_{table}_{count_col}", count_col, bad, F.col(count_col)))
+        parts.append(_row_violations(wh[table], table, checks))
+        parts.append(_repeated_keys(wh[table], table, f"pk_{table}", pk))
+        if natural:
+            parts.append(_repeated_keys(wh[table], table, f"uq_{table}_{natural}", [natural]))
     for table, col, parent, parent_col, name, nullable in _FOREIGN:
         parts.append(_fk_violations(wh[table], table, col, wh[parent], parent_col, name, nullable))
-    for table, rules in CONTRACTS.items():
-        pk = set(_PRIMARY[table])
-        for r in rules:
-            if r.required and r.column not in pk:
-                df = wh[table].where(F.col(r.column).isNull())
-                parts.append(_violation(df, table, f"nn_{table}_{r.column}", r.column, F.lit(None)))
-    for table, col in _COUNT_COLUMNS.items():
-        df = wh[table].where(~F.coalesce(F.col(col) == 1, F.lit(False)))
-        parts.append(_violation(df, table, f"ck_{table}_{col}", col, F.col(col)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

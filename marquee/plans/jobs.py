@@ -288,7 +288,8 @@ dq_negative_duration = _source_rule("DQ-10")
 
 
 def source_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    gate = quality.source_quality_gate(_all_sources(spark, root))
+    src = _all_sources(spark, root)
+    gate = quality.source_quality_gate(src, current_rentals(src["rental"]).checkpoint(eager=True))
     path = _out(spark, root, "source_quality_gate")
     gate.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

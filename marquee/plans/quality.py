@@ -136,9 +136,13 @@ def negative_duration(rentals: DataFrame) -> DataFrame:
     )
 
 
-def source_rule_results(src: Sources) -> dict[str, DataFrame]:
-    """All ten source rules by rule id, sharing one current-rental plan."""
-    rentals = current_rentals(src["rental"])
+def source_rule_results(src: Sources, rentals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All ten source rules by rule id.
+
+    ``rentals`` may carry already computed (for example checkpointed) current
+    rentals, which five of the rules share.
+    """
+    rentals = rentals if rentals is not None else current_rentals(src["rental"])
     payments = distinct_payments(src["payment"])
     customers = current_customers(src["renter"])
     return {
@@ -170,7 +174,7 @@ def _detail(df: DataFrame, skip: set[str]) -> Column:
     return F.concat_ws("; ", *parts)
 
 
-def source_quality_gate(src: Sources) -> DataFrame:
+def source_quality_gate(src: Sources, rentals: DataFrame | None = None) -> DataFrame:
     """Every violating record of the ten source rules in one frame.
 
     Columns: rule_id, issue, record_id (the violating rental, payment or film
@@ -178,7 +182,7 @@ def source_quality_gate(src: Sources) -> DataFrame:
     ``name=value`` pairs.
     """
     parts = []
-    for rule_id, df in source_rule_results(src).items():
+    for rule_id, df in source_rule_results(src, rentals).items():
         id_col = _RECORD_ID[rule_id]
         record = F.col(id_col).cast("long") if id_col else F.lit(None).cast("long")
         skip = {"rule_id", "issue"} | ({id_col} if id_col else set())

@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.concurrent import run_all
 from marquee.plans import LENIENT, STRICT
 from marquee.plans.contracts import constraint_audit, table_validation
 from marquee.plans.quality import source_quality_gate
 from marquee.plans.reconcile import load_status_lines, reconciliation
-from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_tables, remember
+from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_tables, prepare_inputs, remember
 from marquee.sources.reader import load_sources
 
 
@@ -31,7 +32,8 @@ class ConstraintViolation(RuntimeError):
 
 
 def _materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+    """Checkpoint every table, independent tables concurrently."""
+    return run_all([(name, lambda df=df: df.checkpoint(eager=True)) for name, df in tables.items()])
 
 
 def _row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -48,9 +50,10 @@ def _row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def refresh_strict(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Rebuild and replace the strict warehouse; returns (table_name, row_count)."""
     src = load_sources(spark, root)
+    prepared = prepare_inputs(src, materialise=True)
     reports = f"{wh.path}/_reports"
-    source_quality_gate(src).write.mode("overwrite").parquet(f"{reports}/source_quality_gate")
-    tables = _materialise(build_tables(src, STRICT))
+    source_quality_gate(src, prepared["rentals"]).write.mode("overwrite").parquet(f"{reports}/source_quality_gate")
+    tables = _materialise(build_tables(src, STRICT, prepared))
     violations = constraint_audit(tables)
     found = violations.limit(20).collect()
     if found:
@@ -74,12 +77,8 @@ def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_path:
     validation report is written to ``report_path`` either way.
     """
     src = load_sources(spark, root)
-    built = build_tables(src, LENIENT)
-    tables: dict[str, DataFrame] = {}
-    reports = []
-    for name in WAREHOUSE_TABLES:
-        tables[name] = built[name].checkpoint(eager=True)
-        reports.append(table_validation(tables[name], name))
+    tables = _materialise(build_tables(src, LENIENT, prepare_inputs(src, materialise=True)))
+    reports = [table_validation(tables[name], name) for name in WAREHOUSE_TABLES]
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)

@@ -27,6 +27,7 @@ from marquee.plans.dimensions import (
     dim_staff,
     dim_store,
 )
+from marquee.operators.concurrent import run_all
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.session import scratch_path
 from marquee.sources.reader import load_sources
@@ -54,23 +55,43 @@ TABLE_COMMENTS = {
 }
 
 
-def build_tables(sources: dict[str, DataFrame], profile: str = STRICT) -> dict[str, DataFrame]:
+def prepare_inputs(sources: dict[str, DataFrame], materialise: bool = False) -> dict[str, DataFrame]:
+    """Current rentals, current customers and distinct payments, shared by several tables.
+
+    With ``materialise`` the current rentals (a shuffle of the largest table)
+    are checkpointed once instead of being recomputed by every consumer.
+    """
+    rentals = current_rentals(sources["rental"])
+    if materialise:
+        rentals = rentals.checkpoint(eager=True)
+    return {
+        "rentals": rentals,
+        "customers": current_customers(sources["renter"]),
+        "payments": distinct_payments(sources["payment"]),
+    }
+
+
+def build_tables(
+    sources: dict[str, DataFrame], profile: str = STRICT, prepared: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """Plans for all eleven warehouse tables of one profile.
 
     Surrogate keys are assigned (and their frames checkpointed) while the
-    dimensions are built; bridges and facts stay lazy.
+    dimensions are built, the dimensions concurrently; bridges and facts
+    stay lazy.
     """
-    rentals = current_rentals(sources["rental"])
-    customers = current_customers(sources["renter"])
-    payments = distinct_payments(sources["payment"])
-    tables: dict[str, DataFrame] = {}
-    tables["dim_date"] = dim_date(rentals, sources["payment"], profile)
-    tables["dim_customer"] = dim_customer(customers, sources["city"], profile)
-    tables["dim_film"] = dim_film(sources["film"], profile)
-    tables["dim_category"] = dim_category(sources["category"])
-    tables["dim_actor"] = dim_actor(sources["actor"], profile)
-    tables["dim_store"] = dim_store(sources["store"], sources["staff"], sources["city"], profile)
-    tables["dim_staff"] = dim_staff(sources["staff"], profile)
+    prepared = prepared or prepare_inputs(sources)
+    rentals, customers, payments = prepared["rentals"], prepared["customers"], prepared["payments"]
+    dims = run_all([
+        ("dim_date", lambda: dim_date(rentals, sources["payment"], profile)),
+        ("dim_customer", lambda: dim_customer(customers, sources["city"], profile)),
+        ("dim_film", lambda: dim_film(sources["film"], profile)),
+        ("dim_category", lambda: dim_category(sources["category"])),
+        ("dim_actor", lambda: dim_actor(sources["actor"], profile)),
+        ("dim_store", lambda: dim_store(sources["store"], sources["staff"], sources["city"], profile)),
+        ("dim_staff", lambda: dim_staff(sources["staff"], profile)),
+    ])
+    tables: dict[str, DataFrame] = dict(dims)
     tables["bridge_film_category"] = bridge_film_category(
         sources["film_category"], tables["dim_film"], tables["dim_category"]
     )
@@ -123,10 +144,10 @@ class Warehouse:
         )
 
     def write_all(self, tables: dict[str, DataFrame]) -> None:
-        """Write dimensions, then bridges, then facts."""
+        """Write dimensions, then bridges, then facts; tables of one group concurrently."""
         self.create_namespace()
-        for name in WAREHOUSE_TABLES:
-            self.write(name, tables[name])
+        for group in (DIMENSIONS, BRIDGES, FACTS):
+            run_all([(name, lambda name=name: self.write(name, tables[name])) for name in group])
 
 
 def _digest(text: str) -> str:
@@ -160,5 +181,5 @@ def loaded_warehouse(spark: SparkSession, root: str, profile: str = STRICT) -> W
 
 __all__ = [
     "BRIDGES", "DIMENSIONS", "FACTS", "LENIENT", "STRICT", "TABLE_COMMENTS", "WAREHOUSE_TABLES",
-    "Warehouse", "build_tables", "default_warehouse", "loaded_warehouse", "remember",
+    "Warehouse", "build_tables", "prepare_inputs", "default_warehouse", "loaded_warehouse", "remember",
 ]

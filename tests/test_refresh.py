@@ -46,8 +46,8 @@ def test_constraint_violation_stops_strict_refresh(spark, scratch, monkeypatch):
 
     original = refresh.build_tables
 
-    def broken(src, profile):
-        tables = original(src, profile)
+    def broken(src, profile, prepared=None):
+        tables = original(src, profile, prepared)
         tables["dim_film"] = tables["dim_film"].where("film_key <> 1")
         return tables
 
