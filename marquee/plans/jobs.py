@@ -359,6 +359,21 @@ rpt_open_rentals = _report("rpt_open_rentals")
 rpt_open_rental_exposure = _report("rpt_open_rental_exposure")
 
 
+def rental_overdue_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Open rentals and value at risk per store and overdue bucket at 2024-01-31."""
+    return reports.overdue_ageing(_strict(spark, root))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """First and last rental, rentals, revenue, refunds and rental cadence per renting customer."""
+    return reports.customer_lifetime(_strict(spark, root))
+
+
+def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals and revenue per category and month."""
+    return reports.category_monthly_trend(_strict(spark, root))
+
+
 def report_pack(spark: SparkSession, root: str) -> DataFrame:
     """Run every report over the stored warehouse and store each as its own table."""
     wh = _strict(spark, root)

@@ -331,6 +331,94 @@ def open_rental_exposure(wh: Tables) -> DataFrame:
     )
 
 
+# Ageing buckets of open rentals by days past their allowed return, in display order.
+AGEING_BUCKETS = ["not yet due", "1-7 days", "8-30 days", "31-90 days", "over 90 days"]
+
+
+def overdue_ageing(wh: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open rentals per store and ageing bucket (days past the allowed period at ``as_of``),
+    with the replacement value of the copies out."""
+    open_ = wh["fact_rental"].where(F.col("is_returned") == 0).select(
+        "store_key", "film_key", "expected_duration_days", F.col("date_key_rental").alias("date_key")
+    )
+    days = wh["dim_date"].select("date_key", "full_date")
+    late = F.datediff(F.lit(as_of), F.col("full_date")) - F.col("expected_duration_days")
+    bucket = (
+        F.when(late <= 0, F.lit(AGEING_BUCKETS[0])).when(late <= 7, F.lit(AGEING_BUCKETS[1]))
+        .when(late <= 30, F.lit(AGEING_BUCKETS[2])).when(late <= 90, F.lit(AGEING_BUCKETS[3]))
+        .otherwise(F.lit(AGEING_BUCKETS[4]))
+    )
+    per_bucket = (
+        open_.join(days, "date_key")
+        .join(wh["dim_film"].select("film_key", "replacement_cost"), "film_key")
+        .groupBy("store_key", bucket.alias("ageing_bucket"))
+        .agg(
+            F.count(F.lit(1)).alias("open_rentals"),
+            F.sum("replacement_cost").cast("decimal(22,2)").alias("replacement_value"),
+        )
+    )
+    return per_bucket.join(wh["dim_store"].select("store_key", "store_id"), "store_key").select(
+        "store_id", "ageing_bucket", "open_rentals", "replacement_value"
+    )
+
+
+def customer_lifetime(wh: Tables) -> DataFrame:
+    """Per renting customer: first and last rental day, rentals, revenue, refunds and mean gap between rentals."""
+    rentals = wh["fact_rental"].groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("total_rentals"),
+        F.min("date_key_rental").alias("first_key"),
+        F.max("date_key_rental").alias("last_key"),
+    )
+    payments = wh["fact_payment"].groupBy("customer_key").agg(
+        F.sum("payment_amount").alias("revenue"),
+        F.sum(F.when(F.col("payment_amount") < 0, F.col("payment_amount"))).alias("refunds"),
+    )
+    first = wh["dim_date"].select(F.col("date_key").alias("first_key"), F.col("full_date").alias("first_rental_date"))
+    last = wh["dim_date"].select(F.col("date_key").alias("last_key"), F.col("full_date").alias("last_rental_date"))
+    joined = (
+        rentals.join(payments, "customer_key", "left")
+        .join(first, "first_key")
+        .join(last, "last_key")
+        .join(wh["dim_customer"].select("customer_key", "customer_id", F.col("full_name").alias("customer_name")), "customer_key")
+    )
+    span = F.datediff("last_rental_date", "first_rental_date")
+    return joined.select(
+        "customer_id", "customer_name", "first_rental_date", "last_rental_date",
+        F.col("total_rentals").cast("long").alias("total_rentals"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("total_revenue"),
+        F.coalesce("refunds", F.lit(0)).cast("decimal(22,2)").alias("refunds"),
+        F.when(F.col("total_rentals") > 1, rounded_ratio(span, F.col("total_rentals") - 1)).alias("avg_days_between_rentals"),
+    )
+
+
+def category_monthly_trend(wh: Tables) -> DataFrame:
+    """Rentals (by rental month) and revenue (by payment month, credited to the rental's film)
+    per category and month; films count in each of their categories."""
+    dates = wh["dim_date"].select("date_key", "year", "month_number")
+    rentals = (
+        wh["fact_rental"].groupBy("film_key", F.col("date_key_rental").alias("date_key")).agg(F.count(F.lit(1)).alias("n"))
+        .join(dates, "date_key")
+        .groupBy("film_key", "year", "month_number").agg(F.sum("n").alias("n"))
+    )
+    paid = (
+        wh["fact_payment"].where(F.col("rental_id").isNotNull())
+        .groupBy("rental_id", "date_key").agg(F.sum("payment_amount").alias("amount"))
+        .join(wh["fact_rental"].select("rental_id", "film_key"), "rental_id")
+        .join(dates, "date_key")
+        .groupBy("film_key", "year", "month_number").agg(F.sum("amount").alias("amount"))
+    )
+    per_film = rentals.join(paid, ["film_key", "year", "month_number"], "full")
+    return (
+        _per_category(wh, per_film)
+        .groupBy("category_key", "category_name", "year", "month_number")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rentals"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"),
+        )
+        .select("category_name", "year", "month_number", "total_rentals", "total_revenue")
+    )
+
+
 REPORTS = {
     "rpt_top_films_by_rentals": top_films_by_rentals,
     "rpt_top_films_by_revenue": top_films_by_revenue,
