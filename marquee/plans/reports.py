@@ -45,7 +45,7 @@ def top_films_by_rentals(wh: Tables, k: int = 10) -> DataFrame:
     film = wh["dim_film"].select("film_key", "film_id", F.col("title").alias("film_title"), "rating", "language")
     return head.join(film, "film_key").select(
         "rank", "film_id", "film_title", "rating", "language", "total_rentals"
-    )
+    ).orderBy("rank")
 
 
 def top_films_by_revenue(wh: Tables, k: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def top_films_by_revenue(wh: Tables, k: int = 10) -> DataFrame:
     return head.join(film, "film_key").select(
         "rank", "film_id", "film_title", "rental_rate", "rating", "total_revenue",
         F.col("total_payments").cast("long").alias("total_payments"),
-    )
+    ).orderBy("rank")
 
 
 def _per_category(wh: Tables, fr: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def top_customers_by_rentals(wh: Tables, k: int = 10) -> DataFrame:
     head = top_k(_rentals_by(wh["fact_rental"], "customer_key"), k, [F.desc("total_rentals"), F.asc("customer_key")])
     return head.join(_customer_attrs(wh), "customer_key").select(
         "rank", "customer_id", "customer_name", "city", "country", "active_status", "total_rentals"
-    )
+    ).orderBy("rank")
 
 
 def top_customers_by_revenue(wh: Tables, k: int = 10) -> DataFrame:
@@ -130,7 +130,7 @@ def top_customers_by_revenue(wh: Tables, k: int = 10) -> DataFrame:
     return head.join(_customer_attrs(wh), "customer_key").select(
         "rank", "customer_id", "customer_name", "city", "country", "active_status", "total_revenue",
         "total_payments",
-    )
+    ).orderBy("rank")
 
 
 def monthly_rentals(wh: Tables) -> DataFrame:
@@ -192,7 +192,7 @@ def customer_geography(wh: Tables, k: int = 15) -> DataFrame:
         )
     )
     head = top_k(per_city, k, [F.desc("total_rentals"), F.asc("country"), F.asc("city")])
-    return head.select("rank", "country", "city", "unique_customers", "total_rentals", "total_revenue")
+    return head.select("rank", "country", "city", "unique_customers", "total_rentals", "total_revenue").orderBy("rank")
 
 
 def _returned_by_film(wh: Tables) -> DataFrame:
@@ -251,7 +251,7 @@ def late_films(wh: Tables, k: int = 10) -> DataFrame:
     return head.join(films, "film_key").select(
         "rank", "film_id", "title", F.col("allowed_days").cast("int").alias("allowed_days"),
         "total_rentals", "late_returns", "late_return_pct", "avg_days_overdue",
-    )
+    ).orderBy("rank")
 
 
 def top_actors(wh: Tables, k: int = 10) -> DataFrame:
@@ -269,7 +269,7 @@ def top_actors(wh: Tables, k: int = 10) -> DataFrame:
     actors = wh["dim_actor"].select("actor_key", "actor_id", F.col("full_name").alias("actor_name"))
     return head.join(actors, "actor_key").select(
         "rank", "actor_id", "actor_name", "films_in_warehouse", "total_rentals_for_their_films"
-    )
+    ).orderBy("rank")
 
 
 def store_scorecard(wh: Tables) -> DataFrame:
