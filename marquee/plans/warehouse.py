@@ -30,6 +30,7 @@ from marquee.plans.dimensions import (
 from marquee.operators.concurrent import run_all
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.session import scratch_path
+from marquee.sources.jdbc import write_jdbc
 from marquee.sources.reader import load_sources
 
 DIMENSIONS = (
@@ -150,6 +151,12 @@ class Warehouse:
             run_all([(name, lambda name=name: self.write(name, tables[name])) for name in group])
 
 
+def export_jdbc(tables: dict[str, DataFrame], url: str, options: dict[str, str] | None = None) -> None:
+    """Load the warehouse tables into a database, dimensions before bridges before facts."""
+    for name in WAREHOUSE_TABLES:
+        write_jdbc(tables[name], url, name, "overwrite", options)
+
+
 def _digest(text: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:10]
 
@@ -181,5 +188,5 @@ def loaded_warehouse(spark: SparkSession, root: str, profile: str = STRICT) -> W
 
 __all__ = [
     "BRIDGES", "DIMENSIONS", "FACTS", "LENIENT", "STRICT", "TABLE_COMMENTS", "WAREHOUSE_TABLES",
-    "Warehouse", "build_tables", "prepare_inputs", "default_warehouse", "loaded_warehouse", "remember",
+    "Warehouse", "build_tables", "export_jdbc", "prepare_inputs", "default_warehouse", "loaded_warehouse", "remember",
 ]
