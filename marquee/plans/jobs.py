@@ -42,7 +42,7 @@ from marquee.streaming.incremental import (
     rental_state_table,
 )
 from marquee.streaming.streams import daily_revenue, exact_glob, hourly_rentals, open_rentals_by_store
-from marquee.streaming.tables import VersionedTable
+from marquee.streaming.tables import KeyRangeTable, ProgressLog, VersionedTable
 from marquee.sources.schemas import SOURCE_TABLES
 
 
@@ -431,8 +431,16 @@ def rental_rule_differences(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental merges and streams
 
-def _state(spark: SparkSession, root: str, name: str):
-    return VersionedTable(spark, scratch_path(spark, "state", _tag(root), name))
+def _state_folder(spark: SparkSession, root: str, name: str) -> str:
+    return scratch_path(spark, "state", _tag(root), name)
+
+
+def _ranges(spark: SparkSession, root: str, name: str, key: str) -> KeyRangeTable:
+    return KeyRangeTable(spark, f"{_state_folder(spark, root, name)}/table", key)
+
+
+def _progress(spark: SparkSession, root: str, name: str) -> ProgressLog:
+    return ProgressLog(spark, f"{_state_folder(spark, root, name)}/progress")
 
 
 def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
@@ -441,18 +449,22 @@ def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
 
 def rental_state_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge new rental feed rows into the persistent current-rental table and return it."""
-    return rental_state_table(_state(spark, root, "rental_state")).apply(read_source(spark, root, "rental"))
+    table = rental_state_table(_ranges(spark, root, "rental_state", "rental_id"), _progress(spark, root, "rental_state"))
+    return table.apply(read_source(spark, root, "rental"))
 
 
 def renter_scd1_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge new customer versions into the persistent customer table (type-1) and return it."""
-    return customer_state_table(_state(spark, root, "customer_state")).apply(read_source(spark, root, "renter"))
+    table = customer_state_table(
+        _ranges(spark, root, "customer_state", "customer_id"), _progress(spark, root, "customer_state")
+    )
+    return table.apply(read_source(spark, root, "renter"))
 
 
 def fact_rental_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Apply new rental feed rows to the stored strict rental fact in place."""
     updater = RentalFactUpdater(
-        _state(spark, root, "fact_rental_state"), _state(spark, root, "fact_rental"),
+        _ranges(spark, root, "fact_rental", "rental_id"), _progress(spark, root, "fact_rental"),
         _strict(spark, root), read_source(spark, root, "inventory"),
     )
     return updater.apply(read_source(spark, root, "rental"))
@@ -460,9 +472,11 @@ def fact_rental_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_payment_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Append new payments to the stored strict payment fact, refreshing films of changed rentals."""
+    folder = "fact_payment"
     updater = PaymentFactUpdater(
-        _state(spark, root, "fact_payment_state"), _state(spark, root, "fact_payment"),
-        _strict(spark, root), read_source(spark, root, "inventory"),
+        KeyRangeTable(spark, f"{_state_folder(spark, root, folder)}/rentals", "rental_id"),
+        KeyRangeTable(spark, f"{_state_folder(spark, root, folder)}/table", "payment_id"),
+        _progress(spark, root, folder), _strict(spark, root), read_source(spark, root, "inventory"),
     )
     return updater.apply(read_source(spark, root, "rental"), read_source(spark, root, "payment"))
 
@@ -471,8 +485,7 @@ def open_rentals_by_store_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the rental feed into open-copies-per-store counts."""
     return open_rentals_by_store(
         spark, exact_glob(source_path(root, "rental")), read_source(spark, root, "inventory"),
-        _state(spark, root, "open_rentals_state"), _state(spark, root, "open_rentals_by_store"),
-        _checkpoint(spark, root, "open_rentals_by_store"),
+        _state_folder(spark, root, "open_rentals_by_store"), _checkpoint(spark, root, "open_rentals_by_store"),
     )
 
 
@@ -480,15 +493,14 @@ def hourly_rentals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the rental feed into rentals per store and hour."""
     return hourly_rentals(
         spark, exact_glob(source_path(root, "rental")), read_source(spark, root, "inventory"),
-        _state(spark, root, "hourly_rentals_state"), _state(spark, root, "hourly_rentals"),
-        _checkpoint(spark, root, "hourly_rentals"),
+        _state_folder(spark, root, "hourly_rentals"), _checkpoint(spark, root, "hourly_rentals"),
     )
 
 
 def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the payment feed into revenue per payment day, resent payments once."""
     return daily_revenue(
-        spark, exact_glob(source_path(root, "payment")), _state(spark, root, "daily_revenue"),
+        spark, exact_glob(source_path(root, "payment")), VersionedTable(spark, _state_folder(spark, root, "daily_revenue")),
         _checkpoint(spark, root, "daily_revenue"),
     )
 

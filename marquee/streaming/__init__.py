@@ -1,9 +1,11 @@
 """Incremental merges of the change feeds and streaming rollups.
 
-Persistent state lives in :class:`~marquee.streaming.tables.VersionedTable`
-folders below the shared scratch folder: each change writes a complete new
-snapshot and then appends a one-row commit record (version, high-water mark,
-micro-batch id).  Readers see the newest committed snapshot only, so a stop
-between the two writes leaves the previous state intact, and re-applying an
-increment or replaying a micro-batch is a no-op.
+Large state (current rentals and customers, the incremental facts, the
+rentals behind the streaming counts) lives in
+:class:`~marquee.streaming.tables.KeyRangeTable` folders: Parquet partitioned
+by ranges of the key, where an update rewrites only the ranges it touches.
+Progress (high-water marks, micro-batch ids) is appended to a small log after
+each update.  Updates recompute a touched range completely, so repeating one
+after a stop changes nothing.  Small results are kept as whole snapshots with
+a commit log (:class:`~marquee.streaming.tables.VersionedTable`).
 """

@@ -2,12 +2,12 @@
 
 Each call reads only source rows newer than the last processed
 ``last_update`` (a filter Spark pushes into the Parquet scan), merges them
-into the persistent state by key, and commits the new snapshot together
-with the new high-water mark.  Feeds arrive in ``last_update`` order, so
-rows at or below the mark were seen before; applying the same increment
-twice changes nothing, and a run after a stop resumes from the last commit.
-Only keys touched by the increment are recomputed; the rest of the state is
-carried over by an anti join.
+into persistent state kept in key ranges (:class:`KeyRangeTable`), rewrites
+only the ranges the increment touches, and then records the new mark.
+Feeds arrive in ``last_update`` order, so rows at or below the mark were
+seen before.  Every rewrite recomputes a range completely from its stored
+rows plus the increment, so applying an increment twice, or again after a
+stop between the rewrite and the mark, gives the same tables.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans import STRICT
-from marquee.plans.current import current_customers, current_rentals
-from marquee.plans.facts import fact_payment, fact_rental
-from marquee.streaming.tables import VersionedTable
+from marquee.plans.current import RENTAL_COLUMNS, current_customers, current_rentals
+from marquee.plans.facts import FACT_RENTAL_COLUMNS, fact_payment, fact_rental
+from marquee.streaming.tables import KeyRangeTable, ProgressLog
 
 
 def _window(feed: DataFrame, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
@@ -36,118 +36,102 @@ def _newest(rows: DataFrame) -> dt.datetime | None:
     return rows.agg(F.max("last_update")).first()[0]
 
 
-def merge_latest(state: DataFrame | None, increment: DataFrame, key: str, reduce) -> tuple[DataFrame, DataFrame]:
-    """Merge ``increment`` into ``state`` keeping the latest version per key.
-
-    Returns (new state, new rows of the keys the increment touched).
-    ``reduce`` maps a frame of versions to one row per key.
-    """
-    if state is None:
-        fresh = reduce(increment)
-        return fresh, fresh
-    touched = increment.select(key).distinct()
-    previous = state.join(touched, key, "left_semi")
-    fresh = reduce(previous.unionByName(increment))
-    return state.join(touched, key, "left_anti").unionByName(fresh), fresh
-
-
-def _state_at(table: VersionedTable, version: int) -> DataFrame | None:
-    """The state snapshot that pairs with fact ``version``: the newest one not after it."""
-    commit = table.latest_at_most(version)
-    return table.read(commit.version) if commit else None
+def merged_ranges(table: KeyRangeTable, increment: DataFrame, reduce) -> DataFrame:
+    """Complete new content of the ranges ``increment`` touches: stored rows plus new versions, reduced."""
+    stored = table.rows_in_ranges_of(increment.select(table.key))
+    return reduce(increment if stored is None else stored.unionByName(increment))
 
 
 class LatestStateTable:
-    """A persistent current-state table fed by a change feed."""
+    """A persistent current-state table (latest version per key) fed by a change feed."""
 
-    def __init__(self, table: VersionedTable, key: str, reduce):
+    def __init__(self, table: KeyRangeTable, log: ProgressLog, reduce):
         self.table = table
-        self.key = key
+        self.log = log
         self.reduce = reduce
 
     def apply(self, feed: DataFrame, upto: dt.datetime | None = None) -> DataFrame:
         """Merge feed rows newer than the stored mark (and not after ``upto``); return the state."""
-        last = self.table.latest()
+        last = self.log.latest()
         rows = _window(feed, last.high_water if last else None, upto).select(*feed.columns)
         mark = _newest(rows)
         if mark is not None:
-            state = self.table.read(last.version) if last else None
-            merged, _ = merge_latest(state, rows, self.key, self.reduce)
-            self.table.commit(merged, (last.version + 1) if last else 1, high_water=mark)
+            self.table.replace_ranges(merged_ranges(self.table, rows, self.reduce))
+            self.log.record(high_water=mark)
         current = self.table.read()
-        if current is None:
-            return self.reduce(feed.limit(0))
-        return current
+        return current if current is not None else self.reduce(feed.limit(0))
 
 
-def rental_state_table(table: VersionedTable) -> LatestStateTable:
+def rental_state_table(table: KeyRangeTable, log: ProgressLog) -> LatestStateTable:
     """Current rentals by rental_id (latest last_update; on a tie the returned version)."""
-    return LatestStateTable(table, "rental_id", current_rentals)
+    return LatestStateTable(table, log, current_rentals)
 
 
-def customer_state_table(table: VersionedTable) -> LatestStateTable:
+def customer_state_table(table: KeyRangeTable, log: ProgressLog) -> LatestStateTable:
     """Current customers by customer_id, older versions overwritten (type-1 history)."""
-    return LatestStateTable(table, "customer_id", current_customers)
+    return LatestStateTable(table, log, current_customers)
 
 
 class RentalFactUpdater:
     """Keeps the strict rental fact current from the rental feed.
 
-    The fact snapshot and the rental state advance together: state version
-    n always pairs with fact version n, and the fact's commit carries the
-    high-water mark.  A state snapshot written without its fact is ignored
-    and rewritten on the next run.
+    One key-range table holds every current rental with its fact columns
+    (NULL where the rental does not resolve to all keys), so the rental
+    state and the fact change together in one rewrite per touched range.
     """
 
-    def __init__(self, state: VersionedTable, fact: VersionedTable, dims: dict[str, DataFrame], inventory: DataFrame):
-        self.state = state
-        self.fact = fact
+    def __init__(self, table: KeyRangeTable, log: ProgressLog, dims: dict[str, DataFrame], inventory: DataFrame):
+        self.table = table
+        self.log = log
         self.dims = dims
         self.inventory = inventory
 
-    def _facts_for(self, rentals: DataFrame) -> DataFrame:
+    def _with_facts(self, rentals: DataFrame) -> DataFrame:
         d = self.dims
-        return fact_rental(
+        facts = fact_rental(
             rentals, self.inventory, d["dim_customer"], d["dim_film"], d["dim_store"], d["dim_staff"], STRICT
         )
+        return rentals.join(facts.withColumn("_in_fact", F.lit(True)), "rental_id", "left")
+
+    def facts(self) -> DataFrame:
+        stored = self.table.read()
+        if stored is None:
+            return self._with_facts(current_rentals(self.inventory.sparkSession.createDataFrame(
+                [], "rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, "
+                "return_date timestamp_ntz, staff_id long, last_update timestamp_ntz"
+            ))).where("_in_fact").select(*FACT_RENTAL_COLUMNS)
+        return stored.where(F.col("_in_fact")).select(*FACT_RENTAL_COLUMNS)
 
     def apply(self, feed: DataFrame, upto: dt.datetime | None = None) -> DataFrame:
-        last = self.fact.latest()
+        last = self.log.latest()
         rows = _window(feed, last.high_water if last else None, upto).select(*feed.columns)
         mark = _newest(rows)
         if mark is not None:
-            version = (last.version + 1) if last else 1
-            state = _state_at(self.state, last.version) if last else None
-            new_state, touched_rows = merge_latest(state, rows, "rental_id", current_rentals)
-            new_facts = self._facts_for(touched_rows)
-            old_fact = self.fact.read(last.version) if last else None
-            if old_fact is None:
-                merged = new_facts
-            else:
-                touched = touched_rows.select("rental_id")
-                merged = old_fact.join(touched, "rental_id", "left_anti").unionByName(new_facts)
-            self.state.commit(new_state, version)
-            self.fact.commit(merged, version, high_water=mark)
-        current = self.fact.read()
-        if current is None:
-            return self._facts_for(current_rentals(feed.limit(0)))
-        return current
+            stored = self.table.rows_in_ranges_of(rows.select("rental_id"))
+            versions = rows if stored is None else stored.select(*RENTAL_COLUMNS).unionByName(rows)
+            self.table.replace_ranges(self._with_facts(current_rentals(versions)))
+            self.log.record(high_water=mark)
+        return self.facts()
 
 
 class PaymentFactUpdater:
     """Appends new payments to the strict payment fact and refreshes their films.
 
-    Each run advances the rental state with the rental feed, appends payments
-    whose payment_id is not yet in the fact, and recomputes film_key of
-    stored payments whose rental changed in this run, so a payment that
-    arrived before its rental gets its film once the rental arrives.
+    Each run advances the rental state (key ranges of rental_id) with the
+    rental feed, adds payments whose payment_id is not yet in the fact, and
+    recomputes film_key of stored payments whose rental changed in this run,
+    so a payment that arrived before its rental gets its film once the
+    rental arrives.  Only the payment-id ranges holding added or refreshed
+    payments are rewritten.
     """
 
     def __init__(
-        self, state: VersionedTable, fact: VersionedTable, dims: dict[str, DataFrame], inventory: DataFrame
+        self, rentals: KeyRangeTable, fact: KeyRangeTable, log: ProgressLog,
+        dims: dict[str, DataFrame], inventory: DataFrame,
     ):
-        self.state = state
+        self.rentals = rentals
         self.fact = fact
+        self.log = log
         self.dims = dims
         self.inventory = inventory
 
@@ -160,45 +144,49 @@ class PaymentFactUpdater:
         )
 
     def apply(self, rental_feed: DataFrame, payment_feed: DataFrame, upto: dt.datetime | None = None) -> DataFrame:
-        last = self.fact.latest()
+        last = self.log.latest()
         after = last.high_water if last else None
         rentals_in = _window(rental_feed, after, upto).select(*rental_feed.columns)
         payments_in = _window(payment_feed, after, upto).select(*payment_feed.columns)
         mark_r, mark_p = _newest(rentals_in), _newest(payments_in)
         marks = [m for m in (mark_r, mark_p) if m is not None]
         if marks:
-            version = (last.version + 1) if last else 1
-            state = _state_at(self.state, last.version) if last else None
+            changed = None
             if mark_r is not None:
-                new_state, touched_rows = merge_latest(state, rentals_in, "rental_id", current_rentals)
-            else:
-                new_state, touched_rows = state, None
-            old_fact = self.fact.read(last.version) if last else None
+                ranges = self.rentals.replace_ranges(merged_ranges(self.rentals, rentals_in, current_rentals))
+                touched = rentals_in.select("rental_id").distinct()
+                changed = ranges.join(touched, "rental_id", "left_semi")
+            rentals_now = self.rentals.read()
+            if rentals_now is None:
+                rentals_now = current_rentals(rental_feed.limit(0))
+            stored = self.fact.read()
             payments = payments_in.dropDuplicates(["payment_id"])
-            if old_fact is not None:
-                payments = payments.join(old_fact.select("payment_id"), "payment_id", "left_anti")
+            if stored is not None:
+                payments = payments.join(stored.select("payment_id"), "payment_id", "left_anti")
             d = self.dims
-            rentals_now = new_state if new_state is not None else current_rentals(rental_feed.limit(0))
             added = fact_payment(
                 payments, rentals_now, self.inventory, d["dim_customer"], d["dim_film"], d["dim_store"],
                 d["dim_staff"], STRICT,
             )
-            if old_fact is None:
-                merged = added
-            elif touched_rows is None:
-                merged = old_fact.unionByName(added)
+            if stored is None:
+                self.fact.replace_ranges(added)
             else:
-                films = self._film_of_rental(touched_rows).withColumnRenamed("film_key", "_film")
-                touched = touched_rows.select("rental_id").withColumn("_touched", F.lit(True))
-                refreshed = (
-                    old_fact.join(touched, "rental_id", "left")
-                    .join(films, "rental_id", "left")
-                    .withColumn("film_key", F.when(F.col("_touched"), F.col("_film")).otherwise(F.col("film_key")))
-                    .select(*old_fact.columns)
-                )
-                merged = refreshed.unionByName(added)
-            if mark_r is not None:
-                self.state.commit(new_state, version)
-            self.fact.commit(merged, version, high_water=max(marks))
-        current = self.fact.read()
-        return current
+                affected = added.select("payment_id")
+                refresh = None
+                if changed is not None:
+                    refresh = self._film_of_rental(changed).select(
+                        "rental_id", F.col("film_key").alias("_film"), F.lit(True).alias("_touched")
+                    )
+                    affected = affected.unionByName(
+                        stored.join(changed.select("rental_id"), "rental_id", "left_semi").select("payment_id")
+                    )
+                old = self.fact.rows_in_ranges_of(affected)
+                if refresh is not None:
+                    old = (
+                        old.join(refresh, "rental_id", "left")
+                        .withColumn("film_key", F.when(F.col("_touched"), F.col("_film")).otherwise(F.col("film_key")))
+                        .select(*stored.columns)
+                    )
+                self.fact.replace_ranges(old.unionByName(added))
+            self.log.record(high_water=max(marks))
+        return self.fact.read()

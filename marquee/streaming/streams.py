@@ -3,18 +3,18 @@
 Each rollup is a streaming query with its own checkpoint folder (offsets,
 state store), started with the available-now trigger so a call processes
 everything that has arrived and stops; the next call resumes from the
-checkpoint.  Results are merged into a :class:`VersionedTable` by
-``foreachBatch``; a replayed micro-batch id that is already committed is
-skipped, so the sink is exactly-once.
+checkpoint.  Results are merged by ``foreachBatch``; a replayed micro-batch
+id that is already recorded is skipped, and every merge can be repeated
+without changing its result, so the sinks are exactly-once.
 
 * daily revenue: Spark's streaming deduplication (state: every payment id
   seen, since a resent payment may arrive any time later) feeds a
   streaming aggregation in update mode; each batch upserts the changed days.
 * open rentals per store and rentals per store-hour: a rental's latest
   version can retract an earlier one (a return closes an open rental), so
-  each batch merges the feed into a keyed rental state and applies the
-  difference between the new and old contribution of every touched rental
-  to the result, touching only changed groups.
+  each batch merges the feed into rental state kept in key ranges and
+  recomputes the partial counts of the ranges it touched; the answer sums
+  the partial counts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans.current import current_rentals
 from marquee.sources.schemas import SOURCE_SCHEMAS
-from marquee.streaming.tables import VersionedTable
+from marquee.streaming.tables import KeyRangeTable, ProgressLog, VersionedTable
 
 
 def exact_glob(path: str) -> str:
@@ -94,82 +94,99 @@ def daily_empty(spark: SparkSession) -> DataFrame:
 class RentalRollup:
     """A group count over the latest version of each rental, kept current from the rental feed.
 
-    ``contribution`` maps rentals (latest versions) to the rows they count
-    in, as (group columns..., one row per counted rental).
+    The rental state lives in key ranges of rental_id; next to it, a table of
+    partial counts holds, per key range, the count of each group among that
+    range's rentals.  A micro-batch rewrites the state of the ranges it
+    touches and recomputes their partial counts from the new state, so a
+    return that closes an open rental simply drops out of its range's count.
+    The answer is the sum of the partial counts per group: its size is
+    groups x ranges, not rentals.  ``contribution`` maps rentals to the group
+    columns of the rows they count in.
     """
 
     def __init__(
-        self, state: VersionedTable, result: VersionedTable, groups: list[str], measure: str,
-        contribution: Callable[[DataFrame], DataFrame],
+        self, state: KeyRangeTable, partials: KeyRangeTable, log: ProgressLog, groups: list[str],
+        measure: str, contribution: Callable[[DataFrame], DataFrame],
     ):
         self.state = state
-        self.result = result
+        self.partials = partials
+        self.log = log
         self.groups = groups
         self.measure = measure
         self.contribution = contribution
 
-    def _counts(self, rentals: DataFrame, sign: int) -> DataFrame:
-        return self.contribution(rentals).groupBy(*self.groups).agg(
-            (F.count(F.lit(1)) * sign).alias("_delta")
-        )
-
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.result.has_batch(batch_id):
+        if self.log.has_batch(batch_id):
             return
         batch = batch.persist()
         try:
-            self._merge(batch, batch_id)
+            stored = self.state.rows_in_ranges_of(batch.select("rental_id"))
+            versions = batch if stored is None else stored.unionByName(batch.select(*stored.columns))
+            ranges = self.state.replace_ranges(current_rentals(versions))
+            start = (self.state.range_of("rental_id") * F.lit(self.state.width)).alias("range_start")
+            counted = self.contribution(ranges.withColumn("range_start", start)).groupBy(
+                "range_start", *self.groups
+            ).agg(F.count(F.lit(1)).alias(self.measure))
+            # one placeholder row per touched range, so a range whose groups all vanish is still rewritten
+            placeholders = ranges.select(start).distinct().select(
+                "range_start",
+                *[F.lit(None).cast(t).alias(g) for g, t in zip(self.groups, self._group_types(counted))],
+                F.lit(0).cast("long").alias(self.measure),
+            )
+            self.partials.replace_ranges(counted.unionByName(placeholders))
+            self.log.record(batch_id=batch_id)
         finally:
             batch.unpersist()
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.result.latest()
-        version = (last.version + 1) if last else 1
-        commit = self.state.latest_at_most(last.version) if last else None
-        state = self.state.read(commit.version) if commit else None
-        touched = batch.select("rental_id").distinct()
-        before = state.join(touched, "rental_id", "left_semi") if state is not None else None
-        after = current_rentals(before.unionByName(batch) if before is not None else batch)
-        new_state = after if state is None else state.join(touched, "rental_id", "left_anti").unionByName(after)
-        delta = self._counts(after, 1)
-        if before is not None:
-            delta = delta.unionByName(self._counts(before, -1))
-        delta = delta.groupBy(*self.groups).agg(F.sum("_delta").alias("_delta"))
-        old = self.result.read(last.version) if last else None
-        if old is None:
-            merged = delta.where(F.col("_delta") > 0).select(*self.groups, F.col("_delta").alias(self.measure))
-        else:
-            changed = (
-                delta.join(old, self.groups, "left")
-                .select(*self.groups, (F.coalesce(self.measure, F.lit(0)) + F.col("_delta")).alias(self.measure))
-                .where(F.col(self.measure) > 0)
-            )
-            merged = old.join(delta.select(*self.groups), self.groups, "left_anti").unionByName(changed)
-        self.state.commit(new_state, version)
-        self.result.commit(merged.select(*self.groups, F.col(self.measure).cast("long").alias(self.measure)), version, batch_id=batch_id)
+    def _group_types(self, counted: DataFrame) -> list[str]:
+        types = {f.name: f.dataType.simpleString() for f in counted.schema.fields}
+        return [types[g] for g in self.groups]
+
+    def result(self) -> DataFrame | None:
+        partials = self.partials.read()
+        if partials is None:
+            return None
+        present = F.lit(True)
+        for g in self.groups:
+            present = present & F.col(g).isNotNull()
+        return (
+            partials.where(present).groupBy(*self.groups)
+            .agg(F.sum(self.measure).cast("long").alias(self.measure))
+            .where(F.col(self.measure) > 0)
+        )
 
     def run(self, spark: SparkSession, rental_path: str, checkpoint: str) -> DataFrame | None:
         run_available(read_feed(spark, rental_path, "rental"), checkpoint, self.merge_batch)
-        return self.result.read()
+        return self.result()
+
+
+def _rollup_tables(spark: SparkSession, folder: str, width: int) -> tuple[KeyRangeTable, KeyRangeTable, ProgressLog]:
+    return (
+        KeyRangeTable(spark, f"{folder}/state", "rental_id", width),
+        KeyRangeTable(spark, f"{folder}/partials", "range_start", width),
+        ProgressLog(spark, f"{folder}/progress"),
+    )
 
 
 def open_rentals_by_store(
-    spark: SparkSession, rental_path: str, inventory: DataFrame, state: VersionedTable,
-    result: VersionedTable, checkpoint: str,
+    spark: SparkSession, rental_path: str, inventory: DataFrame, folder: str, checkpoint: str,
+    width: int = 1_000_000,
 ) -> DataFrame:
     """Copies currently out per store: latest rental versions with no return and a known copy."""
     copies = inventory.select("inventory_id", "store_id")
 
     def contribution(rentals: DataFrame) -> DataFrame:
-        return rentals.where(F.col("return_date").isNull()).join(copies, "inventory_id").select("store_id")
+        return rentals.where(F.col("return_date").isNull()).join(copies, "inventory_id").select("range_start", "store_id")
 
-    out = RentalRollup(state, result, ["store_id"], "open_rentals", contribution).run(spark, rental_path, checkpoint)
+    state, partials, log = _rollup_tables(spark, folder, width)
+    rollup = RentalRollup(state, partials, log, ["store_id"], "open_rentals", contribution)
+    out = rollup.run(spark, rental_path, checkpoint)
     return out if out is not None else spark.createDataFrame([], "store_id long, open_rentals long")
 
 
 def hourly_rentals(
-    spark: SparkSession, rental_path: str, inventory: DataFrame, state: VersionedTable,
-    result: VersionedTable, checkpoint: str,
+    spark: SparkSession, rental_path: str, inventory: DataFrame, folder: str, checkpoint: str,
+    width: int = 1_000_000,
 ) -> DataFrame:
     """Rentals opened per store (the copy's) and hour of rental time; late rows count in their own hour."""
     copies = inventory.select("inventory_id", "store_id")
@@ -178,10 +195,13 @@ def hourly_rentals(
         return (
             rentals.where(F.col("rental_date").isNotNull())
             .join(copies, "inventory_id")
-            .select("store_id", F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("window_start"))
+            .select(
+                "range_start", "store_id",
+                F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("window_start"),
+            )
         )
 
-    out = RentalRollup(state, result, ["store_id", "window_start"], "rentals", contribution).run(
-        spark, rental_path, checkpoint
-    )
+    state, partials, log = _rollup_tables(spark, folder, width)
+    rollup = RentalRollup(state, partials, log, ["store_id", "window_start"], "rentals", contribution)
+    out = rollup.run(spark, rental_path, checkpoint)
     return out if out is not None else spark.createDataFrame([], "store_id long, window_start timestamp_ntz, rentals long")

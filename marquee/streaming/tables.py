@@ -6,7 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,3 +89,90 @@ class VersionedTable:
             _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+
+
+RANGE_COLUMN = "key_range"
+
+
+class KeyRangeTable:
+    """A table split into fixed ranges of a numeric key, one Parquet partition per range.
+
+    An update rewrites only the ranges it touches, with dynamic partition
+    overwrite; every other range stays as written.  Feeds that mostly add
+    new, increasing ids (and update recent ones) therefore touch few ranges
+    per increment, so an update costs in proportion to the ranges touched,
+    not to the table.  Content written for a range must be the range's
+    complete new content, and ranges are never emptied: the tables kept here
+    only gain or update rows.  Re-writing a range from the same inputs gives
+    the same files' content, so a repeated or resumed update is harmless.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, width: int = 1_000_000):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.width = width
+
+    def range_of(self, key: Column | str) -> Column:
+        key = F.col(key) if isinstance(key, str) else key
+        return F.floor(key / F.lit(self.width)).cast("long")
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+
+    def read(self) -> DataFrame | None:
+        stored = self._stored()
+        return None if stored is None else stored.drop(RANGE_COLUMN)
+
+    def rows_in_ranges_of(self, keys: DataFrame) -> DataFrame | None:
+        """Stored rows in the ranges holding any key of ``keys`` (a frame with the key column).
+
+        A semi join on the partition column, so dynamic partition pruning
+        reads only those ranges.
+        """
+        stored = self._stored()
+        if stored is None:
+            return None
+        ranges = keys.select(self.range_of(self.key).alias(RANGE_COLUMN)).distinct()
+        return stored.join(ranges, RANGE_COLUMN, "left_semi").drop(RANGE_COLUMN)
+
+    def replace_ranges(self, content: DataFrame) -> DataFrame:
+        """Write ``content`` as the complete new content of every range it holds rows for.
+
+        The content is checkpointed first (it usually reads the ranges it
+        replaces); the checkpointed frame is returned for further use.
+        """
+        staged = content.withColumn(RANGE_COLUMN, self.range_of(self.key)).checkpoint(eager=True)
+        (
+            staged.repartition(RANGE_COLUMN)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(RANGE_COLUMN)
+            .parquet(self.path)
+        )
+        return staged.drop(RANGE_COLUMN)
+
+
+class ProgressLog:
+    """Append-only record of processed increments: high-water mark and micro-batch id."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = VersionedTable(spark, path)
+
+    def latest(self) -> Commit | None:
+        return self.log.latest()
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self.log.has_batch(batch_id)
+
+    def record(self, high_water: dt.datetime | None = None, batch_id: int | None = None) -> None:
+        last = self.latest()
+        version = (last.version + 1) if last else 1
+        record = self.log.spark.createDataFrame(
+            [(version, high_water, batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            _COMMIT_SCHEMA,
+        )
+        record.coalesce(1).write.mode("append").parquet(f"{self.log.path}/_commits")

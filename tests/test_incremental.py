@@ -17,7 +17,10 @@ from marquee.streaming.incremental import (
     customer_state_table,
     rental_state_table,
 )
-from marquee.streaming.tables import VersionedTable
+from marquee.streaming.tables import KeyRangeTable, ProgressLog
+
+# Narrow key ranges so the small test tables span many ranges.
+WIDTH = 97
 
 
 def _rows(df):
@@ -34,19 +37,19 @@ def test_rental_state_any_increments(spark, scratch):
     src = load_sources(spark, data_dir("odd"), ["rental"])
     feed = src["rental"]
     expected = _rows(current_rentals(feed))
-    state = rental_state_table(VersionedTable(spark, f"{scratch}/rentals"))
+    state = rental_state_table(KeyRangeTable(spark, f"{scratch}/rentals", "rental_id", WIDTH), ProgressLog(spark, f"{scratch}/p"))
     for bound in _cuts(feed, 4):
         state.apply(feed, upto=bound)
         state.apply(feed, upto=bound)  # the same increment again changes nothing
     # a new handle on the same folder resumes where the last one stopped
-    resumed = rental_state_table(VersionedTable(spark, f"{scratch}/rentals"))
+    resumed = rental_state_table(KeyRangeTable(spark, f"{scratch}/rentals", "rental_id", WIDTH), ProgressLog(spark, f"{scratch}/p"))
     assert _rows(resumed.apply(feed)) == expected
     assert _rows(resumed.apply(feed)) == expected
 
 
 def test_customer_state_is_type_one(spark, scratch):
     feed = load_sources(spark, data_dir("odd"), ["renter"])["renter"]
-    state = customer_state_table(VersionedTable(spark, f"{scratch}/customers"))
+    state = customer_state_table(KeyRangeTable(spark, f"{scratch}/customers", "customer_id", 7), ProgressLog(spark, f"{scratch}/p"))
     for bound in _cuts(feed, 3):
         state.apply(feed, upto=bound)
     assert _rows(state.apply(feed)) == _rows(current_customers(feed))
@@ -56,7 +59,7 @@ def test_rental_fact_follows_feed(spark, scratch):
     src = load_sources(spark, data_dir("sf0.001"))
     dims = build_tables(src, STRICT)
     feed = src["rental"]
-    upd = RentalFactUpdater(VersionedTable(spark, f"{scratch}/s"), VersionedTable(spark, f"{scratch}/f"), dims, src["inventory"])
+    upd = RentalFactUpdater(KeyRangeTable(spark, f"{scratch}/f", "rental_id", WIDTH), ProgressLog(spark, f"{scratch}/p"), dims, src["inventory"])
     for bound in _cuts(feed, 3):
         got = upd.apply(feed, upto=bound)
         seen = feed.where(F.col("last_update") <= F.lit(bound))
@@ -69,7 +72,10 @@ def test_rental_fact_follows_feed(spark, scratch):
 def test_payment_fact_appends_and_refreshes(spark, scratch):
     src = load_sources(spark, data_dir("sf0.001"))
     dims = build_tables(src, STRICT)
-    upd = PaymentFactUpdater(VersionedTable(spark, f"{scratch}/s"), VersionedTable(spark, f"{scratch}/f"), dims, src["inventory"])
+    upd = PaymentFactUpdater(
+        KeyRangeTable(spark, f"{scratch}/s", "rental_id", WIDTH), KeyRangeTable(spark, f"{scratch}/f", "payment_id", WIDTH),
+        ProgressLog(spark, f"{scratch}/p"), dims, src["inventory"],
+    )
     for bound in _cuts(src["payment"], 3):
         got = upd.apply(src["rental"], src["payment"], upto=bound)
         seen_p = src["payment"].where(F.col("last_update") <= F.lit(bound))
@@ -80,3 +86,13 @@ def test_payment_fact_appends_and_refreshes(spark, scratch):
     final = upd.apply(src["rental"], src["payment"])
     assert _rows(final) == _rows(dims["fact_payment"])
     assert final.count() == final.select("payment_id").distinct().count()
+
+
+def test_rewrite_without_recorded_mark_is_harmless(spark, scratch):
+    feed = load_sources(spark, data_dir("odd"), ["rental"])["rental"]
+    table = KeyRangeTable(spark, f"{scratch}/rentals", "rental_id", WIDTH)
+    first = rental_state_table(table, ProgressLog(spark, f"{scratch}/p1"))
+    first.apply(feed, upto=_cuts(feed, 2)[0])
+    # a stop after the ranges were rewritten but before the mark was recorded looks like an empty log
+    again = rental_state_table(table, ProgressLog(spark, f"{scratch}/p2"))
+    assert _rows(again.apply(feed)) == _rows(current_rentals(feed))

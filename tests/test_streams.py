@@ -39,14 +39,8 @@ def test_open_and_hourly_rentals(spark, scratch):
     rental, inventory = src["rental"], src["inventory"]
     feed_dir = f"{scratch}/feed"
     for _ in _land(rental, feed_dir, _bounds(rental)):
-        opened = open_rentals_by_store(
-            spark, f"{feed_dir}/*", inventory, VersionedTable(spark, f"{scratch}/os"),
-            VersionedTable(spark, f"{scratch}/o"), f"{scratch}/ck_o",
-        )
-        hourly = hourly_rentals(
-            spark, f"{feed_dir}/*", inventory, VersionedTable(spark, f"{scratch}/hs"),
-            VersionedTable(spark, f"{scratch}/h"), f"{scratch}/ck_h",
-        )
+        opened = open_rentals_by_store(spark, f"{feed_dir}/*", inventory, f"{scratch}/o", f"{scratch}/ck_o", width=997)
+        hourly = hourly_rentals(spark, f"{feed_dir}/*", inventory, f"{scratch}/h", f"{scratch}/ck_h", width=997)
     cur = current_rentals(rental).join(inventory.select("inventory_id", "store_id"), "inventory_id")
     want_open = cur.where(F.col("return_date").isNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("open_rentals"))
     want_hourly = (
