@@ -49,3 +49,15 @@ def title_case(c: Column | str) -> Column:
 def full_name(first: Column, last: Column) -> Column:
     """'first last'; NULL when either part is NULL."""
     return F.concat(first, F.lit(" "), last)
+
+
+def parse_timestamp(c: Column | str, fmt: str | None = None) -> Column:
+    """Text to a zone-less timestamp; unparseable text becomes NULL instead of failing the job."""
+    c = _col(c)
+    parsed = F.try_to_timestamp(c, F.lit(fmt)) if fmt else F.try_to_timestamp(c)
+    return parsed.cast("timestamp_ntz")
+
+
+def parse_number(c: Column | str, dtype: str = "decimal(12,2)") -> Column:
+    """Text to a number; unparseable text becomes NULL instead of failing the job."""
+    return _col(c).try_cast(dtype)

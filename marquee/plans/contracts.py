@@ -99,6 +99,21 @@ BRIDGE_KEYS = {
 }
 
 
+def coerce(df: DataFrame, schema) -> tuple[DataFrame, DataFrame]:
+    """Cast columns to the types of ``schema`` before checking them.
+
+    Values that cannot be cast become NULL instead of failing the job.
+    Returns the cast frame and a one-row frame counting, per column, the
+    values the cast turned into NULL.
+    """
+    casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields if f.name in df.columns}
+    cast = df.withColumns(casts)
+    lost = df.agg(*[
+        F.count_if(F.col(name).isNotNull() & expr.isNull()).alias(name) for name, expr in casts.items()
+    ])
+    return cast, lost
+
+
 def validation_report(df: DataFrame, table: str, rules: list[ColumnRule]) -> DataFrame:
     """One row per contract column: has_nulls, is_unique and PASS or FAIL.
 

@@ -144,6 +144,16 @@ class Warehouse:
             f"COMMENT '{comment}'"
         )
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a stored table, columns matched by name."""
+        target = self.table(name).columns
+        df.select(*target).write.mode("append").parquet(self.table_path(name))
+
+    def register_views(self, prefix: str = "") -> None:
+        """Expose the stored tables as temporary views for ``spark.sql`` queries."""
+        for name in WAREHOUSE_TABLES:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+
     def write_all(self, tables: dict[str, DataFrame]) -> None:
         """Write dimensions, then bridges, then facts; tables of one group concurrently."""
         self.create_namespace()

@@ -69,3 +69,18 @@ def test_rounded_ratio_half_away_from_zero(spark):
     assert got == [0.13, -0.13, 0.67, None, None, 333333333333.33]
     pct = [r[0] for r in df.select(rounded_ratio(F.col("n"), F.col("d"), scale=100)).collect()]
     assert pct[:3] == [12.5, -12.5, 66.67]
+
+
+def test_parsing_turns_bad_text_into_null(spark):
+    from marquee.functions import parse_number, parse_timestamp
+    from marquee.plans.contracts import coerce
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([("2023-01-05 10:00:00", "2.50"), ("not a date", "x")], "t string, n string")
+    got = df.select(parse_timestamp("t").alias("t"), parse_number("n").alias("n")).collect()
+    assert got[0].t == dt.datetime(2023, 1, 5, 10) and got[1].t is None
+    assert str(got[0].n) == "2.50" and got[1].n is None
+    schema = T.StructType([T.StructField("n", T.DecimalType(12, 2))])
+    cast, lost = coerce(df, schema)
+    assert cast.schema["n"].dataType == T.DecimalType(12, 2)
+    assert lost.first().n == 1

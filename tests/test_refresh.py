@@ -75,3 +75,22 @@ def test_audit_of_clean_build_is_empty(spark):
         {"rental_id": 1, "rental_date": ts(1), "return_date": None, "inventory_id": 1, "customer_id": 1, "staff_id": 1}
     ]), STRICT)
     assert constraint_audit(wh).count() == 0
+
+
+def test_append_and_sql_views(spark, scratch):
+    from marquee.plans import STRICT
+    from marquee.plans.warehouse import build_tables
+
+    wh = Warehouse(spark, f"{scratch}/dw", "test_dw_views")
+    tables = build_tables(small_world(spark, rental=[
+        {"rental_id": 1, "rental_date": ts(1), "return_date": ts(3), "inventory_id": 1, "customer_id": 1, "staff_id": 1}
+    ]), STRICT)
+    wh.write_all(tables)
+    wh.append("dim_category", tables["dim_category"].selectExpr("category_key + 100 AS category_key", "category_id + 100 AS category_id", "category_name"))
+    wh.register_views(prefix="v_")
+    got = spark.sql("SELECT count(*) AS n FROM v_dim_category").first().n
+    assert got == 4
+    joined = spark.sql(
+        "SELECT c.full_name, count(*) AS n FROM v_fact_rental r JOIN v_dim_customer c USING (customer_key) GROUP BY c.full_name"
+    ).collect()
+    assert [(r.full_name, r.n) for r in joined] == [("MARY-ANN O'NEIL", 1)]
