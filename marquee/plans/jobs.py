@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.concurrent import run_all
 from marquee.plans import LENIENT, STRICT, approx, differences, profiling, quality, quarantine, reconcile, reports
 from marquee.plans.contracts import constraint_audit, contract_validation
 from marquee.plans.current import current_customers, current_rentals, distinct_payments
@@ -377,13 +378,15 @@ def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 def report_pack(spark: SparkSession, root: str) -> DataFrame:
     """Run every report over the stored warehouse and store each as its own table."""
     wh = _strict(spark, root)
-    rows = []
-    for name, build in reports.REPORTS.items():
+
+    def store(name: str) -> DataFrame:
         path = _out(spark, root, "reports", name)
-        build(wh).write.mode("overwrite").parquet(path)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        reports.REPORTS[name](wh).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report_name"), "row_count"
-        ))
+        )
+
+    rows = list(run_all([(name, lambda name=name: store(name)) for name in reports.REPORTS]).values())
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.measures import rounded_ratio
+from marquee.operators.concurrent import run_all
 from marquee.sources.reader import check_schema, source_path
 from marquee.sources.schemas import SOURCE_TABLES
 
@@ -154,8 +155,8 @@ def source_extract(
     plus a TOTAL row, counted from the staged copies.
     """
     names = list(tables)
-    counts = []
-    for name in names:
+
+    def stage(name: str) -> DataFrame:
         try:
             raw = spark.read.parquet(source_path(root, name))
         except Exception as exc:  # a missing table is an error, not an empty one
@@ -163,10 +164,11 @@ def source_extract(
         check_schema(raw, name)
         target = f"{staging.rstrip('/')}/{name}"
         raw.write.mode("overwrite").parquet(target)
-        staged = spark.read.parquet(target)
-        counts.append(staged.agg(F.count(F.lit(1)).alias("row_count")).select(
+        return spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(raw.columns)).alias("column_count")
-        ))
+        )
+
+    counts = list(run_all([(name, lambda name=name: stage(name)) for name in names]).values())
     per_table = _stack(counts)
     total = per_table.agg(F.sum("row_count").alias("row_count")).select(
         F.lit("TOTAL").alias("table_name"), F.col("row_count").cast("long"), F.lit(None).cast("int").alias("column_count")
