@@ -171,6 +171,50 @@ def table_validation(df: DataFrame, table: str) -> DataFrame:
     return validation_report(df, table, CONTRACTS[table])
 
 
+class ContractViolation(ValueError):
+    """A table breaks its column contract; the message lists every failing column."""
+
+
+# Declared type of each contract column, as Spark simple type names.
+CONTRACT_TYPES = {
+    "date_key": "int", "day_name": "string", "customer_key": "bigint", "customer_id": "bigint",
+    "full_name": "string", "email": "string", "active_status": "string", "city": "string",
+    "country": "string", "customer_since": "date", "film_key": "bigint", "film_id": "bigint",
+    "title": "string", "language": "string", "rating": "string", "rental_duration_days": "int",
+    "rental_rate": "decimal(12,2)", "replacement_cost": "decimal(12,2)", "category_key": "bigint",
+    "category_id": "bigint", "category_name": "string", "actor_key": "bigint", "actor_id": "bigint",
+    "store_key": "bigint", "store_id": "bigint", "manager_full_name": "string", "staff_key": "bigint",
+    "staff_id": "bigint", "rental_id": "bigint", "date_key_rental": "int", "date_key_return": "int",
+    "is_late_return": "int", "is_returned": "int", "rental_count": "int", "payment_id": "bigint",
+    "payment_amount": "decimal(12,2)", "payment_count": "int",
+}
+
+
+def enforce_contract(df: DataFrame, table: str) -> DataFrame:
+    """Check ``df`` against its contract and raise listing every failure; returns the report.
+
+    Contract columns must exist with their declared type (extra columns
+    pass); then the per-column checks run in one aggregation.  The report
+    is built in full before anything is raised, so every failing column is
+    named at once.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    problems = []
+    for rule in CONTRACTS[table]:
+        declared = CONTRACT_TYPES[rule.column]
+        if rule.column not in types:
+            problems.append(f"{rule.column}: missing")
+        elif types[rule.column] != declared:
+            problems.append(f"{rule.column}: {types[rule.column]}, declared {declared}")
+    if problems:
+        raise ContractViolation(f"{table}: " + "; ".join(problems))
+    report = validation_report(df, table, CONTRACTS[table])
+    failed = [r.column_name for r in report.where(F.col("status") == "FAIL").collect()]
+    if failed:
+        raise ContractViolation(f"{table}: checks failed for " + ", ".join(failed))
+    return report
+
+
 def contract_validation(wh: Tables) -> DataFrame:
     """Validation rows of the nine contracted tables (dimensions and facts)."""
     parts = [validation_report(wh[t], t, CONTRACTS[t]) for t in CONTRACT_TABLES]

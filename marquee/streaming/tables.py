@@ -54,14 +54,6 @@ class VersionedTable:
         r = row[0]
         return Commit(r.version, r.high_water, r.batch_id)
 
-    def latest_at_most(self, version: int) -> Commit | None:
-        """The newest commit with a version not above ``version``."""
-        log = self._commits()
-        if log is None:
-            return None
-        row = log.where(F.col("version") <= version).orderBy(F.desc("version")).limit(1).collect()
-        return Commit(row[0].version, row[0].high_water, row[0].batch_id) if row else None
-
     def has_batch(self, batch_id: int) -> bool:
         """True when a micro-batch with this id has already been committed."""
         log = self._commits()

@@ -82,3 +82,17 @@ def test_contract_validation_flags_failures(spark):
     dup["dim_actor"] = wh["dim_actor"].unionByName(wh["dim_actor"])
     report = {(r.table_name, r.column_name): r for r in contract_validation(dup).collect()}
     assert report[("dim_actor", "actor_key")].status == "FAIL" and not report[("dim_actor", "actor_key")].is_unique
+
+
+def test_enforce_contract_lists_every_failure(spark):
+    import pytest
+
+    from marquee.plans.contracts import ContractViolation, enforce_contract
+
+    wh = build_tables(small_world(spark, rental=[CLEAN]), STRICT)
+    assert enforce_contract(wh["dim_customer"], "dim_customer").count() == 8
+    lenient = build_tables(small_world(spark), LENIENT)
+    with pytest.raises(ContractViolation, match="active_status"):
+        enforce_contract(lenient["dim_staff"], "dim_staff")
+    with pytest.raises(ContractViolation, match="email: missing"):
+        enforce_contract(wh["dim_staff"].drop("email"), "dim_staff")
