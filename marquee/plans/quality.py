@@ -104,11 +104,19 @@ def unreachable_film_or_store(
     return joined.where(bad).select(*_tag("DQ-06"), "rental_id", "inventory_id", "film_id", "store_id")
 
 
-def shared_active_email(customers: DataFrame) -> DataFrame:
-    """DQ-07: emails held by two or more active customers, compared exactly."""
+def _collated(c: str, collation: str | None) -> Column:
+    return F.collate(F.col(c), collation) if collation else F.col(c)
+
+
+def shared_active_email(customers: DataFrame, collation: str | None = None) -> DataFrame:
+    """DQ-07: emails held by two or more active customers.
+
+    Compared exactly by default; ``collation`` (for example
+    ``'UNICODE_CI_AI'``) compares ignoring case and accents instead.
+    """
     return (
         customers.where((F.col("active") == 1) & F.col("email").isNotNull())
-        .groupBy("email")
+        .groupBy(_collated("email", collation).alias("email"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") >= 2)
         .select(*_tag("DQ-07"), "email", "occurrences")
@@ -122,9 +130,12 @@ def nonpositive_rental_rate(film: DataFrame) -> DataFrame:
     )
 
 
-def invalid_rating(film: DataFrame) -> DataFrame:
-    """DQ-09: films whose rating is NULL or not exactly one of the five ratings."""
-    bad = F.col("rating").isNull() | ~F.col("rating").isin(*VALID_RATINGS)
+def invalid_rating(film: DataFrame, collation: str | None = None) -> DataFrame:
+    """DQ-09: films whose rating is NULL or not one of the five ratings.
+
+    Compared exactly by default; ``collation`` relaxes the comparison.
+    """
+    bad = F.col("rating").isNull() | ~_collated("rating", collation).isin(*VALID_RATINGS)
     return film.where(bad).select(*_tag("DQ-09"), "film_id", "title", "rating")
 
 

@@ -96,3 +96,17 @@ def test_enforce_contract_lists_every_failure(spark):
         enforce_contract(lenient["dim_staff"], "dim_staff")
     with pytest.raises(ContractViolation, match="email: missing"):
         enforce_contract(wh["dim_staff"].drop("email"), "dim_staff")
+
+
+def test_collation_is_opt_in(spark):
+    from marquee.plans.quality import invalid_rating, shared_active_email
+
+    # made-up customers and films for the test
+    people = spark.createDataFrame(
+        [(1, "Ann@X.test", 1), (2, "ann@x.test", 1), (3, "bob@x.test", 1)], "customer_id long, email string, active int"
+    )
+    assert shared_active_email(people).count() == 0
+    assert [r.occurrences for r in shared_active_email(people, "UNICODE_CI_AI").collect()] == [2]
+    films = spark.createDataFrame([(1, "A", "pg-13"), (2, "B", "PG")], "film_id long, title string, rating string")
+    assert invalid_rating(films).count() == 1
+    assert invalid_rating(films, "UNICODE_CI").count() == 0
