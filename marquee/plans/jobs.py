@@ -32,6 +32,7 @@ from marquee.plans.dimensions import (
     dim_store,
 )
 from marquee.plans.facts import fact_payment, fact_rental
+from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
 from marquee.plans.warehouse import Warehouse, build_tables, default_warehouse, loaded_warehouse
 from marquee.session import scratch_path
@@ -59,8 +60,15 @@ def _tag(root: str) -> str:
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10]
 
 
-def _out(spark: SparkSession, root: str, *parts: str) -> str:
-    return scratch_path(spark, "outputs", _tag(root), *parts)
+def _store(spark: SparkSession, root: str, area: str) -> OutputStore:
+    """Published outputs of one job for one source folder, below the scratch folder."""
+    return OutputStore(spark, scratch_path(spark, "outputs", _tag(root), area))
+
+
+def _publish_one(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    store = _store(spark, root, name)
+    store.publish({name: df})
+    return store.read(name)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -193,7 +201,7 @@ def warehouse_refresh_strict(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_refresh_lenient(spark: SparkSession, root: str) -> DataFrame:
     wh = default_warehouse(spark, root, LENIENT)
-    return refresh_lenient(spark, root, wh, _out(spark, root, "lenient_validation"))
+    return refresh_lenient(spark, root, wh, scratch_path(spark, "outputs", _tag(root), "lenient_validation"))
 
 
 def warehouse_table_list(spark: SparkSession, root: str) -> DataFrame:
@@ -226,10 +234,7 @@ def warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_contract_validation(spark: SparkSession, root: str) -> DataFrame:
-    report = contract_validation(_strict(spark, root))
-    path = _out(spark, root, "contract_validation")
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _publish_one(spark, root, "contract_validation", contract_validation(_strict(spark, root)))
 
 
 def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -243,7 +248,7 @@ def _all_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def source_extract(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.source_extract(spark, root, _out(spark, root, "staging"))
+    return profiling.source_extract(spark, root, _store(spark, root, "staging"))
 
 
 def source_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -291,9 +296,7 @@ dq_negative_duration = _source_rule("DQ-10")
 def source_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     src = _all_sources(spark, root)
     gate = quality.source_quality_gate(src, current_rentals(src["rental"]).checkpoint(eager=True))
-    path = _out(spark, root, "source_quality_gate")
-    gate.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _publish_one(spark, root, "source_quality_gate", gate)
 
 
 def dq_rental_count_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -326,9 +329,7 @@ def warehouse_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     audit = quality.warehouse_quality_audit(
         _src(spark, root, "rental", "payment"), _strict(spark, root), *_lenient_people(spark, root)
     )
-    path = _out(spark, root, "warehouse_quality_audit")
-    audit.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _publish_one(spark, root, "warehouse_quality_audit", audit)
 
 
 # ---------------------------------------------------------------- reports
@@ -378,15 +379,12 @@ def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 def report_pack(spark: SparkSession, root: str) -> DataFrame:
     """Run every report over the stored warehouse and store each as its own table."""
     wh = _strict(spark, root)
-
-    def store(name: str) -> DataFrame:
-        path = _out(spark, root, "reports", name)
-        reports.REPORTS[name](wh).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("report_name"), "row_count"
-        )
-
-    rows = list(run_all([(name, lambda name=name: store(name)) for name in reports.REPORTS]).values())
+    store = _store(spark, root, "reports")
+    store.publish({name: build(wh) for name, build in reports.REPORTS.items()})
+    rows = [
+        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+        for name in reports.REPORTS
+    ]
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -412,8 +410,7 @@ def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Classify delivered payments; clean ones and rejects go to separate tables."""
     s = _src(spark, root, "payment", "renter", "staff", "rental")
     classified = quarantine.classify_payments(s["payment"], s["renter"], s["staff"], s["rental"]).checkpoint(eager=True)
-    base = _out(spark, root, "payment_quarantine")
-    quarantine.write_split(classified, f"{base}/clean", f"{base}/quarantined", drop=["copies"])
+    quarantine.write_split(classified, _store(spark, root, "payment_quarantine"), drop=["copies"])
     return classified.select("payment_id", "copies", "reason")
 
 
@@ -421,8 +418,7 @@ def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Classify current rentals; clean ones and rejects go to separate tables."""
     s = _src(spark, root, "rental", "inventory", "renter", "staff")
     classified = quarantine.classify_rentals(s["rental"], s["inventory"], s["renter"], s["staff"]).checkpoint(eager=True)
-    base = _out(spark, root, "rental_quarantine")
-    quarantine.write_split(classified, f"{base}/clean", f"{base}/quarantined", drop=[])
+    quarantine.write_split(classified, _store(spark, root, "rental_quarantine"), drop=[])
     return classified.select("rental_id", "versions", "reason")
 
 

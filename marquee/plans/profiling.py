@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.measures import rounded_ratio
-from marquee.operators.concurrent import run_all
+from marquee.plans.outputs import OutputStore
 from marquee.sources.reader import check_schema, source_path
 from marquee.sources.schemas import SOURCE_TABLES
 
@@ -145,31 +146,30 @@ def table_preview(df: DataFrame, table: str, n: int = 5) -> DataFrame:
 
 
 def source_extract(
-    spark: SparkSession, root: str, staging: str, tables: Iterable[str] = SOURCE_TABLES
+    spark: SparkSession, root: str, staging: OutputStore, tables: Iterable[str] = SOURCE_TABLES
 ) -> DataFrame:
     """Snapshot source tables unchanged into ``staging`` and report their sizes.
 
-    Each table is read in full, checked against its declared schema (a
-    missing or differently typed column raises, naming table and column) and
-    written as is.  Returns (table_name, row_count, column_count) per table
-    plus a TOTAL row, counted from the staged copies.
+    Each table is read in full and checked against its declared schema (a
+    missing or differently typed column raises, naming table and column);
+    all tables are then published unchanged together.  Returns (table_name,
+    row_count, column_count) per table plus a TOTAL row, counted from the
+    staged copies.
     """
-    names = list(tables)
-
-    def stage(name: str) -> DataFrame:
+    raw: dict[str, DataFrame] = {}
+    for name in tables:
         try:
-            raw = spark.read.parquet(source_path(root, name))
-        except Exception as exc:  # a missing table is an error, not an empty one
+            raw[name] = spark.read.parquet(source_path(root, name))
+        except AnalysisException as exc:
             raise FileNotFoundError(f"source table {name} is missing under {root}") from exc
-        check_schema(raw, name)
-        target = f"{staging.rstrip('/')}/{name}"
-        raw.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(len(raw.columns)).alias("column_count")
+        check_schema(raw[name], name)
+    staging.publish(raw)
+    per_table = _stack([
+        staging.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count")
         )
-
-    counts = list(run_all([(name, lambda name=name: stage(name)) for name in names]).values())
-    per_table = _stack(counts)
+        for name, df in raw.items()
+    ])
     total = per_table.agg(F.sum("row_count").alias("row_count")).select(
         F.lit("TOTAL").alias("table_name"), F.col("row_count").cast("long"), F.lit(None).cast("int").alias("column_count")
     )

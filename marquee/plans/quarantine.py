@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans.current import current_rentals
+from marquee.plans.outputs import OutputStore
 
 
 def _known(df: DataFrame, column: str, flag: str) -> DataFrame:
@@ -77,7 +78,9 @@ def classify_rentals(rental: DataFrame, inventory: DataFrame, renter: DataFrame,
     return checked.select(*cols, "versions", reason.alias("reason"))
 
 
-def write_split(classified: DataFrame, clean_path: str, quarantine_path: str, drop: list[str]) -> None:
-    """Write clean rows (reason NULL) and quarantined rows with their reason to separate tables."""
-    classified.where(F.col("reason").isNull()).drop("reason", *drop).write.mode("overwrite").parquet(clean_path)
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+def write_split(classified: DataFrame, store: OutputStore, drop: list[str]) -> None:
+    """Publish clean rows (reason NULL) as ``clean`` and rejected rows with their reason as ``quarantined``."""
+    store.publish({
+        "clean": classified.where(F.col("reason").isNull()).drop("reason", *drop),
+        "quarantined": classified.where(F.col("reason").isNotNull()),
+    })

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from marquee.operators.concurrent import run_all
 from marquee.plans import LENIENT, STRICT
 from marquee.plans.contracts import constraint_audit, table_validation
+from marquee.plans.outputs import OutputStore
 from marquee.plans.quality import source_quality_gate
 from marquee.plans.reconcile import load_status_lines, reconciliation
 from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_tables, prepare_inputs, remember
@@ -51,8 +52,8 @@ def refresh_strict(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     """Rebuild and replace the strict warehouse; returns (table_name, row_count)."""
     src = load_sources(spark, root)
     prepared = prepare_inputs(src, materialise=True)
-    reports = f"{wh.path}/_reports"
-    source_quality_gate(src, prepared["rentals"]).write.mode("overwrite").parquet(f"{reports}/source_quality_gate")
+    reports = OutputStore(spark, f"{wh.path}/_reports")
+    reports.publish({"source_quality_gate": source_quality_gate(src, prepared["rentals"])})
     tables = _materialise(build_tables(src, STRICT, prepared))
     violations = constraint_audit(tables)
     found = violations.limit(20).collect()
@@ -65,16 +66,19 @@ def refresh_strict(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     wh.write_all(tables)
     remember(wh, STRICT)
     counts = _row_counts(spark, wh).checkpoint(eager=True)
-    load_status_lines(counts).write.mode("overwrite").parquet(f"{reports}/load_status_lines")
-    reconciliation(src, wh.tables()).write.mode("overwrite").parquet(f"{reports}/reconciliation")
+    reports.publish({
+        "load_status_lines": load_status_lines(counts),
+        "reconciliation": reconciliation(src, wh.tables()),
+    })
     return counts
 
 
-def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_path: str) -> DataFrame:
+def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_root: str) -> DataFrame:
     """Validate and, only if all pass, replace the lenient warehouse.
 
     Returns (table_name, row_count, validation, loaded).  The per-column
-    validation report is written to ``report_path`` either way.
+    validation report is published as ``validation`` under ``report_root``
+    either way.
     """
     src = load_sources(spark, root)
     tables = _materialise(build_tables(src, LENIENT, prepare_inputs(src, materialise=True)))
@@ -83,7 +87,7 @@ def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_path:
     for r in reports[1:]:
         report = report.unionByName(r)
     report = report.checkpoint(eager=True)
-    report.write.mode("overwrite").parquet(report_path)
+    OutputStore(spark, report_root).publish({"validation": report})
     summary = report.groupBy("table_name").agg(
         F.when(F.count_if(F.col("status") == "FAIL") > 0, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("validation")
     )
@@ -91,7 +95,7 @@ def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_path:
     if all_pass:
         wh.write_all(tables)
         remember(wh, LENIENT)
-        reconciliation(src, wh.tables()).write.mode("overwrite").parquet(f"{wh.path}/_reports/reconciliation")
+        OutputStore(spark, f"{wh.path}/_reports").publish({"reconciliation": reconciliation(src, wh.tables())})
     counts = [
         tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in WAREHOUSE_TABLES

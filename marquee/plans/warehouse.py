@@ -28,6 +28,7 @@ from marquee.plans.dimensions import (
     dim_store,
 )
 from marquee.operators.concurrent import run_all
+from marquee.plans.outputs import OutputStore
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.session import scratch_path
 from marquee.sources.jdbc import write_jdbc
@@ -111,38 +112,58 @@ def build_tables(
 
 
 class Warehouse:
-    """Warehouse tables stored as Parquet below ``path`` and named in ``namespace``."""
+    """Warehouse tables stored as Parquet below ``path`` and named in catalog ``namespace``.
+
+    A refresh publishes all eleven tables as new versions and switches them
+    together (see :class:`~marquee.plans.outputs.OutputStore`); the catalog
+    tables are then pointed at the new folders.  Nothing earlier is deleted.
+    """
 
     def __init__(self, spark: SparkSession, path: str, namespace: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.namespace = namespace
+        self.store = OutputStore(spark, self.path)
 
     def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        """Folder holding the current version of a table."""
+        return self.store.location(name)
 
     def table(self, name: str) -> DataFrame:
         """Read a stored table back from storage."""
-        return self.spark.read.parquet(self.table_path(name))
+        return self.store.read(name)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in WAREHOUSE_TABLES}
+        locations = self.store.locations()
+        missing = [n for n in WAREHOUSE_TABLES if n not in locations]
+        if missing:
+            raise KeyError(f"warehouse under {self.path} lacks {', '.join(missing)}")
+        return {name: self.spark.read.parquet(locations[name]) for name in WAREHOUSE_TABLES}
 
     def create_namespace(self) -> None:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.path}/_catalog'"
         )
 
-    def write(self, name: str, df: DataFrame) -> None:
-        """Replace one table's content and (re)register it with its comment."""
-        df.write.mode("overwrite").parquet(self.table_path(name))
+    def _register(self, name: str, location: str) -> None:
+        """Point the catalog table at ``location`` (an external table: dropping it keeps the files)."""
         qualified = f"{self.namespace}.{name}"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         comment = TABLE_COMMENTS.get(name, name).replace("'", "")
-        self.spark.sql(
-            f"CREATE TABLE {qualified} USING parquet LOCATION '{self.table_path(name)}' "
-            f"COMMENT '{comment}'"
-        )
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' COMMENT '{comment}'")
+
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        """Publish all tables: dimensions, then bridges, then facts, then switch to them together."""
+        self.create_namespace()
+        order = [[n for n in group if n in tables] for group in (DIMENSIONS, BRIDGES, FACTS)]
+        order.append([n for n in tables if n not in WAREHOUSE_TABLES])
+        folders = self.store.publish(tables, order)
+        for name, location in folders.items():
+            self._register(name, location)
+
+    def write(self, name: str, df: DataFrame) -> None:
+        """Publish a new version of one table."""
+        self.write_all({name: df})
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a stored table, columns matched by name."""
@@ -151,14 +172,8 @@ class Warehouse:
 
     def register_views(self, prefix: str = "") -> None:
         """Expose the stored tables as temporary views for ``spark.sql`` queries."""
-        for name in WAREHOUSE_TABLES:
-            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
-
-    def write_all(self, tables: dict[str, DataFrame]) -> None:
-        """Write dimensions, then bridges, then facts; tables of one group concurrently."""
-        self.create_namespace()
-        for group in (DIMENSIONS, BRIDGES, FACTS):
-            run_all([(name, lambda name=name: self.write(name, tables[name])) for name in group])
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
 
 
 def export_jdbc(tables: dict[str, DataFrame], url: str, options: dict[str, str] | None = None) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans import jobs
 from marquee.plans.contracts import constraint_audit
+from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import ConstraintViolation, refresh_lenient, refresh_strict
 from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 
@@ -24,7 +25,7 @@ def test_strict_refresh_writes_and_reruns_identically(spark, scratch):
     assert snapshot == {n: sorted(map(tuple, wh.table(n).collect())) for n in snapshot}
     listed = {t.name: t.description for t in spark.catalog.listTables("test_dw_strict")}
     assert set(listed) == set(WAREHOUSE_TABLES) and all(listed.values())
-    recon = {r.check_name: r.status for r in spark.read.parquet(f"{wh.path}/_reports/reconciliation").collect()}
+    recon = {r.check_name: r.status for r in OutputStore(spark, f"{wh.path}/_reports").read("reconciliation").collect()}
     assert set(recon) == {"Total Rentals", "Total Payments", "Total Revenue"}
 
 
@@ -35,9 +36,9 @@ def test_lenient_refresh_is_all_or_nothing(spark, scratch):
     assert len(rows) == len(WAREHOUSE_TABLES)
     # the source holds a status of 2 and a zero rental rate, which the lenient contract rejects
     assert {r.validation for r in rows} >= {"FAIL"} and not any(r.loaded for r in rows)
-    with pytest.raises(Exception):
-        spark.read.parquet(wh.table_path("dim_customer")).count()
-    report = spark.read.parquet(f"{scratch}/report")
+    with pytest.raises(KeyError):
+        wh.table("dim_customer")
+    report = OutputStore(spark, f"{scratch}/report").read("validation")
     assert report.where(F.col("status") == "FAIL").count() > 0
 
 
@@ -55,8 +56,8 @@ def test_constraint_violation_stops_strict_refresh(spark, scratch, monkeypatch):
     wh = Warehouse(spark, f"{scratch}/dw", "test_dw_broken")
     with pytest.raises(ConstraintViolation):
         refresh_strict(spark, data_dir("sf0.001"), wh)
-    with pytest.raises(Exception):
-        spark.read.parquet(wh.table_path("fact_rental")).count()
+    with pytest.raises(KeyError):
+        wh.table("fact_rental")
 
 
 def test_table_list_and_status_lines(spark):
