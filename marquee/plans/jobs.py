@@ -382,8 +382,8 @@ def report_pack(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root, "reports")
     store.publish({name: build(wh) for name, build in reports.REPORTS.items()})
     rows = [
-        store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
-        for name in reports.REPORTS
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+        for name, df in store.read_all(list(reports.REPORTS)).items()
     ]
     out = rows[0]
     for r in rows[1:]:

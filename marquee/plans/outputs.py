@@ -56,6 +56,11 @@ class OutputStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
+    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+        """Several published tables, resolving the manifest once."""
+        where = self.locations()
+        return {name: self.spark.read.parquet(where[name]) for name in names}
+
     def publish(self, tables: dict[str, DataFrame], order: list[list[str]] | None = None) -> dict[str, str]:
         """Write ``tables`` to new folders (groups in ``order`` one after another, each group
         concurrently), then make them current together.  Returns name -> folder."""

@@ -164,8 +164,9 @@ def source_extract(
             raise FileNotFoundError(f"source table {name} is missing under {root}") from exc
         check_schema(raw[name], name)
     staging.publish(raw)
+    staged = staging.read_all(list(raw))
     per_table = _stack([
-        staging.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        staged[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).alias("column_count")
         )
         for name, df in raw.items()

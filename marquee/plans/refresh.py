@@ -39,8 +39,8 @@ def _materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def _row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     parts = [
-        wh.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in WAREHOUSE_TABLES
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in wh.tables().items()
     ]
     out = parts[0]
     for p in parts[1:]:

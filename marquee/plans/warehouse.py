@@ -117,6 +117,8 @@ class Warehouse:
     A refresh publishes all eleven tables as new versions and switches them
     together (see :class:`~marquee.plans.outputs.OutputStore`); the catalog
     tables are then pointed at the new folders.  Nothing earlier is deleted.
+    An object resolves the current versions once (or learns them when it
+    publishes); open a new one to see versions published elsewhere later.
     """
 
     def __init__(self, spark: SparkSession, path: str, namespace: str):
@@ -124,17 +126,26 @@ class Warehouse:
         self.path = path.rstrip("/")
         self.namespace = namespace
         self.store = OutputStore(spark, self.path)
+        self._locations: dict[str, str] | None = None
+
+    def locations(self) -> dict[str, str]:
+        if self._locations is None:
+            self._locations = self.store.locations()
+        return self._locations
 
     def table_path(self, name: str) -> str:
         """Folder holding the current version of a table."""
-        return self.store.location(name)
+        where = self.locations().get(name)
+        if where is None:
+            raise KeyError(f"{name} has not been published under {self.path}")
+        return where
 
     def table(self, name: str) -> DataFrame:
         """Read a stored table back from storage."""
-        return self.store.read(name)
+        return self.spark.read.parquet(self.table_path(name))
 
     def tables(self) -> dict[str, DataFrame]:
-        locations = self.store.locations()
+        locations = self.locations()
         missing = [n for n in WAREHOUSE_TABLES if n not in locations]
         if missing:
             raise KeyError(f"warehouse under {self.path} lacks {', '.join(missing)}")
@@ -158,6 +169,7 @@ class Warehouse:
         order = [[n for n in group if n in tables] for group in (DIMENSIONS, BRIDGES, FACTS)]
         order.append([n for n in tables if n not in WAREHOUSE_TABLES])
         folders = self.store.publish(tables, order)
+        self._locations = {**self.locations(), **folders}
         for name, location in folders.items():
             self._register(name, location)
 
