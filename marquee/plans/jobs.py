@@ -15,7 +15,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators.concurrent import run_all
 from marquee.plans import LENIENT, STRICT, approx, differences, profiling, quality, quarantine, reconcile, reports
 from marquee.plans.contracts import constraint_audit, contract_validation
 from marquee.plans.current import current_customers, current_rentals, distinct_payments
@@ -34,9 +33,10 @@ from marquee.plans.dimensions import (
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
-from marquee.plans.warehouse import Warehouse, build_tables, default_warehouse, loaded_warehouse
+from marquee.plans.warehouse import default_warehouse, loaded_warehouse
 from marquee.session import scratch_path
 from marquee.sources.reader import load_sources, read_source, source_path
+from marquee.sources.schemas import SOURCE_TABLES
 from marquee.streaming.incremental import (
     PaymentFactUpdater,
     RentalFactUpdater,
@@ -45,7 +45,6 @@ from marquee.streaming.incremental import (
 )
 from marquee.streaming.streams import daily_revenue, exact_glob, hourly_rentals, open_rentals_by_store
 from marquee.streaming.tables import KeyRangeTable, ProgressLog, VersionedTable
-from marquee.sources.schemas import SOURCE_TABLES
 
 
 def _src(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
