@@ -61,9 +61,13 @@ class OutputStore:
         where = self.locations()
         return {name: self.spark.read.parquet(where[name]) for name in names}
 
-    def publish(self, tables: dict[str, DataFrame], order: list[list[str]] | None = None) -> dict[str, str]:
-        """Write ``tables`` to new folders (groups in ``order`` one after another, each group
-        concurrently), then make them current together.  Returns name -> folder."""
+    def stage(self, tables: dict[str, DataFrame], order: list[list[str]] | None = None) -> dict[str, str]:
+        """Write ``tables`` to new folders without making them current.
+
+        Groups in ``order`` are written one after another, the tables of a
+        group concurrently.  Returns name -> folder, for :meth:`commit`.
+        A staged set that is never committed is never read.
+        """
         run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         folders = {name: f"{self.root}/{name}/run={run}" for name in tables}
         for group in order or [list(tables)]:
@@ -71,7 +75,20 @@ class OutputStore:
                 (name, lambda name=name: tables[name].write.mode("errorifexists").parquet(folders[name]))
                 for name in group if name in tables
             ])
+        return folders
+
+    def read_staged(self, folders: dict[str, str]) -> dict[str, DataFrame]:
+        return {name: self.spark.read.parquet(folder) for name, folder in folders.items()}
+
+    def commit(self, folders: dict[str, str]) -> None:
+        """Make staged folders current, all in one manifest append."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        records = [(name, folders[name], now, run) for name in tables]
+        run = next(iter(folders.values())).rsplit("run=", 1)[-1] if folders else ""
+        records = [(name, folder, now, run) for name, folder in folders.items()]
         self.spark.createDataFrame(records, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def publish(self, tables: dict[str, DataFrame], order: list[list[str]] | None = None) -> dict[str, str]:
+        """Stage ``tables`` and make them current together.  Returns name -> folder."""
+        folders = self.stage(tables, order)
+        self.commit(folders)
         return folders

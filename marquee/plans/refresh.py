@@ -1,16 +1,19 @@
 """Full refreshes of the star schema, with the checks that guard a load.
 
 ``strict``: run the source quality gate (report only), build the eleven
-tables, materialise them, audit the declared constraints and stop on any
-violation, write dimensions, bridges and facts, then reconcile the tables
-read back with the source.
+tables and write them (dimensions, bridges, facts) to new folders, audit
+the declared constraints on the written files and stop on any violation,
+and only then switch the warehouse to the new folders; finally reconcile
+the tables read back with the source.  A failed audit leaves the current
+warehouse untouched.
 
 ``lenient``: build and validate every table against its column contract;
 write all eleven only when every table passes, otherwise write nothing.
 
-Built tables are checkpointed (to the shared checkpoint folder) before
-they are checked, so checks and writes read the same rows without
-recomputing the joins.
+Lenient tables are checkpointed (to the shared checkpoint folder) before
+they are checked, so checks and the write read the same rows without
+recomputing the joins, and nothing reaches the warehouse folder unless
+every table passes.
 """
 
 from __future__ import annotations
@@ -54,8 +57,8 @@ def refresh_strict(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     prepared = prepare_inputs(src, materialise=True)
     reports = OutputStore(spark, f"{wh.path}/_reports")
     reports.publish({"source_quality_gate": source_quality_gate(src, prepared["rentals"])})
-    tables = _materialise(build_tables(src, STRICT, prepared))
-    violations = constraint_audit(tables)
+    staged = wh.stage(build_tables(src, STRICT, prepared))
+    violations = constraint_audit(wh.store.read_staged(staged))
     found = violations.limit(20).collect()
     if found:
         raise ConstraintViolation(
@@ -63,7 +66,7 @@ def refresh_strict(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
                 f"{r.table_name}.{r.column_name} {r.constraint_name}={r.bad_value}" for r in found
             )
         )
-    wh.write_all(tables)
+    wh.commit(staged)
     remember(wh, STRICT)
     counts = _row_counts(spark, wh).checkpoint(eager=True)
     reports.publish({

@@ -163,16 +163,24 @@ class Warehouse:
         comment = TABLE_COMMENTS.get(name, name).replace("'", "")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' COMMENT '{comment}'")
 
-    def write_all(self, tables: dict[str, DataFrame]) -> None:
-        """Publish all tables: dimensions, then bridges, then facts, then switch to them together."""
-        self.create_namespace()
+    def stage(self, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Write all tables to new folders, dimensions, then bridges, then facts; nothing switches yet."""
         order = [[n for n in group if n in tables] for group in (DIMENSIONS, BRIDGES, FACTS)]
         order.append([n for n in tables if n not in WAREHOUSE_TABLES])
-        folders = self.store.publish(tables, order)
+        return self.store.stage(tables, order)
+
+    def commit(self, folders: dict[str, str]) -> None:
+        """Switch readers and the catalog to staged folders, all tables together."""
+        self.create_namespace()
+        self.store.commit(folders)
         self._locations = {**self.locations(), **folders}
         for name, location in folders.items():
             self._register(name, location)
 
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        """Publish all tables: stage them, then switch to them together."""
+        self.commit(self.stage(tables))
+
     def write(self, name: str, df: DataFrame) -> None:
         """Publish a new version of one table."""
         self.write_all({name: df})
