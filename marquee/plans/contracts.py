@@ -226,31 +226,6 @@ def contract_validation(wh: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- declared constraints
 
-def _violation(df: DataFrame, table: str, constraint: str, column: str, value: Column) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-        F.lit(column).alias("column_name"), value.cast("string").alias("bad_value"),
-    )
-
-
-def _repeated_keys(df: DataFrame, table: str, constraint: str, cols: list[str]) -> DataFrame:
-    """One row per row whose (non-NULL) key repeats.
-
-    Repeated keys are found by a grouped count and re-expanded to one row per
-    occurrence, so no join back to the table is needed.
-    """
-    label = ", ".join(cols)
-    value = F.concat_ws(", ", *[F.col(c).cast("string") for c in cols]) if len(cols) > 1 else F.col(cols[0])
-    present = F.lit(True)
-    for c in cols:
-        present = present & F.col(c).isNotNull()
-    repeats = (
-        df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_rep"))
-    )
-    return _violation(repeats, table, constraint, label, value)
-
-
 def _row_violations(df: DataFrame, table: str, checks: list[tuple[str, str, Column, Column]]) -> DataFrame:
     """Row-level rules of one table in a single scan.
 
@@ -269,18 +244,6 @@ def _row_violations(df: DataFrame, table: str, checks: list[tuple[str, str, Colu
     )
 
 
-def _fk_violations(
-    child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str,
-    constraint: str, nullable: bool = False,
-) -> DataFrame:
-    rows = child.select(column)
-    if nullable:
-        rows = rows.where(F.col(column).isNotNull())
-    keys = parent.select(F.col(parent_column).alias(column))
-    missing = rows.join(keys, column, "left_anti")
-    return _violation(missing, table, constraint, column, F.col(column))
-
-
 _PRIMARY = {
     "dim_date": ["date_key"], "dim_customer": ["customer_key"], "dim_film": ["film_key"],
     "dim_category": ["category_key"], "dim_actor": ["actor_key"], "dim_store": ["store_key"],
@@ -314,12 +277,81 @@ _FOREIGN = [
 _COUNT_COLUMNS = {"fact_rental": "rental_count", "fact_payment": "payment_count"}
 
 
+def _key_text(cols: list[str]) -> Column:
+    if len(cols) == 1:
+        return F.col(cols[0]).cast("string")
+    return F.concat_ws(", ", *[F.col(c).cast("string") for c in cols])
+
+
+def _all_repeated_keys(wh: Tables) -> DataFrame:
+    """Rows whose primary or natural key repeats, for every table in one grouped count.
+
+    The keys of all tables are stacked as (table, constraint, column, key
+    text) and counted together; a key seen n > 1 times yields n rows.
+    """
+    parts = []
+    for table, pk in _PRIMARY.items():
+        keys = [(f"pk_{table}", pk)]
+        if table in _NATURAL:
+            keys.append((f"uq_{table}_{_NATURAL[table]}", [_NATURAL[table]]))
+        for constraint, cols in keys:
+            present = F.lit(True)
+            for c in cols:
+                present = present & F.col(c).isNotNull()
+            parts.append(wh[table].where(present).select(
+                F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
+                F.lit(", ".join(cols)).alias("column_name"), _key_text(cols).alias("bad_value"),
+            ))
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    counted = stacked.groupBy("table_name", "constraint_name", "column_name", "bad_value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return counted.where(F.col("_n") > 1).select(
+        "table_name", "constraint_name", "column_name", "bad_value",
+        F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_rep"),
+    ).drop("_rep")
+
+
+def _all_foreign_keys(wh: Tables) -> DataFrame:
+    """Child keys without a parent row, one anti join per parent table.
+
+    All child columns referring to the same parent are stacked and checked
+    against the parent's keys together; a NULL in a required foreign key
+    counts as missing.
+    """
+    by_parent: dict[tuple[str, str], list[DataFrame]] = {}
+    for table, col, parent, parent_col, name, nullable in _FOREIGN:
+        rows = wh[table].select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+            F.lit(col).alias("column_name"), F.col(col).cast("long").alias("_key"),
+        )
+        if nullable:
+            rows = rows.where(F.col("_key").isNotNull())
+        by_parent.setdefault((parent, parent_col), []).append(rows)
+    parts = []
+    for (parent, parent_col), children in by_parent.items():
+        stacked = children[0]
+        for c in children[1:]:
+            stacked = stacked.unionByName(c)
+        keys = wh[parent].select(F.col(parent_col).cast("long").alias("_key"))
+        missing = stacked.join(keys, "_key", "left_anti")
+        parts.append(missing.select(
+            "table_name", "constraint_name", "column_name", F.col("_key").cast("string").alias("bad_value")
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def constraint_audit(wh: Tables) -> DataFrame:
     """Every violation of the warehouse's declared constraints, one row per record and rule.
 
     Per table, NULL keys, NOT NULL columns and count defaults are checked in
-    one scan; repeated keys take one grouped count per key; each foreign key
-    is one anti join on the key column alone.
+    one scan; repeated keys of all tables take one grouped count; foreign
+    keys take one anti join per parent table, on key columns alone.
     """
     parts: list[DataFrame] = []
     for table, pk in _PRIMARY.items():
@@ -339,11 +371,8 @@ def constraint_audit(wh: Tables) -> DataFrame:
             bad = ~F.coalesce(F.col(count_col) == 1, F.lit(False))
             checks.append((f"ck_{table}_{count_col}", count_col, bad, F.col(count_col)))
         parts.append(_row_violations(wh[table], table, checks))
-        parts.append(_repeated_keys(wh[table], table, f"pk_{table}", pk))
-        if natural:
-            parts.append(_repeated_keys(wh[table], table, f"uq_{table}_{natural}", [natural]))
-    for table, col, parent, parent_col, name, nullable in _FOREIGN:
-        parts.append(_fk_violations(wh[table], table, col, wh[parent], parent_col, name, nullable))
+    parts.append(_all_repeated_keys(wh))
+    parts.append(_all_foreign_keys(wh))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -64,6 +64,12 @@ def test_warehouse_rules_and_constraints(spark):
     assert [(r.rule_id, r.rental_id, r.key_value) for r in orphan] == [("DQ-13a", 1, 1)]
     names = {r.constraint_name for r in constraint_audit(broken).collect()}
     assert "fk_fact_rental_customer" in names and "fk_fact_payment_customer" not in names
+    doubled = dict(wh)
+    doubled["dim_actor"] = wh["dim_actor"].unionByName(wh["dim_actor"])
+    repeats = [r for r in constraint_audit(doubled).collect() if r.table_name == "dim_actor"]
+    assert sorted((r.constraint_name, r.bad_value) for r in repeats) == [
+        ("pk_dim_actor", "1"), ("pk_dim_actor", "1"), ("uq_dim_actor_actor_id", "1"), ("uq_dim_actor_actor_id", "1")
+    ]
     bad = wh["fact_rental"].selectExpr("*").withColumnRenamed("days_overdue", "d").selectExpr("*", "-1 AS days_overdue").drop("d")
     assert negative_overdue(bad).count() == 1
     lenient = build_tables(small_world(spark), LENIENT)
