@@ -422,7 +422,8 @@ def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_rule_differences(spark: SparkSession, root: str) -> DataFrame:
-    return differences.rental_rule_differences(fact_rental_strict(spark, root), fact_rental_lenient(spark, root))
+    """Rentals on which the stored strict rental fact and a lenient build disagree."""
+    return differences.rental_rule_differences(_strict(spark, root)["fact_rental"], fact_rental_lenient(spark, root))
 
 
 
