@@ -375,6 +375,11 @@ def category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.category_monthly_trend(_strict(spark, root))
 
 
+def staff_cross_store_rentals(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals served across stores, per (copy store, staff store) pair."""
+    return reports.cross_store_rentals(_strict(spark, root))
+
+
 def report_pack(spark: SparkSession, root: str) -> DataFrame:
     """Run every report over the stored warehouse and store each as its own table."""
     wh = _strict(spark, root)

@@ -419,6 +419,26 @@ def category_monthly_trend(wh: Tables) -> DataFrame:
     )
 
 
+def cross_store_rentals(wh: Tables) -> DataFrame:
+    """Rentals served by staff of another store than the rented copy's, per (copy store, staff store).
+
+    Sizes how much the choice of store attribution (copy's store or staff
+    member's store) moves between stores.
+    """
+    staff_home = wh["dim_staff"].select("staff_key", F.col("store_id").alias("staff_store_id"))
+    copy_store = wh["dim_store"].select("store_key", F.col("store_id").alias("copy_store_id"))
+    per_pair = (
+        wh["fact_rental"].groupBy("store_key", "staff_key").agg(F.count(F.lit(1)).alias("n"))
+        .join(copy_store, "store_key")
+        .join(staff_home, "staff_key")
+        .where(~F.col("copy_store_id").eqNullSafe(F.col("staff_store_id")))
+    )
+    return per_pair.groupBy("copy_store_id", "staff_store_id").agg(
+        F.sum("n").cast("long").alias("rentals"),
+        F.count(F.lit(1)).alias("staff_members"),
+    )
+
+
 REPORTS = {
     "rpt_top_films_by_rentals": top_films_by_rentals,
     "rpt_top_films_by_revenue": top_films_by_revenue,
