@@ -243,13 +243,16 @@ def fact_rental_orphans(wh: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def invalid_active_status(dim_customer: DataFrame, dim_staff: DataFrame) -> DataFrame:
-    """DQ-14a/b: status labels other than Active or Inactive; NULL is not reported."""
+def invalid_active_status(dim_customer: DataFrame, dim_staff: DataFrame, collation: str | None = None) -> DataFrame:
+    """DQ-14a/b: status labels other than Active or Inactive; NULL is not reported.
+
+    Compared exactly by default; ``collation`` relaxes the comparison.
+    """
     def bad(df: DataFrame, rule_id: str, table: str, key: str) -> DataFrame:
-        status = F.col("active_status")
+        status = _collated("active_status", collation)
         return df.where(status.isNotNull() & ~status.isin("Active", "Inactive")).select(
             F.lit(rule_id).alias("rule_id"), F.lit(f"Invalid active_status in {table}").alias("issue"),
-            F.col(key).alias("key"), "full_name", "active_status",
+            F.col(key).alias("key"), "full_name", F.col("active_status"),
         )
     return bad(dim_customer, "DQ-14a", "dim_customer", "customer_key").unionByName(
         bad(dim_staff, "DQ-14b", "dim_staff", "staff_key")

@@ -177,13 +177,22 @@ def staff_performance(wh: Tables) -> DataFrame:
     )
 
 
-def customer_geography(wh: Tables, k: int = 15) -> DataFrame:
-    """The k cities with most rentals, their renting customers and those customers' revenue."""
+def customer_geography(wh: Tables, k: int = 15, collation: str | None = None) -> DataFrame:
+    """The k cities with most rentals, their renting customers and those customers' revenue.
+
+    Country and city names group exactly by default; ``collation`` (for
+    example ``'UNICODE_CI_AI'``) groups names that differ only in case or
+    accents.
+    """
     rentals = _rentals_by(wh["fact_rental"], "customer_key")
     revenue = wh["fact_payment"].groupBy("customer_key").agg(F.sum("payment_amount").alias("revenue"))
+    place = [F.col("country"), F.col("city")]
+    if collation:
+        place = [F.collate(c, collation) for c in place]
+    customers = wh["dim_customer"].select("customer_key", place[0].alias("country"), place[1].alias("city"))
     per_city = (
         rentals.join(revenue, "customer_key", "left")
-        .join(wh["dim_customer"].select("customer_key", "country", "city"), "customer_key")
+        .join(customers, "customer_key")
         .groupBy("country", "city")
         .agg(
             F.count(F.lit(1)).alias("unique_customers"),

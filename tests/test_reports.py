@@ -49,3 +49,23 @@ def test_no_open_rentals_means_zero_exposure(spark):
     rentals = [{"rental_id": 1, "rental_date": ts(1), "return_date": ts(2), "inventory_id": 1, "customer_id": 1, "staff_id": 1}]
     row = R.open_rental_exposure(_world(spark, rentals)).collect()[0]
     assert (row.total_replacement_value, row.unreturned_count) == (Decimal("0.00"), 0)
+
+
+def test_geography_collation_is_opt_in(spark):
+    from builders import small_world
+
+    from marquee.plans.warehouse import build_tables as build
+
+    # made-up cities that differ only in case, for the test
+    cities = [
+        {"city_id": 1, "city": "Lakeside", "country_id": 1, "country": "Utopia"},
+        {"city_id": 2, "city": "LAKESIDE", "country_id": 1, "country": "Utopia"},
+    ]
+    rentals = [
+        {"rental_id": i, "rental_date": ts(1), "return_date": ts(2), "inventory_id": 1, "customer_id": c, "staff_id": 1}
+        for i, c in ((1, 1), (2, 2))
+    ]
+    wh = build(small_world(spark, city=cities, rental=rentals), STRICT)
+    assert len(R.customer_geography(wh).collect()) == 2
+    merged = R.customer_geography(wh, collation="UNICODE_CI_AI").collect()
+    assert [(r.unique_customers, r.total_rentals) for r in merged] == [(2, 2)]
