@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -22,14 +23,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WORDS_KEPT = 400_000  # distinct words whose ids a worker keeps
+_WORDS_KEPT = 600_000  # distinct words whose ids a worker keeps
+_MARK = "\x01"
 _workers: dict[int, "WordIds"] = {}
 
 
+class _Numbers(dict):
+    """Words by number, in the order in which they first came."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordIds:
     """Token ids of texts, from a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once and its ids are kept, so a text costs one look-up a word.
+    Each distinct word is encoded once and its ids are kept, so a text costs one look-up a word. Once
+    enough words are known, which by then has the frequent ones, others are forgotten after their batch.
     """
 
     def __init__(self, definition: str):
@@ -37,27 +48,44 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.clear()
-
-    def clear(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.numbers = _Numbers()
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, "<u4")
+        mark = self._ids(_MARK)  # a word between others that shows where they end, if it is one token
+        self.mark = int(mark[0]) if len(mark) == 1 else None
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _of_words(self, words: list[str]) -> list[np.ndarray]:
+        """The words' ids and their numbers of ids; many words are one text for the tokenizer."""
+        text = f" {_MARK} ".join(words)
+        if self.mark is not None and text.count(_MARK) == len(words) - 1:
+            ids = self._ids(text)
+            marks = np.flatnonzero(ids == self.mark)
+            if len(marks) == len(words) - 1:
+                return [np.delete(ids, marks), np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1]
+        each = [self._ids(word) for word in words]
+        return [np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [text.split() for text in texts]
-        new = list({w: None for text in words for w in text if w not in self.number})
-        if len(self.number) + len(new) > _WORDS_KEPT and self.number:
-            self.clear()
-            new = list({w: None for text in words for w in text})
+        known = len(self.numbers)
+        numbers = [np.array([*map(self.numbers.__getitem__, text.split())], np.int64) for text in texts]
+        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            words = [w.decode("utf-8", "replace") for w in new]
+            parts = [self._of_words(words[i : i + 400]) for i in range(0, len(words), 400)]
+            ids, sizes = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
             self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
             self.sizes = np.concatenate((self.sizes, sizes))
-            self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), "<u4", int(sizes.sum()))))
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        return [self._joined(np.fromiter(map(self.number.__getitem__, text), np.int64, len(text))) for text in words]
+            self.ids = np.concatenate((self.ids, ids))
+        found = [self._joined(n) for n in numbers]
+        if len(self.numbers) > _WORDS_KEPT:
+            for word in new[max(0, _WORDS_KEPT - known) :]:
+                del self.numbers[word]
+            self.ids = self.ids[: self.starts[_WORDS_KEPT]]
+            self.starts, self.sizes = self.starts[:_WORDS_KEPT], self.sizes[:_WORDS_KEPT]
+        return found
 
     def _joined(self, numbers: np.ndarray) -> np.ndarray:
         sizes = self.sizes[numbers]

@@ -8,10 +8,10 @@ their own, and what is known about a word serves all its occurrences.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a space in pieces
 UNKNOWN_PENALTY = 10.0  # below the lowest score, for a character without a piece
 _HIDDEN = "\ud800"  # stands for SPACE in a text; no valid text has it
-_WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_BETWEEN = "\ud801"  # stands between words
+_WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")  # no piece has a line break
+_LEAST_SCORE = -1e6  # lower ones say that a piece is never wanted
 _WORDS_KEPT = 400_000
-_EDGES_KEPT = 3_000_000
+_EDGES_KEPT = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -45,60 +47,100 @@ class Vocabulary:
         own = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
         return cls(tuple((model.id_to_piece(i), i, model.get_score(i)) for i in own), model.piece_to_id("<0x00>"))
 
-    def automaton(self) -> ahocorasick.Automaton:
-        found = ahocorasick.Automaton()
-        for piece, number, score in self.pieces:
-            found.add_word(piece, (len(piece), number, score))
-        found.make_automaton()
-        return found
+
+class Lattice:
+    """The edges of many words at once, for a vocabulary."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.automaton = ahocorasick.Automaton()
+        top = max(number for _, number, _ in vocabulary.pieces) + 1
+        self.sizes, self.scores = np.zeros(top, np.int64), np.zeros(top)
+        for piece, number, score in vocabulary.pieces:
+            self.automaton.add_word(piece, number)
+            self.sizes[number], self.scores[number] = len(piece), score
+        self.automaton.make_automaton()
+        self.unknown = min(s for _, _, s in vocabulary.pieces) - UNKNOWN_PENALTY
+
+    def edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """Start, end and piece of each edge in order of the ends, longest first; and the depth of each node.
+
+        Words lie behind each other on one line of nodes; a word's first node has depth 0. An unknown
+        character has minus its code point less 1 as piece, and is the last edge to its end.
+        """
+        text = _BETWEEN.join(words)
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2)
+        end, piece = found[:, 0] + 1, found[:, 1]
+        size = self.sizes[piece]
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        matched = codes == ord(_BETWEEN)
+        matched[end[size == 1] - 1] = True
+        missing = np.flatnonzero(~matched)
+        end, size = np.concatenate((end, missing + 1)), np.concatenate((size, np.ones(len(missing), np.int64)))
+        piece = np.concatenate((piece, -codes[missing] - 1))
+        order = np.argsort(end, kind="stable")
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        depth = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        return (end - size)[order], end[order], piece[order], depth
+
+    def weights(self, piece: np.ndarray) -> np.ndarray:
+        return np.where(piece < 0, self.unknown, self.scores[np.maximum(piece, 0)])
+
+
+def _levels(end: np.ndarray, depth: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges by the depth of their ends, with the places where another end begins."""
+    order = np.argsort(depth[end], kind="stable")
+    for edges in np.split(order, np.flatnonzero(np.diff(depth[end][order])) + 1):
+        if len(edges):
+            yield edges, np.flatnonzero(np.diff(end[edges], prepend=-1))
 
 
-_automata: dict[Vocabulary, ahocorasick.Automaton] = {}
+_lattices: dict[Vocabulary, Lattice] = {}
 
 
-def _automaton(vocabulary: Vocabulary) -> ahocorasick.Automaton:
-    if vocabulary not in _automata:
-        _automata[vocabulary] = vocabulary.automaton()
-    return _automata[vocabulary]
+def _lattice(vocabulary: Vocabulary) -> Lattice:
+    if vocabulary not in _lattices:
+        _lattices[vocabulary] = Lattice(vocabulary)
+    return _lattices[vocabulary]
 
 
 class WordCounts(dict):
     """Number of pieces on the best path through each word."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.automaton = _automaton(vocabulary)
-        self.unknown = min(s for _, _, s in vocabulary.pieces) - UNKNOWN_PENALTY
-
-    def __missing__(self, word: str) -> int:
-        if "\n" in word:  # in no piece, so every path passes both of its sides
-            return sum(self[part] for part in word.split("\n") if part) + word.count("\n")
-        if len(self) >= _WORDS_KEPT:
-            self.clear()
-        self[word] = count = self.best_path(word)
-        return count
+        self.lattice = _lattice(vocabulary)
 
-    def best_path(self, word: str) -> int:
+    def learn(self, words: list[str]) -> None:
         """Viterbi with the score and the count of each node's best path; only a higher score displaces a path.
 
-        Pieces that end at a node come longest first, so of equal scores the longest last piece stays.
+        Of equal scores the path with the longest last piece stays.
         """
-        edges: list[list[tuple]] = [[] for _ in word]
-        for end, edge in self.automaton.iter(word):
-            edges[end].append(edge)
-        scores, counts = [0.0], [0]
-        for end, found in enumerate(edges, 1):
-            best = count = None
-            for size, _, score in found:
-                total = scores[end - size] + score
-                if best is None or total > best:
-                    best, count = total, counts[end - size] + 1
-            if not found or found[-1][0] > 1:  # no piece of one character
-                total = scores[end - 1] + self.unknown
-                if best is None or total > best:
-                    best, count = total, counts[end - 1] + len(word[end - 1].encode("utf-8", "surrogatepass"))
-            scores.append(best)
-            counts.append(count)
-        return counts[-1]
+        start, end, piece, depth = self.lattice.edges(words)
+        weight = self.lattice.weights(piece)
+        code = -piece - 1
+        cost = np.where(piece < 0, 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF), 1)
+        scores, counts = np.zeros(len(depth)), np.zeros(len(depth), np.int64)
+        for edges, heads in _levels(end, depth):
+            total = scores[start[edges]] + weight[edges]
+            best = np.maximum.reduceat(total, heads)
+            tops = np.flatnonzero(total == np.repeat(best, np.diff(heads, append=len(edges))))
+            first = edges[tops[np.searchsorted(tops, heads)]]
+            scores[end[first]] = best
+            counts[end[first]] = counts[start[first]] + cost[first]
+        self.update(zip(words, counts[np.append(np.flatnonzero(depth == 0)[1:], len(depth)) - 1].tolist()))
+
+    def totals(self, texts: list[list[str]]) -> list[int]:
+        new = list({w: None for text in texts for w in text if w not in self})
+        if new:
+            self.learn(new)
+        found = [sum(map(self.__getitem__, text)) for text in texts]
+        if len(self) > _WORDS_KEPT:  # what came first has the frequent words
+            for word in new:
+                del self[word]
+        return found
+
+
+def _words(text: str | None) -> list[str]:
+    return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
 def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
@@ -112,17 +154,8 @@ def count_tokens(text: Column, vocabulary: Vocabulary) -> Column:
     def of_batch(texts: pd.Series) -> pd.Series:
         if not known:
             known.append(WordCounts(vocabulary))
-        counts = known[0]
-
-        def of_text(text: str | None) -> int:
-            if not text:
-                return 0
-            if "  " in text or text[0] == " " or SPACE in text:
-                return sum(map(counts.__getitem__, _WORDS.findall(SPACE + text.replace(" ", SPACE))))
-            words = text.split(" ")
-            return sum(map(counts.__getitem__, [SPACE + w for w in words]))
-
-        return pd.Series([of_text(x) for x in texts], dtype="int64")
+        parts = [known[0].totals([_words(x) for x in texts.iloc[i : i + 256]]) for i in range(0, len(texts), 256)]
+        return pd.Series([n for part in parts for n in part], dtype="int64")
 
     return F.pandas_udf(of_batch, "long").asNondeterministic()(text)
 
@@ -144,84 +177,66 @@ class Sampler:
     """
 
     def __init__(self, vocabulary: Vocabulary, alpha: float):
-        self.automaton, self.bytes_from = _automaton(vocabulary), vocabulary.bytes_from
-        lowest = min(s for _, _, s in vocabulary.pieces if s > -1e6)
-        self.weight = {i: math.exp(max(alpha * s, -700.0)) for _, i, s in vocabulary.pieces}
-        self.unknown = math.exp(max(alpha * (lowest - UNKNOWN_PENALTY), -700.0))
-        self.clear()
-
-    def clear(self) -> None:
+        self.lattice, self.bytes_from, self.alpha = _lattice(vocabulary), vocabulary.bytes_from, alpha
         self.ends: dict[str, int] = {}
-        self.nodes = 0
-        # Of each edge: its node plus the share of the node's weight up to this edge, the node before, the piece.
-        self.shares, self.before, self.piece = np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Of each edge: its end node plus the share of that node's weight up to this edge, the node before, the piece.
+        self.shares, self.before, self.piece = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.root = np.zeros(0, bool)
 
     def learn(self, words: list[str]) -> None:
-        """Forward filtering of new words."""
-        shares: list[float] = []
-        before: list[int] = []
-        piece: list[int] = []
-        for word in words:
-            edges: list[list[tuple]] = [[] for _ in word]
-            for end, edge in self.automaton.iter(word):
-                edges[end].append(edge)
-            root, sums = self.nodes, [1.0]
-            for end, found in enumerate(edges, 1):
-                options = [(sums[end - size] * self.weight[number], end - size, number) for size, number, _ in found]
-                if not found or found[-1][0] > 1:
-                    options.append((sums[end - 1] * self.unknown, end - 1, -ord(word[end - 1]) - 1))
-                total = sum(o[0] for o in options)
-                if not total:  # all weights are too small to tell apart
-                    options, total = [(1.0, *options[-1][1:])], 1.0
-                part = 0.0
-                for weight, start, number in options[:-1]:
-                    part += weight
-                    shares.append(root + end + part / total)
-                    before.append(root + start)
-                    piece.append(number)
-                shares.append(root + end + 1.0)
-                before.append(root + options[-1][1])
-                piece.append(options[-1][2])
-                sums.append(total)
-                if total < 1e-200:  # only ratios count: lift the nodes that a piece can still reach
-                    sums[-64:] = [s * 1e200 for s in sums[-64:]]
-            self.nodes += len(word) + 1
-            self.ends[word] = self.nodes - 1
-        self.shares = np.concatenate((self.shares, shares))
-        self.before = np.concatenate((self.before, np.array(before, np.int64)))
-        self.piece = np.concatenate((self.piece, np.array(piece, np.int64)))
+        """Forward filtering of new words, with logarithms of the weights."""
+        start, end, piece, depth = self.lattice.edges(words)
+        weight = self.alpha * np.maximum(self.lattice.weights(piece), _LEAST_SCORE)
+        sums = np.zeros(len(depth))
+        for edges, heads in _levels(end, depth):
+            total = sums[start[edges]] + weight[edges]
+            top = np.maximum.reduceat(total, heads)
+            parts = np.exp(total - np.repeat(top, np.diff(heads, append=len(edges))))
+            sums[end[edges[heads]]] = top + np.log(np.add.reduceat(parts, heads))
+        part = np.cumsum(np.exp(sums[start] + weight - sums[end]))
+        heads = np.flatnonzero(np.diff(end, prepend=-1))
+        sizes = np.diff(heads, append=len(end))
+        part -= np.repeat(np.concatenate(([0.0], part[heads[1:] - 1])), sizes)
+        part[heads + sizes - 1] = 1.0
+        known = len(self.root)
+        self.shares = np.concatenate((self.shares, known + end + np.minimum(part, 1.0)))
+        self.before = np.concatenate((self.before, (known + start).astype(np.int32)))
+        self.piece = np.concatenate((self.piece, piece.astype(np.int32)))
+        self.root = np.concatenate((self.root, depth == 0))
+        self.ends.update(zip(words, (known + np.append(np.flatnonzero(depth == 0)[1:], len(depth)) - 1).tolist()))
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Ids for each text; ``keys`` are the seeds of the texts."""
-        words = [_WORDS.findall(SPACE + t.replace(SPACE, _HIDDEN).replace(" ", SPACE)) if t else [] for t in texts]
+        words = [_words(t.replace(SPACE, _HIDDEN)) for t in texts]
+        known = len(self.root), len(self.shares)
         new = list({w: None for text in words for w in text if w not in self.ends})
-        if self.ends and (len(self.ends) + len(new) > _WORDS_KEPT or len(self.shares) > _EDGES_KEPT):
-            self.clear()
-            new = list({w: None for text in words for w in text})
         if new:
             self.learn(new)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        node = np.fromiter((self.ends[w] for text in words for w in text), np.int64, int(sizes.sum()))
+        node = np.fromiter(map(self.ends.__getitem__, chain.from_iterable(words)), np.int64, int(sizes.sum()))
         place = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         seed = np.repeat(keys, sizes) ^ _mix(place)
         alive, steps = np.arange(len(node)), []
         while len(alive):
-            share = _random(seed[alive] + np.uint64(len(steps)))
-            edge = np.searchsorted(self.shares, node[alive] + share)
+            edge = np.searchsorted(self.shares, node[alive] + _random(seed[alive] + np.uint64(len(steps))))
             steps.append((alive, self.piece[edge]))
             node[alive] = self.before[edge]
-            # A word's first node has no edges: the edges found for it would belong to the node after it.
-            alive = alive[self._inner(node[alive])]
-        word = np.concatenate([s[0] for s in steps]) if steps else np.zeros(0, np.int64)
-        step = np.repeat(np.arange(len(steps)), [len(s[0]) for s in steps])
-        order = np.lexsort((-step, word))
-        pieces = np.concatenate([s[1] for s in steps])[order] if steps else word
-        ends = np.searchsorted(word[order], np.cumsum(sizes))
-        return [self._with_bytes(p) for p in np.split(pieces, ends[:-1])] if len(texts) else []
-
-    def _inner(self, nodes: np.ndarray) -> np.ndarray:
-        edge = np.searchsorted(self.shares, nodes.astype(float), side="right")
-        return (edge < len(self.shares)) & (np.ceil(self.shares[np.minimum(edge, len(self.shares) - 1)]) == nodes + 1)
+            alive = alive[~self.root[node[alive]]]
+        if len(self.shares) > _EDGES_KEPT:  # what came first has the frequent words
+            self.root = self.root[: known[0]]
+            self.shares, self.before, self.piece = (x[: known[1]] for x in (self.shares, self.before, self.piece))
+            for word in new:
+                del self.ends[word]
+        # Put the pieces of each word, drawn from its end, in the order of the text.
+        drawn = np.zeros(len(node), np.int64)
+        for at, _ in steps:
+            drawn[at] += 1
+        last = np.cumsum(drawn)
+        pieces = np.zeros(int(drawn.sum()), np.int64)
+        for step, (at, piece) in enumerate(steps):
+            pieces[last[at] - 1 - step] = piece
+        cuts = np.concatenate(([0], last))[np.cumsum(sizes)][:-1]
+        return [self._with_bytes(p) for p in np.split(pieces, cuts)] if len(texts) else []
 
     def _with_bytes(self, pieces: np.ndarray) -> np.ndarray:
         if not (pieces < 0).any():
