@@ -169,6 +169,24 @@ def _random(keys: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(float) + 1.0) * 2.0**-53
 
 
+class _Column:
+    """An array that grows at its end without being copied each time, and can be cut back."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.empty(1 << 16, kind), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self.room):
+            self.room = np.concatenate((self.room[: self.size], np.empty(2 * size - self.size, self.room.dtype)))
+        self.room[self.size : size] = values
+        self.size = size
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.room[: self.size]
+
+
 class Sampler:
     """Draws segmentations with probabilities in proportion to exp(alpha * sum of scores).
 
@@ -179,9 +197,10 @@ class Sampler:
     def __init__(self, vocabulary: Vocabulary, alpha: float):
         self.lattice, self.bytes_from, self.alpha = _lattice(vocabulary), vocabulary.bytes_from, alpha
         self.ends: dict[str, int] = {}
-        # Of each edge: its end node plus the share of that node's weight up to this edge, the node before, the piece.
-        self.shares, self.before, self.piece = np.zeros(0), np.zeros(0, np.int32), np.zeros(0, np.int32)
-        self.root = np.zeros(0, bool)
+        # Of each edge: the share of its end node's weight up to this edge, the node before and the piece.
+        # Of each node: the first edge to it, and whether it is a word's first node.
+        self.shares, self.before, self.piece = map(_Column, (np.float64, np.int32, np.int32))
+        self.edge, self.root = map(_Column, (np.int32, bool))
 
     def learn(self, words: list[str]) -> None:
         """Forward filtering of new words, with logarithms of the weights."""
@@ -198,17 +217,20 @@ class Sampler:
         sizes = np.diff(heads, append=len(end))
         part -= np.repeat(np.concatenate(([0.0], part[heads[1:] - 1])), sizes)
         part[heads + sizes - 1] = 1.0
-        known = len(self.root)
-        self.shares = np.concatenate((self.shares, known + end + np.minimum(part, 1.0)))
-        self.before = np.concatenate((self.before, (known + start).astype(np.int32)))
-        self.piece = np.concatenate((self.piece, piece.astype(np.int32)))
-        self.root = np.concatenate((self.root, depth == 0))
+        known = self.root.size
+        first = np.zeros(len(depth), np.int64)
+        first[end[heads]] = self.shares.size + heads
+        self.edge.extend(first)
+        self.shares.extend(part)
+        self.before.extend(known + start)
+        self.piece.extend(piece)
+        self.root.extend(depth == 0)
         self.ends.update(zip(words, (known + np.append(np.flatnonzero(depth == 0)[1:], len(depth)) - 1).tolist()))
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Ids for each text; ``keys`` are the seeds of the texts."""
         words = [_words(t.replace(SPACE, _HIDDEN)) for t in texts]
-        known = len(self.root), len(self.shares)
+        known = self.root.size, self.shares.size
         new = list({w: None for text in words for w in text if w not in self.ends})
         if new:
             self.learn(new)
@@ -217,14 +239,19 @@ class Sampler:
         place = np.arange(len(node)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         seed = np.repeat(keys, sizes) ^ _mix(place)
         alive, steps = np.arange(len(node)), []
+        shares, before, piece, first, root = (x.values for x in (self.shares, self.before, self.piece, self.edge, self.root))
         while len(alive):
-            edge = np.searchsorted(self.shares, node[alive] + _random(seed[alive] + np.uint64(len(steps))))
-            steps.append((alive, self.piece[edge]))
-            node[alive] = self.before[edge]
-            alive = alive[~self.root[node[alive]]]
-        if len(self.shares) > _EDGES_KEPT:  # what came first has the frequent words
-            self.root = self.root[: known[0]]
-            self.shares, self.before, self.piece = (x[: known[1]] for x in (self.shares, self.before, self.piece))
+            edge, share = first[node[alive]], _random(seed[alive] + np.uint64(len(steps)))
+            later = np.flatnonzero(shares[edge] < share)
+            while len(later):
+                edge[later] += 1
+                later = later[shares[edge[later]] < share[later]]
+            steps.append((alive, piece[edge]))
+            node[alive] = before[edge]
+            alive = alive[~root[node[alive]]]
+        if self.shares.size > _EDGES_KEPT:  # what came first has the frequent words
+            self.edge.size = self.root.size = known[0]
+            self.shares.size = self.before.size = self.piece.size = known[1]
             for word in new:
                 del self.ends[word]
         # Put the pieces of each word, drawn from its end, in the order of the text.
@@ -233,12 +260,13 @@ class Sampler:
             drawn[at] += 1
         last = np.cumsum(drawn)
         pieces = np.zeros(int(drawn.sum()), np.int64)
-        for step, (at, piece) in enumerate(steps):
-            pieces[last[at] - 1 - step] = piece
+        for step, (at, found) in enumerate(steps):
+            pieces[last[at] - 1 - step] = found
         cuts = np.concatenate(([0], last))[np.cumsum(sizes)][:-1]
         return [self._with_bytes(p) for p in np.split(pieces, cuts)] if len(texts) else []
 
     def _with_bytes(self, pieces: np.ndarray) -> np.ndarray:
+        pieces = np.where((pieces < 0) & (pieces >= -128), self.bytes_from - pieces - 1, pieces)
         if not (pieces < 0).any():
             return pieces
         out: list[int] = []
@@ -276,8 +304,8 @@ def sample_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler, decode = Sampler(vocabulary, alpha), decoder(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), 1024):
+                part = batch.slice(at, 1024)
                 texts = part.column("text").to_pylist()
                 keys = part.column("seed").to_numpy().view(np.uint64)
                 ids = sampler.sample([t or "" for t in texts], keys)
