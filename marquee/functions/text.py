@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # A run of letters of any script, or a run of anything else.
 _RUNS = r"(\p{L}+|[^\p{L}]+)"
-_LONG = 1 << 30
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +26,7 @@ def strip_ws(c: Column | str) -> Column:
 def capitalize(c: Column | str) -> Column:
     """First character upper case, all the rest lower case: 'MARY-ANN' -> 'Mary-ann'."""
     c = _col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, _LONG)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(c.substr(F.lit(2), F.length(c))))
 
 
 def title_case(c: Column | str) -> Column:

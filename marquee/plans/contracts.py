@@ -119,33 +119,29 @@ def validation_report(df: DataFrame, table: str, rules: list[ColumnRule]) -> Dat
 
     ``is_unique`` treats NULL as a value (two NULLs repeat).  A column FAILs
     when it is required and has NULLs, is a key and repeats, or has a
-    non-NULL value failing its check.  One aggregation over the table.
+    non-NULL value failing its check.  One aggregation over the table counts
+    all of this but repeats; its estimate of distinct values rules out most
+    columns as unique, and only the others are grouped by value.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.count(F.lit(1)).alias("rows")]
     for i, r in enumerate(rules):
         c = F.col(r.column)
-        aggs.append(F.count_if(c.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.struct(c)).alias(f"_d{i}"))
-        bad = F.count_if(c.isNotNull() & ~r.check(c)) if r.check else F.lit(0).cast("long")
-        aggs.append(bad.alias(f"_b{i}"))
-    stats = df.agg(*aggs)
+        aggs.append(F.count_if(c.isNull()).alias(f"nulls{i}"))
+        aggs.append(F.approx_count_distinct(c, 0.02).alias(f"values{i}"))
+        aggs.append((F.count_if(c.isNotNull() & ~r.check(c)) if r.check else F.lit(0)).alias(f"bad{i}"))
+    stats = df.agg(*aggs).first()
     rows = []
     for i, r in enumerate(rules):
-        has_nulls = F.col(f"_n{i}") > 0
-        is_unique = F.col(f"_d{i}") == F.col("_rows")
-        failed = F.col(f"_b{i}") > 0
-        if r.required:
-            failed = failed | has_nulls
-        if r.unique:
-            failed = failed | ~is_unique
-        rows.append(F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(r.column).alias("column_name"),
-            has_nulls.alias("has_nulls"),
-            is_unique.alias("is_unique"),
-            F.when(failed, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("status"),
-        ))
-    return stats.select(F.inline(F.array(*rows)))
+        nulls = stats[f"nulls{i}"]
+        # Ten standard errors below the number of rows, a column surely has repeated values.
+        unique = nulls < 2 and stats[f"values{i}"] >= 0.8 * (stats["rows"] - nulls)
+        if unique:
+            unique = df.groupBy(r.column).count().where("count > 1").isEmpty()
+        failed = stats[f"bad{i}"] > 0 or (r.required and nulls > 0) or (r.unique and not unique)
+        rows.append((table, r.column, nulls > 0, unique, "FAIL" if failed else "PASS"))
+    return df.sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, has_nulls boolean, is_unique boolean, status string"
+    )
 
 
 def bridge_validation_report(df: DataFrame, table: str) -> DataFrame:
@@ -217,7 +213,8 @@ def enforce_contract(df: DataFrame, table: str) -> DataFrame:
 
 def contract_validation(wh: Tables) -> DataFrame:
     """Validation rows of the nine contracted tables (dimensions and facts)."""
-    parts = [validation_report(wh[t], t, CONTRACTS[t]) for t in CONTRACT_TABLES]
+    reports = run_all([(t, lambda t=t: validation_report(wh[t], t, CONTRACTS[t])) for t in CONTRACT_TABLES])
+    parts = list(reports.values())
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -277,81 +274,53 @@ _FOREIGN = [
 _COUNT_COLUMNS = {"fact_rental": "rental_count", "fact_payment": "payment_count"}
 
 
-def _key_text(cols: list[str]) -> Column:
-    if len(cols) == 1:
-        return F.col(cols[0]).cast("string")
-    return F.concat_ws(", ", *[F.col(c).cast("string") for c in cols])
+def _repeated(found: DataFrame) -> DataFrame:
+    """One row for each record, from rows with their number ``n``."""
+    once = F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("once")
+    return found.select("table_name", "constraint_name", "column_name", "bad_value", once).drop("once")
 
 
-def _all_repeated_keys(wh: Tables) -> DataFrame:
-    """Rows whose primary or natural key repeats, for every table in one grouped count.
-
-    The keys of all tables are stacked as (table, constraint, column, key
-    text) and counted together; a key seen n > 1 times yields n rows.
-    """
+def _repeated_keys(wh: Tables) -> list[DataFrame]:
+    """Records whose primary or natural key repeats; each table is grouped by the key as it is."""
     parts = []
     for table, pk in _PRIMARY.items():
         keys = [(f"pk_{table}", pk)]
         if table in _NATURAL:
             keys.append((f"uq_{table}_{_NATURAL[table]}", [_NATURAL[table]]))
         for constraint, cols in keys:
-            present = F.lit(True)
-            for c in cols:
-                present = present & F.col(c).isNotNull()
-            parts.append(wh[table].where(present).select(
+            repeated = wh[table].dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            parts.append(_repeated(repeated.select(
                 F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
-                F.lit(", ".join(cols)).alias("column_name"), _key_text(cols).alias("bad_value"),
-            ))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    counted = stacked.groupBy("table_name", "constraint_name", "column_name", "bad_value").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return counted.where(F.col("_n") > 1).select(
-        "table_name", "constraint_name", "column_name", "bad_value",
-        F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_rep"),
-    ).drop("_rep")
+                F.lit(", ".join(cols)).alias("column_name"),
+                F.concat_ws(", ", *[F.col(c).cast("string") for c in cols]).alias("bad_value"), "n",
+            )))
+    return parts
 
 
-def _all_foreign_keys(wh: Tables) -> DataFrame:
-    """Child keys without a parent row, one anti join per parent table.
+def _missing_parents(wh: Tables) -> list[DataFrame]:
+    """Records whose foreign key has no parent; keys are counted before they meet the parent's.
 
-    All child columns referring to the same parent are stacked and checked
-    against the parent's keys together; a NULL in a required foreign key
-    counts as missing.
+    A NULL in a required foreign key counts as missing.
     """
-    by_parent: dict[tuple[str, str], list[DataFrame]] = {}
+    parts = []
     for table, col, parent, parent_col, name, nullable in _FOREIGN:
-        rows = wh[table].select(
-            F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-            F.lit(col).alias("column_name"), F.col(col).cast("long").alias("_key"),
-        )
+        keys = wh[table].groupBy(F.col(col).cast("long").alias("key")).agg(F.count(F.lit(1)).alias("n"))
         if nullable:
-            rows = rows.where(F.col("_key").isNotNull())
-        by_parent.setdefault((parent, parent_col), []).append(rows)
-    parts = []
-    for (parent, parent_col), children in by_parent.items():
-        stacked = children[0]
-        for c in children[1:]:
-            stacked = stacked.unionByName(c)
-        keys = wh[parent].select(F.col(parent_col).cast("long").alias("_key"))
-        missing = stacked.join(keys, "_key", "left_anti")
-        parts.append(missing.select(
-            "table_name", "constraint_name", "column_name", F.col("_key").cast("string").alias("bad_value")
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            keys = keys.where("key is not null")
+        missing = keys.join(wh[parent].select(F.col(parent_col).cast("long").alias("key")), "key", "left_anti")
+        parts.append(_repeated(missing.select(
+            F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.lit(col).alias("column_name"),
+            F.col("key").cast("string").alias("bad_value"), "n",
+        )))
+    return parts
 
 
 def constraint_audit(wh: Tables) -> DataFrame:
     """Every violation of the warehouse's declared constraints, one row per record and rule.
 
     Per table, NULL keys, NOT NULL columns and count defaults are checked in
-    one scan; repeated keys of all tables take one grouped count; foreign
-    keys take one anti join per parent table, on key columns alone.
+    one scan; repeated keys take a grouped count on the key columns, and
+    foreign keys an anti join of their distinct values.
     """
     parts: list[DataFrame] = []
     for table, pk in _PRIMARY.items():
@@ -371,8 +340,56 @@ def constraint_audit(wh: Tables) -> DataFrame:
             bad = ~F.coalesce(F.col(count_col) == 1, F.lit(False))
             checks.append((f"ck_{table}_{count_col}", count_col, bad, F.col(count_col)))
         parts.append(_row_violations(wh[table], table, checks))
-    parts.append(_all_repeated_keys(wh))
-    parts.append(_all_foreign_keys(wh))
+    parts += _repeated_keys(wh) + _missing_parents(wh)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- column limits
+
+# Greatest number of characters of each text column, wherever it stands.
+TEXT_LIMITS = {
+    "title": 128, "special_features": 100, "full_name": 91, "manager_full_name": 91, "email": 50, "address": 50,
+    "address2": 50, "city": 50, "country": 50, "category_name": 25, "district": 20, "phone": 20, "language": 20,
+    "original_language": 20, "active_status": 10, "postal_code": 10, "rating": 10, "day_name": 10, "month_name": 10,
+}
+# Columns that may be NULL: in every table, and in single ones.
+NULLABLE = {
+    "address2", "postal_code", "description", "release_year", "original_language", "length_minutes", "rating",
+    "special_features",
+}
+NULLABLE_IN = {
+    "fact_rental": {"rental_duration_days", "days_overdue", "is_late_return"},
+    "fact_payment": {"film_key", "rental_id"},
+}
+
+
+def column_limits(wh: Tables) -> DataFrame:
+    """Every value that is too long for its column, or missing where the column is NOT NULL.
+
+    One scan per table. ``record_id`` is the record's own id: the day's key, the source id of a dimension's
+    row, or the rental or payment.
+    """
+    parts = []
+    for table in CONTRACT_TABLES:
+        df = wh[table]
+        record = _NATURAL.get(table, _PRIMARY[table][0])
+        optional = set(df.columns) - {"date_key"} if table == "dim_date" else NULLABLE | NULLABLE_IN.get(table, set())
+        checks = []
+        for c in df.columns:
+            if c in TEXT_LIMITS:
+                size = F.char_length(c)
+                checks.append((c, "too_long", size > TEXT_LIMITS[c], size))
+            if c not in optional:
+                checks.append((c, "missing", F.col(c).isNull(), F.lit(None).cast("int")))
+        hits = F.array(*[
+            F.when(broken, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), size.alias("actual_length")))
+            for c, rule, broken, size in checks
+        ])
+        found = df.select(F.col(record).cast("long").alias("record_id"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("hit"))
+        parts.append(found.select(F.lit(table).alias("table_name"), "record_id", "hit.column_name", "hit.rule", "hit.actual_length"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -2,8 +2,8 @@
 
 ``source_root`` is a folder holding one Parquet dataset per source table.
 Builders return their table as planned from the sources; reports, audits
-and reconciliation read a warehouse that is built and stored once per
-session and source folder (see :func:`marquee.plans.warehouse.loaded_warehouse`).
+and reconciliation read a stored warehouse, which is built if there is none
+for the source folder (see :func:`marquee.plans.warehouse.loaded_warehouse`).
 Jobs that store results write below the shared scratch folder
 (``spark.checkpoint.dir``).
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import LENIENT, STRICT, approx, differences, profiling, quality, quarantine, reconcile, reports
-from marquee.plans.contracts import constraint_audit, contract_validation
+from marquee.plans.contracts import column_limits, constraint_audit, contract_validation
 from marquee.plans.current import current_customers, current_rentals, distinct_payments
 from marquee.plans.dimensions import (
     bridge_film_actor as _bridge_film_actor,
@@ -33,6 +33,7 @@ from marquee.plans.dimensions import (
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
+from marquee.operators.staging import staged
 from marquee.plans.warehouse import default_warehouse, loaded_warehouse
 from marquee.session import scratch_path
 from marquee.sources.reader import load_sources, read_source, source_path
@@ -41,6 +42,7 @@ from marquee.streaming.incremental import (
     PaymentFactUpdater,
     RentalFactUpdater,
     customer_state_table,
+    payment_state_table,
     rental_state_table,
 )
 from marquee.streaming.streams import daily_revenue, exact_glob, hourly_rentals, open_rentals_by_store
@@ -206,6 +208,7 @@ def warehouse_refresh_lenient(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_table_list(spark: SparkSession, root: str) -> DataFrame:
     """Tables of the strict warehouse namespace with their comments."""
     wh = loaded_warehouse(spark, root, STRICT)
+    wh.register_missing()
     listed = spark.catalog.listTables(wh.namespace)
     rows = [(t.name, t.description) for t in listed]
     return spark.createDataFrame(rows, "table_name string, table_comment string")
@@ -240,6 +243,11 @@ def warehouse_constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     return constraint_audit(_strict(spark, root))
 
 
+def warehouse_column_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Values that a database with the declared column lengths and NOT NULL rules would refuse."""
+    return column_limits(_strict(spark, root))
+
+
 # ---------------------------------------------------------------- source profiling
 
 def _all_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -276,7 +284,8 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def _source_rule(rule_id: str):
     def run(spark: SparkSession, root: str) -> DataFrame:
-        return quality.source_rule_results(_all_sources(spark, root))[rule_id]
+        names, _ = quality.SOURCE_RULES[rule_id]
+        return quality.source_rule_results(_src(spark, root, *names))[rule_id]
     return run
 
 
@@ -293,8 +302,8 @@ dq_negative_duration = _source_rule("DQ-10")
 
 
 def source_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    src = _all_sources(spark, root)
-    gate = quality.source_quality_gate(src, current_rentals(src["rental"]).checkpoint(eager=True))
+    src = _src(spark, root, *quality.SOURCE_RULE_TABLES)
+    gate = quality.source_quality_gate(src, staged(current_rentals(src["rental"]), "current-rentals"))
     return _publish_one(spark, root, "source_quality_gate", gate)
 
 
@@ -380,6 +389,37 @@ def staff_cross_store_rentals(spark: SparkSession, root: str) -> DataFrame:
     return reports.cross_store_rentals(_strict(spark, root))
 
 
+def refund_report(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds and zero payments per store and month."""
+    return reports.refund_report(_strict(spark, root))
+
+
+def film_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the days that each film's copies were out, per month up to 2024-01-31."""
+    s = _src(spark, root, "rental", "inventory")
+    return reports.film_utilisation(current_rentals(s["rental"]), s["inventory"])
+
+
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who keep renting, by the month of their first rental."""
+    return reports.retention_cohorts(_strict(spark, root))
+
+
+COUNTRY_REVENUE = """
+SELECT c.country, d.year, d.quarter, CAST(sum(p.payment_amount) AS DECIMAL(22,2)) AS total_revenue,
+       count(*) AS total_payments, count(DISTINCT p.customer_key) AS paying_customers
+FROM fact_payment p JOIN dim_customer c USING (customer_key) JOIN dim_date d USING (date_key)
+GROUP BY c.country, d.year, d.quarter
+"""
+
+
+def stored_warehouse_sql(spark: SparkSession, root: str, statement: str = COUNTRY_REVENUE) -> DataFrame:
+    """Answer a SQL statement from the stored strict warehouse; by default, revenue by country and quarter."""
+    session = spark.newSession()  # its views don't replace those of the caller
+    loaded_warehouse(session, root, STRICT).register_views()
+    return session.sql(statement)
+
+
 def report_pack(spark: SparkSession, root: str) -> DataFrame:
     """Run every report over the stored warehouse and store each as its own table."""
     wh = _strict(spark, root)
@@ -413,7 +453,8 @@ def approx_duration_percentiles_by_category(spark: SparkSession, root: str) -> D
 def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Classify delivered payments; clean ones and rejects go to separate tables."""
     s = _src(spark, root, "payment", "renter", "staff", "rental")
-    classified = quarantine.classify_payments(s["payment"], s["renter"], s["staff"], s["rental"]).checkpoint(eager=True)
+    classified = quarantine.classify_payments(s["payment"], s["renter"], s["staff"], s["rental"])
+    classified = staged(classified, "classified-payments")
     quarantine.write_split(classified, _store(spark, root, "payment_quarantine"), drop=["copies"])
     return classified.select("payment_id", "copies", "reason")
 
@@ -421,7 +462,8 @@ def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Classify current rentals; clean ones and rejects go to separate tables."""
     s = _src(spark, root, "rental", "inventory", "renter", "staff")
-    classified = quarantine.classify_rentals(s["rental"], s["inventory"], s["renter"], s["staff"]).checkpoint(eager=True)
+    classified = quarantine.classify_rentals(s["rental"], s["inventory"], s["renter"], s["staff"])
+    classified = staged(classified, "classified-rentals")
     quarantine.write_split(classified, _store(spark, root, "rental_quarantine"), drop=[])
     return classified.select("rental_id", "versions", "reason")
 
@@ -467,20 +509,18 @@ def renter_scd1_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_rental_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Apply new rental feed rows to the stored strict rental fact in place."""
-    updater = RentalFactUpdater(
-        _ranges(spark, root, "fact_rental", "rental_id"), _progress(spark, root, "fact_rental"),
-        _strict(spark, root), read_source(spark, root, "inventory"),
-    )
+    rentals = rental_state_table(_ranges(spark, root, "fact_rentals", "rental_id"), _progress(spark, root, "fact_rentals"))
+    updater = RentalFactUpdater(rentals, _strict(spark, root), read_source(spark, root, "inventory"))
     return updater.apply(read_source(spark, root, "rental"))
 
 
 def fact_payment_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Append new payments to the stored strict payment fact, refreshing films of changed rentals."""
-    folder = "fact_payment"
+    rentals, payments = "fact_payment_rentals", "fact_payments"
     updater = PaymentFactUpdater(
-        KeyRangeTable(spark, f"{_state_folder(spark, root, folder)}/rentals", "rental_id"),
-        KeyRangeTable(spark, f"{_state_folder(spark, root, folder)}/table", "payment_id"),
-        _progress(spark, root, folder), _strict(spark, root), read_source(spark, root, "inventory"),
+        rental_state_table(_ranges(spark, root, rentals, "rental_id"), _progress(spark, root, rentals)),
+        payment_state_table(_ranges(spark, root, payments, "payment_id"), _progress(spark, root, payments)),
+        _strict(spark, root), read_source(spark, root, "inventory"),
     )
     return updater.apply(read_source(spark, root, "rental"), read_source(spark, root, "payment"))
 

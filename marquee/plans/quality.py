@@ -147,27 +147,37 @@ def negative_duration(rentals: DataFrame) -> DataFrame:
     )
 
 
+# Tables that each source rule reads, and the rule itself on current rentals, distinct payments and the rest.
+SOURCE_RULES = {
+    "DQ-01": (("rental",), lambda t: rental_date_missing(t["rental"])),
+    "DQ-02": (("rental",), lambda t: return_before_rental(t["rental"])),
+    "DQ-03": (("payment",), lambda t: nonpositive_payment(t["payment"])),
+    "DQ-04": (("rental", "inventory"), lambda t: unknown_inventory(t["rental"], t["inventory"])),
+    "DQ-05": (("payment", "renter", "staff"), lambda t: unknown_payer_or_staff(t["payment"], t["renter"], t["staff"])),
+    "DQ-06": (
+        ("rental", "inventory", "film", "store"),
+        lambda t: unreachable_film_or_store(t["rental"], t["inventory"], t["film"], t["store"]),
+    ),
+    "DQ-07": (("renter",), lambda t: shared_active_email(current_customers(t["renter"]))),
+    "DQ-08": (("film",), lambda t: nonpositive_rental_rate(t["film"])),
+    "DQ-09": (("film",), lambda t: invalid_rating(t["film"])),
+    "DQ-10": (("rental",), lambda t: negative_duration(t["rental"])),
+}
+SOURCE_RULE_TABLES = tuple(dict.fromkeys(name for names, _ in SOURCE_RULES.values() for name in names))
+
+
 def source_rule_results(src: Sources, rentals: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All ten source rules by rule id.
+    """The source rules whose tables ``src`` holds, by rule id.
 
-    ``rentals`` may carry already computed (for example checkpointed) current
+    ``rentals`` may carry already computed (for example stored) current
     rentals, which five of the rules share.
     """
-    rentals = rentals if rentals is not None else current_rentals(src["rental"])
-    payments = distinct_payments(src["payment"])
-    customers = current_customers(src["renter"])
-    return {
-        "DQ-01": rental_date_missing(rentals),
-        "DQ-02": return_before_rental(rentals),
-        "DQ-03": nonpositive_payment(payments),
-        "DQ-04": unknown_inventory(rentals, src["inventory"]),
-        "DQ-05": unknown_payer_or_staff(payments, src["renter"], src["staff"]),
-        "DQ-06": unreachable_film_or_store(rentals, src["inventory"], src["film"], src["store"]),
-        "DQ-07": shared_active_email(customers),
-        "DQ-08": nonpositive_rental_rate(src["film"]),
-        "DQ-09": invalid_rating(src["film"]),
-        "DQ-10": negative_duration(rentals),
-    }
+    tables = dict(src)
+    if rentals is not None or "rental" in src:
+        tables["rental"] = rentals if rentals is not None else current_rentals(src["rental"])
+    if "payment" in src:
+        tables["payment"] = distinct_payments(src["payment"])
+    return {rule: check(tables) for rule, (names, check) in SOURCE_RULES.items() if all(n in tables for n in names)}
 
 
 _RECORD_ID = {

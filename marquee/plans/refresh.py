@@ -7,27 +7,25 @@ and only then switch the warehouse to the new folders; finally reconcile
 the tables read back with the source.  A failed audit leaves the current
 warehouse untouched.
 
-``lenient``: build and validate every table against its column contract;
-write all eleven only when every table passes, otherwise write nothing.
-
-Lenient tables are checkpointed (to the shared checkpoint folder) before
-they are checked, so checks and the write read the same rows without
-recomputing the joins, and nothing reaches the warehouse folder unless
-every table passes.
+``lenient``: write each table to a new folder and validate it against its
+column contract right after; switch to all eleven only when every one passes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.concurrent import run_all
+from marquee.operators.staging import staged
 from marquee.plans import LENIENT, STRICT
 from marquee.plans.contracts import constraint_audit, table_validation
 from marquee.plans.outputs import OutputStore
 from marquee.plans.quality import source_quality_gate
 from marquee.plans.reconcile import load_status_lines, reconciliation
-from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_tables, prepare_inputs, remember
+from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_tables, prepare_inputs
 from marquee.sources.reader import load_sources
 
 
@@ -35,11 +33,6 @@ class ConstraintViolation(RuntimeError):
     """The built warehouse breaks a declared key, NOT NULL column or foreign key."""
 
 
-def _materialise(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Checkpoint every table, independent tables concurrently."""
-    return run_all([(name, lambda df=df: df.checkpoint(eager=True)) for name, df in tables.items()])
-
-
 def _row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -57,17 +50,14 @@ def refresh_strict(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     prepared = prepare_inputs(src, materialise=True)
     reports = OutputStore(spark, f"{wh.path}/_reports")
     reports.publish({"source_quality_gate": source_quality_gate(src, prepared["rentals"])})
-    staged = wh.stage(build_tables(src, STRICT, prepared))
-    violations = constraint_audit(wh.store.read_staged(staged))
-    found = violations.limit(20).collect()
+    folders = wh.stage(build_tables(src, STRICT, prepared))
+    reports.publish({"constraint_violations": constraint_audit(wh.store.read_staged(folders))})
+    found = reports.read("constraint_violations").count()
     if found:
         raise ConstraintViolation(
-            "warehouse constraints violated: " + "; ".join(
-                f"{r.table_name}.{r.column_name} {r.constraint_name}={r.bad_value}" for r in found
-            )
+            f"{found} values break the warehouse's constraints; they are listed in {reports.location('constraint_violations')}"
         )
-    wh.commit(staged)
-    remember(wh, STRICT)
+    wh.commit(folders)
     counts = _row_counts(spark, wh).checkpoint(eager=True)
     reports.publish({
         "load_status_lines": load_status_lines(counts),
@@ -84,20 +74,23 @@ def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_root:
     either way.
     """
     src = load_sources(spark, root)
-    tables = _materialise(build_tables(src, LENIENT, prepare_inputs(src, materialise=True)))
-    reports = [table_validation(tables[name], name) for name in WAREHOUSE_TABLES]
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    report = report.checkpoint(eager=True)
-    OutputStore(spark, report_root).publish({"validation": report})
+    tables = build_tables(src, LENIENT, prepare_inputs(src, materialise=True))
+
+    def write_and_validate(name: str) -> tuple[str, DataFrame]:
+        folder = wh.stage({name: tables[name]})[name]
+        return folder, staged(table_validation(spark.read.parquet(folder), name), f"validation-{name}")
+
+    done = run_all([(name, lambda name=name: write_and_validate(name)) for name in WAREHOUSE_TABLES])
+    folders = {name: folder for name, (folder, _) in done.items()}
+    tables = wh.store.read_staged(folders)
+    OutputStore(spark, report_root).publish({"validation": reduce(DataFrame.unionByName, [r for _, r in done.values()])})
+    report = OutputStore(spark, report_root).read("validation")
     summary = report.groupBy("table_name").agg(
         F.when(F.count_if(F.col("status") == "FAIL") > 0, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("validation")
     )
     all_pass = summary.where(F.col("validation") == "FAIL").limit(1).count() == 0
     if all_pass:
-        wh.write_all(tables)
-        remember(wh, LENIENT)
+        wh.commit(folders)
         OutputStore(spark, f"{wh.path}/_reports").publish({"reconciliation": reconciliation(src, wh.tables())})
     counts = [
         tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

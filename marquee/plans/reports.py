@@ -468,3 +468,65 @@ REPORTS = {
     "rpt_open_rentals": open_rentals,
     "rpt_open_rental_exposure": open_rental_exposure,
 }
+
+
+def refund_report(wh: Tables) -> DataFrame:
+    """Refunds and zero payments per store and month, and the share of revenue that refunds offset."""
+    paid = F.col("payment_amount")
+    month = [F.floor(F.col("date_key") / 10_000).cast("int").alias("year"), (F.floor(F.col("date_key") / 100) % 100).cast("int").alias("month_number")]
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(22,2)")
+    per_month = wh["fact_payment"].groupBy("store_key", *month).agg(
+        F.count_if(paid < 0).alias("refunds"),
+        F.count_if(paid == 0).alias("zero_payments"),
+        money(F.when(paid < 0, -paid)).alias("refunded_amount"),
+        F.sort_array(F.collect_set(F.when(paid <= 0, F.col("rental_id")))).alias("rental_ids"),
+        money(F.when(paid > 0, paid)).alias("gross_revenue"),
+    )
+    share = F.when(F.col("gross_revenue") > 0, F.col("refunded_amount").cast("double") / F.col("gross_revenue").cast("double"))
+    return (
+        per_month.where("refunds + zero_payments > 0").join(wh["dim_store"].select("store_key", "store_id"), "store_key")
+        .select("store_id", "year", "month_number", "refunds", "zero_payments", "refunded_amount", "rental_ids", "gross_revenue", share.alias("refund_share"))
+    )
+
+
+def film_utilisation(rentals: DataFrame, inventory: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Days that a film's copies were out, per month, against the days that they could have been.
+
+    A copy is out from the rental day up to the day before its return, or
+    through ``as_of``. Each stay is first cut into months, so a long one is a
+    few rows; days are compared only within one copy's month, where overlaps
+    count once.
+    """
+    day = lambda c: F.col(c).cast("date")
+    last = F.lit(as_of)
+    spans = (
+        rentals.where("rental_date is not null and (return_date is null or return_date >= rental_date)")
+        .select("inventory_id", day("rental_date").alias("start"), F.least(F.coalesce(F.date_sub(day("return_date"), 1), last), last).alias("end"))
+        .where("start <= end")
+        .withColumn("month", F.explode(F.expr("sequence(trunc(start, 'month'), trunc(end, 'month'), interval 1 month)")))
+        .withColumn("days", F.sequence(F.greatest("start", "month"), F.least(F.col("end"), F.last_day("month"))))
+    )
+    per_copy = spans.select("inventory_id", "month", F.explode("days").alias("day")).distinct().groupBy("inventory_id", "month").count()
+    rented = per_copy.join(inventory, "inventory_id").groupBy("film_id", "month").agg(F.sum("count").alias("rented_days"))
+    first = F.trunc(F.min(day("rental_date")), "month")
+    months = F.sequence(F.lit(rentals.agg(first).first()[0]).cast("date"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    copies = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies")).withColumn("month", F.explode(months))
+    available = F.col("copies") * F.dayofmonth(F.last_day("month"))
+    rented_days = F.coalesce("rented_days", F.lit(0))
+    return copies.join(rented, ["film_id", "month"], "left").select(
+        "film_id", F.year("month").alias("year"), F.month("month").alias("month_number"), "copies",
+        rented_days.alias("rented_days"), available.alias("available_days"), (rented_days / available).alias("utilisation"),
+    )
+
+
+def retention_cohorts(wh: Tables) -> DataFrame:
+    """Customers who rent again in later months, by the month of their first rental."""
+    month = F.trunc(F.to_date(F.col("date_key_rental").cast("string"), "yyyyMMdd"), "month")
+    active = wh["fact_rental"].select("customer_key", month.alias("month")).distinct()
+    cohorts = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    counts = active.join(cohorts, "customer_key").groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "cohort_customers", "active_customers", (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )

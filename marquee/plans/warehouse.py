@@ -4,8 +4,8 @@
 profile.  :class:`Warehouse` stores tables as Parquet datasets below one
 folder, registers them in a catalog namespace with a comment each, and
 reads them back.  :func:`loaded_warehouse` builds the warehouse for a source
-folder once per session under the shared scratch folder, so reports and
-audits read stored tables instead of rebuilding the schema.
+folder unless one is stored below the shared scratch folder, so reports and
+audits read stored tables, in later sessions too.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from marquee.plans.dimensions import (
     dim_store,
 )
 from marquee.operators.concurrent import run_all
+from marquee.operators.staging import staged
 from marquee.plans.outputs import OutputStore
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.session import scratch_path
@@ -43,17 +44,17 @@ FACTS = ("fact_rental", "fact_payment")
 WAREHOUSE_TABLES = DIMENSIONS + BRIDGES + FACTS
 
 TABLE_COMMENTS = {
-    "dim_date": "Calendar: one row per day (yyyymmdd key) plus the -1 not-yet-returned member",
-    "dim_customer": "Customers: one row per current customer with flattened address, city and country",
-    "dim_film": "Films: one row per film with spoken and original language embedded",
-    "dim_category": "Film genres: one row per category",
-    "dim_actor": "Actors: one row per actor with a proper-cased full name",
-    "dim_store": "Stores: one row per store with manager name and flattened geography",
-    "dim_staff": "Staff: one row per employee with status label and home store id",
-    "bridge_film_category": "Film-to-category pairs in surrogate keys",
-    "bridge_film_actor": "Film-to-actor pairs in surrogate keys",
-    "fact_rental": "Rentals: one row per current rental with durations, lateness and six keys",
-    "fact_payment": "Payments: one row per payment with date, customer, staff, store and film keys",
+    "dim_date": "Calendar: one row per day (yyyymmdd key) plus the -1 not-yet-returned member; from rental, payment",
+    "dim_customer": "Customers: one row per current customer with flattened address, city and country; from renter, city",
+    "dim_film": "Films: one row per film with spoken and original language embedded; from film",
+    "dim_category": "Film genres: one row per category; from category",
+    "dim_actor": "Actors: one row per actor with a proper-cased full name; from actor",
+    "dim_store": "Stores: one row per store with manager name and flattened geography; from store, staff, city",
+    "dim_staff": "Staff: one row per employee with status label and home store id; from staff",
+    "bridge_film_category": "Film-to-category pairs in surrogate keys; from film_category",
+    "bridge_film_actor": "Film-to-actor pairs in surrogate keys; from film_actor",
+    "fact_rental": "Rentals: one row per current rental with durations, lateness and six keys; from rental, inventory",
+    "fact_payment": "Payments: one row per payment with date, customer, staff, store and film keys; from payment, rental, inventory",
 }
 
 
@@ -61,11 +62,11 @@ def prepare_inputs(sources: dict[str, DataFrame], materialise: bool = False) ->
     """Current rentals, current customers and distinct payments, shared by several tables.
 
     With ``materialise`` the current rentals (a shuffle of the largest table)
-    are checkpointed once instead of being recomputed by every consumer.
+    are stored once instead of being recomputed by every consumer.
     """
     rentals = current_rentals(sources["rental"])
     if materialise:
-        rentals = rentals.checkpoint(eager=True)
+        rentals = staged(rentals, "current-rentals")
     return {
         "rentals": rentals,
         "customers": current_customers(sources["renter"]),
@@ -163,6 +164,13 @@ class Warehouse:
         comment = TABLE_COMMENTS.get(name, name).replace("'", "")
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' COMMENT '{comment}'")
 
+    def register_missing(self) -> None:
+        """Name the stored tables in this session's catalog, unless they are there already."""
+        self.create_namespace()
+        for name in WAREHOUSE_TABLES:
+            if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+                self._register(name, self.table_path(name))
+
     def stage(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Write all tables to new folders, dimensions, then bridges, then facts; nothing switches yet."""
         order = [[n for n in group if n in tables] for group in (DIMENSIONS, BRIDGES, FACTS)]
@@ -186,9 +194,9 @@ class Warehouse:
         self.write_all({name: df})
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a stored table, columns matched by name."""
-        target = self.table(name).columns
-        df.select(*target).write.mode("append").parquet(self.table_path(name))
+        """Publish a new version of a stored table with more rows, columns matched by name."""
+        stored = self.table(name)
+        self.write(name, stored.unionByName(df.select(*stored.columns)))
 
     def register_views(self, prefix: str = "") -> None:
         """Expose the stored tables as temporary views for ``spark.sql`` queries."""
@@ -212,26 +220,18 @@ def default_warehouse(spark: SparkSession, root: str, profile: str = STRICT) ->
     return Warehouse(spark, scratch_path(spark, "warehouse", tag), f"rental_dw_{profile}_{tag}")
 
 
-_LOADED: dict[tuple[str, str], Warehouse] = {}
-
-
-def remember(wh: Warehouse, profile: str) -> None:
-    """Record that ``wh`` holds a complete load of ``profile`` in this session."""
-    _LOADED[(wh.path, profile)] = wh
-
-
 def loaded_warehouse(spark: SparkSession, root: str, profile: str = STRICT) -> Warehouse:
-    """A stored warehouse for ``root``, built and written on first use in this session."""
+    """The stored warehouse for ``root``, whichever session stored it; built only if there is none.
+
+    A stored warehouse stays as it is until a refresh replaces it.
+    """
     wh = default_warehouse(spark, root, profile)
-    key = (wh.path, profile)
-    if key not in _LOADED:
-        tables = build_tables(load_sources(spark, root), profile)
-        wh.write_all(tables)
-        remember(wh, profile)
-    return _LOADED[key]
+    if not set(WAREHOUSE_TABLES) <= set(wh.locations()):
+        wh.write_all(build_tables(load_sources(spark, root), profile))
+    return wh
 
 
 __all__ = [
     "BRIDGES", "DIMENSIONS", "FACTS", "LENIENT", "STRICT", "TABLE_COMMENTS", "WAREHOUSE_TABLES",
-    "Warehouse", "build_tables", "export_jdbc", "prepare_inputs", "default_warehouse", "loaded_warehouse", "remember",
+    "Warehouse", "build_tables", "export_jdbc", "prepare_inputs", "default_warehouse", "loaded_warehouse",
 ]

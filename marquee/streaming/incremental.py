@@ -14,21 +14,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.plans import STRICT
-from marquee.plans.current import RENTAL_COLUMNS, current_customers, current_rentals
-from marquee.plans.facts import FACT_RENTAL_COLUMNS, fact_payment, fact_rental
+from marquee.plans.current import current_customers, current_rentals, distinct_payments
+from marquee.plans.facts import fact_payment, fact_rental
 from marquee.streaming.tables import KeyRangeTable, ProgressLog
 
 
+def _wall_clock(time: dt.datetime) -> Column:
+    """The time as a literal without a zone; a plain literal would go through the process's own zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _window(feed: DataFrame, after: dt.datetime | None, upto: dt.datetime | None) -> DataFrame:
     rows = feed
     if after is not None:
-        rows = rows.where(F.col("last_update") > F.lit(after))
+        rows = rows.where(F.col("last_update") > _wall_clock(after))
     if upto is not None:
-        rows = rows.where(F.col("last_update") <= F.lit(upto))
+        rows = rows.where(F.col("last_update") <= _wall_clock(upto))
     return rows
 
 
@@ -72,121 +77,51 @@ def customer_state_table(table: KeyRangeTable, log: ProgressLog) -> LatestStateT
     return LatestStateTable(table, log, current_customers)
 
 
+def payment_state_table(table: KeyRangeTable, log: ProgressLog) -> LatestStateTable:
+    """Each payment once, by payment_id."""
+    return LatestStateTable(table, log, distinct_payments)
+
+
 class RentalFactUpdater:
     """Keeps the strict rental fact current from the rental feed.
 
-    One key-range table holds every current rental with its fact columns
-    (NULL where the rental does not resolve to all keys), so the rental
-    state and the fact change together in one rewrite per touched range.
+    The state holds current rentals with their source ids. Surrogate keys are
+    looked up when the fact is read, so it follows the dimensions when a
+    rebuild numbers them anew.
     """
 
-    def __init__(self, table: KeyRangeTable, log: ProgressLog, dims: dict[str, DataFrame], inventory: DataFrame):
-        self.table = table
-        self.log = log
+    def __init__(self, rentals: LatestStateTable, dims: dict[str, DataFrame], inventory: DataFrame):
+        self.rentals = rentals
         self.dims = dims
         self.inventory = inventory
 
-    def _with_facts(self, rentals: DataFrame) -> DataFrame:
+    def apply(self, feed: DataFrame, upto: dt.datetime | None = None) -> DataFrame:
         d = self.dims
-        facts = fact_rental(
-            rentals, self.inventory, d["dim_customer"], d["dim_film"], d["dim_store"], d["dim_staff"], STRICT
+        return fact_rental(
+            self.rentals.apply(feed, upto), self.inventory,
+            d["dim_customer"], d["dim_film"], d["dim_store"], d["dim_staff"], STRICT,
         )
-        return rentals.join(facts.withColumn("_in_fact", F.lit(True)), "rental_id", "left")
-
-    def facts(self) -> DataFrame:
-        stored = self.table.read()
-        if stored is None:
-            return self._with_facts(current_rentals(self.inventory.sparkSession.createDataFrame(
-                [], "rental_id long, rental_date timestamp_ntz, inventory_id long, customer_id long, "
-                "return_date timestamp_ntz, staff_id long, last_update timestamp_ntz"
-            ))).where("_in_fact").select(*FACT_RENTAL_COLUMNS)
-        return stored.where(F.col("_in_fact")).select(*FACT_RENTAL_COLUMNS)
-
-    def apply(self, feed: DataFrame, upto: dt.datetime | None = None) -> DataFrame:
-        last = self.log.latest()
-        rows = _window(feed, last.high_water if last else None, upto).select(*feed.columns)
-        mark = _newest(rows)
-        if mark is not None:
-            stored = self.table.rows_in_ranges_of(rows.select("rental_id"))
-            versions = rows if stored is None else stored.select(*RENTAL_COLUMNS).unionByName(rows)
-            self.table.replace_ranges(self._with_facts(current_rentals(versions)))
-            self.log.record(high_water=mark)
-        return self.facts()
 
 
 class PaymentFactUpdater:
-    """Appends new payments to the strict payment fact and refreshes their films.
-
-    Each run advances the rental state (key ranges of rental_id) with the
-    rental feed, adds payments whose payment_id is not yet in the fact, and
-    recomputes film_key of stored payments whose rental changed in this run,
-    so a payment that arrived before its rental gets its film once the
-    rental arrives.  Only the payment-id ranges holding added or refreshed
-    payments are rewritten.
+    """Keeps the strict payment fact current from the rental and the payment feed.
+
+    Each feed has its own state and its own mark, so either may run ahead of
+    the other. Keys and films are looked up when the fact is read: a payment
+    that arrived before its rental has its film as soon as the rental is there.
     """
 
     def __init__(
-        self, rentals: KeyRangeTable, fact: KeyRangeTable, log: ProgressLog,
-        dims: dict[str, DataFrame], inventory: DataFrame,
+        self, rentals: LatestStateTable, payments: LatestStateTable, dims: dict[str, DataFrame], inventory: DataFrame
     ):
         self.rentals = rentals
-        self.fact = fact
-        self.log = log
+        self.payments = payments
         self.dims = dims
         self.inventory = inventory
 
-    def _film_of_rental(self, rentals: DataFrame) -> DataFrame:
-        return (
-            rentals.select("rental_id", "inventory_id")
-            .join(self.inventory.select("inventory_id", "film_id"), "inventory_id")
-            .join(self.dims["dim_film"].select("film_id", "film_key"), "film_id", "left")
-            .select("rental_id", "film_key")
-        )
-
     def apply(self, rental_feed: DataFrame, payment_feed: DataFrame, upto: dt.datetime | None = None) -> DataFrame:
-        last = self.log.latest()
-        after = last.high_water if last else None
-        rentals_in = _window(rental_feed, after, upto).select(*rental_feed.columns)
-        payments_in = _window(payment_feed, after, upto).select(*payment_feed.columns)
-        mark_r, mark_p = _newest(rentals_in), _newest(payments_in)
-        marks = [m for m in (mark_r, mark_p) if m is not None]
-        if marks:
-            changed = None
-            if mark_r is not None:
-                ranges = self.rentals.replace_ranges(merged_ranges(self.rentals, rentals_in, current_rentals))
-                touched = rentals_in.select("rental_id").distinct()
-                changed = ranges.join(touched, "rental_id", "left_semi")
-            rentals_now = self.rentals.read()
-            if rentals_now is None:
-                rentals_now = current_rentals(rental_feed.limit(0))
-            stored = self.fact.read()
-            payments = payments_in.dropDuplicates(["payment_id"])
-            if stored is not None:
-                payments = payments.join(stored.select("payment_id"), "payment_id", "left_anti")
-            d = self.dims
-            added = fact_payment(
-                payments, rentals_now, self.inventory, d["dim_customer"], d["dim_film"], d["dim_store"],
-                d["dim_staff"], STRICT,
-            )
-            if stored is None:
-                self.fact.replace_ranges(added)
-            else:
-                affected = added.select("payment_id")
-                refresh = None
-                if changed is not None:
-                    refresh = self._film_of_rental(changed).select(
-                        "rental_id", F.col("film_key").alias("_film"), F.lit(True).alias("_touched")
-                    )
-                    affected = affected.unionByName(
-                        stored.join(changed.select("rental_id"), "rental_id", "left_semi").select("payment_id")
-                    )
-                old = self.fact.rows_in_ranges_of(affected)
-                if refresh is not None:
-                    old = (
-                        old.join(refresh, "rental_id", "left")
-                        .withColumn("film_key", F.when(F.col("_touched"), F.col("_film")).otherwise(F.col("film_key")))
-                        .select(*stored.columns)
-                    )
-                self.fact.replace_ranges(old.unionByName(added))
-            self.log.record(high_water=max(marks))
-        return self.fact.read()
+        d = self.dims
+        return fact_payment(
+            self.payments.apply(payment_feed, upto), self.rentals.apply(rental_feed, upto), self.inventory,
+            d["dim_customer"], d["dim_film"], d["dim_store"], d["dim_staff"], STRICT,
+        )

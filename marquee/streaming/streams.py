@@ -197,7 +197,7 @@ def hourly_rentals(
             .join(copies, "inventory_id")
             .select(
                 "range_start", "store_id",
-                F.date_trunc("hour", "rental_date").cast("timestamp_ntz").alias("window_start"),
+                F.date_format("rental_date", "yyyy-MM-dd HH:00:00").cast("timestamp_ntz").alias("window_start"),
             )
         )
 

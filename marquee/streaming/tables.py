@@ -96,8 +96,8 @@ class KeyRangeTable:
     into a fresh generation folder (``<path>/generation=<id>/key_range=<r>``)
     and then appends, in one small write, which generation now holds each of
     those ranges (``<path>/_ranges``).  Readers take each range from its
-    newest generation: a semi join on the two partition columns, so
-    partition pruning skips superseded files.  Feeds that mostly add new,
+    newest generation: the log names the folders, so superseded files are
+    not even listed.  Feeds that mostly add new,
     increasing ids (and update recent ones) touch few ranges per increment,
     so an update costs in proportion to the ranges touched, not to the
     table; nothing is overwritten or deleted, and an update interrupted
@@ -132,9 +132,10 @@ class KeyRangeTable:
             return None
         if ranges is not None:
             current = current.join(ranges, RANGE_COLUMN, "left_semi")
-        rows = self.spark.read.option("basePath", self.path).parquet(f"{self.path}/{GENERATION_COLUMN}=*")
-        rows = rows.withColumn(GENERATION_COLUMN, F.col(GENERATION_COLUMN).cast("string"))
-        return rows.join(current, [RANGE_COLUMN, GENERATION_COLUMN], "left_semi").drop(RANGE_COLUMN, GENERATION_COLUMN)
+        folders = [
+            f"{self.path}/{GENERATION_COLUMN}={r[GENERATION_COLUMN]}/{RANGE_COLUMN}={r[RANGE_COLUMN]}" for r in current.collect()
+        ]
+        return self.spark.read.parquet(*folders) if folders else None
 
     def read(self) -> DataFrame | None:
         return self._stored()
@@ -160,8 +161,9 @@ class KeyRangeTable:
         )
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         staged.select(RANGE_COLUMN).distinct().select(
-            RANGE_COLUMN, F.lit(generation).alias(GENERATION_COLUMN), F.lit(now).cast("timestamp_ntz").alias("recorded_at")
-        ).coalesce(1).write.mode("append").parquet(f"{self.path}/_ranges")
+            RANGE_COLUMN, F.lit(generation).alias(GENERATION_COLUMN),
+            F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("recorded_at"),
+        ).repartition(1).write.mode("append").parquet(f"{self.path}/_ranges")
         return staged.drop(RANGE_COLUMN)
 
 

@@ -12,6 +12,7 @@ from marquee.plans.contracts import constraint_audit
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import ConstraintViolation, refresh_lenient, refresh_strict
 from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from marquee.sources.reader import load_sources
 
 
 def test_strict_refresh_writes_and_reruns_identically(spark, scratch):
@@ -58,6 +59,42 @@ def test_constraint_violation_stops_strict_refresh(spark, scratch, monkeypatch):
         refresh_strict(spark, data_dir("sf0.001"), wh)
     with pytest.raises(KeyError):
         wh.table("fact_rental")
+    violations = OutputStore(spark, f"{wh.path}/_reports").read("constraint_violations").collect()
+    assert {(v.column_name, v.bad_value) for v in violations} == {("film_key", "1")}
+    assert any(v.table_name == "fact_rental" for v in violations)
+
+
+def test_clean_source_loads_leniently(spark, scratch):
+    for name, table in load_sources(spark, data_dir("sf0.001")).items():
+        if "active" in table.columns:
+            table = table.withColumn("active", F.lit(1))
+        if name == "film":
+            table = table.where("rental_rate > 0").withColumn("rating", F.lit("PG"))
+        if name == "payment":
+            known = load_sources(spark, data_dir("sf0.001"), ["staff"])["staff"].select("staff_id")
+            table = table.where("amount > 0").join(known, "staff_id", "left_semi")
+        if name == "rental":
+            table = table.where("rental_date is not null and (return_date is null or return_date >= rental_date)")
+        table.write.parquet(f"{scratch}/src/{name}.parquet")
+    wh = Warehouse(spark, f"{scratch}/dw", "test_dw_lenient_clean")
+    rows = refresh_lenient(spark, f"{scratch}/src", wh, f"{scratch}/report").collect()
+    failed = OutputStore(spark, f"{scratch}/report").read("validation").where("status = 'FAIL'").collect()
+    assert not failed and all(r.loaded for r in rows)
+    assert {r.table_name: r.row_count for r in rows} == {n: df.count() for n, df in wh.tables().items()}
+
+
+def test_stored_warehouse_is_opened_not_built(spark, monkeypatch):
+    import marquee.plans.warehouse as warehouse
+
+    root = data_dir("sf0.001")
+    first = jobs.rpt_top_films_by_rentals(spark, root).collect()
+    monkeypatch.setattr(warehouse, "build_tables", None)
+    assert jobs.rpt_top_films_by_rentals(spark.newSession(), root).collect() == first
+
+
+def test_rule_reads_only_its_tables(spark, scratch):
+    load_sources(spark, data_dir("sf0.001"), ["film"])["film"].write.parquet(f"{scratch}/film.parquet")
+    assert jobs.dq_invalid_rating(spark, scratch).count() == jobs.dq_invalid_rating(spark, data_dir("sf0.001")).count()
 
 
 def test_table_list_and_status_lines(spark):

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from builders import money, small_world, ts
+from pyspark.sql import functions as F
 
 from marquee.plans import STRICT
 from marquee.plans import reports as R
+from marquee.plans.contracts import column_limits
 from marquee.plans.warehouse import build_tables
 
 
@@ -69,3 +72,40 @@ def test_geography_collation_is_opt_in(spark):
     assert len(R.customer_geography(wh).collect()) == 2
     merged = R.customer_geography(wh, collation="UNICODE_CI_AI").collect()
     assert [(r.unique_customers, r.total_rentals) for r in merged] == [(2, 2)]
+
+
+def test_refunds_offset_their_own_month(spark):
+    pay = lambda i, amount, day, month, rental: {
+        "payment_id": i, "customer_id": 1, "staff_id": 1, "rental_id": rental, "amount": money(amount), "payment_date": ts(day, month=month)}
+    wh = _world(spark, [], [pay(1, "8.00", 3, 1, 1), pay(2, "-2.00", 4, 1, 9), pay(3, "0.00", 5, 1, None), pay(4, "0.00", 1, 2, 1), pay(5, "1.00", 1, 3, 1)])
+    rows = sorted(map(tuple, R.refund_report(wh).collect()))
+    assert rows == [
+        (1, 2023, 1, 1, 1, Decimal("2.00"), [9], Decimal("8.00"), 0.25),
+        (1, 2023, 2, 0, 1, Decimal("0.00"), [1], Decimal("0.00"), None),
+    ]
+
+
+def test_utilisation_counts_days_of_copies_once(spark):
+    rent = lambda i, start, end, copy: {"rental_id": i, "rental_date": start, "return_date": end, "inventory_id": copy, "customer_id": 1, "staff_id": 1}
+    world = small_world(spark, rental=[
+        rent(1, ts(30), ts(3, month=2), 1), rent(2, ts(31), ts(2, month=2), 1), rent(3, ts(5), ts(5), 3),
+        rent(4, ts(27, month=2), None, 2), rent(5, None, ts(9), 2), rent(6, ts(9), ts(8), 2), rent(7, ts(9), None, 99)])
+    rows = {tuple(r)[:3]: tuple(r)[3:] for r in R.film_utilisation(world["rental"], world["inventory"], dt.date(2023, 3, 2)).collect()}
+    assert rows == {
+        (1, 2023, 1): (2, 2, 62, 2 / 62), (1, 2023, 2): (2, 2, 56, 2 / 56), (1, 2023, 3): (2, 0, 62, 0.0),
+        (2, 2023, 1): (1, 0, 31, 0.0), (2, 2023, 2): (1, 2, 28, 2 / 28), (2, 2023, 3): (1, 2, 31, 2 / 31),
+    }
+
+
+def test_cohorts_by_first_month(spark):
+    rent = lambda i, customer, month: {"rental_id": i, "rental_date": ts(9, month=month), "return_date": None, "inventory_id": 1, "customer_id": customer, "staff_id": 1}
+    wh = _world(spark, [rent(1, 1, 1), rent(2, 2, 1), rent(3, 2, 1), rent(4, 2, 4)])
+    rows = sorted(map(tuple, R.retention_cohorts(wh).collect()))
+    assert rows == [(dt.date(2023, 1, 1), 0, 2, 2, 1.0), (dt.date(2023, 1, 1), 3, 2, 1, 0.5)]
+
+
+def test_values_beyond_column_limits(spark):
+    wh = _world(spark, [])
+    long = wh["dim_store"].withColumn("phone", F.lit("5" * 21)).withColumn("district", F.lit(None).cast("string")).where("store_id = 1")
+    rows = {tuple(r) for r in column_limits({**wh, "dim_store": long}).where("table_name != 'dim_date'").collect()}
+    assert rows == {("dim_store", 1, "phone", "too_long", 21), ("dim_store", 1, "district", "missing", None)}
