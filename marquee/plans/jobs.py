@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans import LENIENT, STRICT, approx, differences, profiling, quality, quarantine, reconcile, reports
+from marquee.plans import LENIENT, STRICT, approx, differences, history, profiling, quality, quarantine, reconcile, reports
 from marquee.plans.contracts import column_limits, constraint_audit, contract_validation
 from marquee.plans.current import current_customers, current_rentals, distinct_payments
 from marquee.plans.dimensions import (
@@ -33,6 +33,7 @@ from marquee.plans.dimensions import (
 from marquee.plans.facts import fact_payment, fact_rental
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
+from marquee.plans.text_delivery import load_text
 from marquee.operators.staging import staged
 from marquee.plans.warehouse import default_warehouse, loaded_warehouse
 from marquee.session import scratch_path
@@ -248,6 +249,18 @@ def warehouse_column_limits(spark: SparkSession, root: str) -> DataFrame:
     return column_limits(_strict(spark, root))
 
 
+# ---------------------------------------------------------------- history and text deliveries
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer with its period of validity."""
+    return history.customer_history(read_source(spark, root, "renter"))
+
+
+def text_load(spark: SparkSession, root: str, delivered: dict[str, DataFrame]) -> DataFrame:
+    """Store tables delivered as text in their declared types and account for every value."""
+    return load_text(delivered, _store(spark, root, "text_delivery"))
+
+
 # ---------------------------------------------------------------- source profiling
 
 def _all_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -435,6 +448,14 @@ def report_pack(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def report_pack_lenient(spark: SparkSession, root: str) -> DataFrame:
+    """Run every report over the lenient warehouse, store each as its own table and return all figures."""
+    wh = loaded_warehouse(spark, root, LENIENT).tables()
+    store = _store(spark, root, "reports_lenient")
+    store.publish({name: build(wh) for name, build in reports.LENIENT_REPORTS.items()})
+    return reports.figures(store.read_all(list(reports.LENIENT_REPORTS)))
+
+
 # ---------------------------------------------------------------- approximate, quarantine, comparison
 
 def approx_unique_customers_by_category(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,11 @@ lookup.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.measures import rounded_ratio, to_cents
 from marquee.operators.topk import top_k
@@ -48,14 +50,13 @@ def top_films_by_rentals(wh: Tables, k: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
-def top_films_by_revenue(wh: Tables, k: int = 10) -> DataFrame:
-    """The k films earning most, each payment credited to its rental's film."""
+def _revenue_by_rented_film(wh: Tables) -> DataFrame:
     per_rental = (
         wh["fact_payment"].where(F.col("rental_id").isNotNull())
         .groupBy("rental_id")
         .agg(F.sum("payment_amount").alias("amount"), F.count(F.lit(1)).alias("payments"))
     )
-    per_film = (
+    return (
         per_rental.join(wh["fact_rental"].select("rental_id", "film_key"), "rental_id")
         .groupBy("film_key")
         .agg(
@@ -63,6 +64,18 @@ def top_films_by_revenue(wh: Tables, k: int = 10) -> DataFrame:
             F.sum("payments").alias("total_payments"),
         )
     )
+
+
+def top_films_by_revenue(wh: Tables, k: int = 10, own_film: bool = False) -> DataFrame:
+    """The k films earning most, each payment credited to its rental's film.
+
+    With ``own_film`` the payment's own film counts, whether or not its
+    rental is in the rental fact.
+    """
+    if own_film:
+        per_film = _revenue_by(wh["fact_payment"].where(F.col("film_key").isNotNull()), "film_key")
+    else:
+        per_film = _revenue_by_rented_film(wh)
     head = top_k(per_film, k, [F.desc("total_revenue"), F.asc("film_key")])
     film = wh["dim_film"].select("film_key", "film_id", F.col("title").alias("film_title"), "rental_rate", "rating")
     return head.join(film, "film_key").select(
@@ -210,6 +223,7 @@ def _returned_by_film(wh: Tables) -> DataFrame:
         .groupBy("film_key")
         .agg(
             F.count(F.lit(1)).alias("n"),
+            F.count("rental_duration_days").alias("timed"),  # without a rental date there is no duration
             F.sum("rental_duration_days").alias("days"),
             F.max("expected_duration_days").alias("allowed"),
             F.sum(F.coalesce("is_late_return", F.lit(0))).alias("late"),
@@ -223,10 +237,10 @@ def duration_by_category(wh: Tables) -> DataFrame:
     return (
         _per_category(wh, _returned_by_film(wh))
         .groupBy("category_key", "category_name")
-        .agg(F.sum("days").alias("days"), F.sum("n").alias("n"), F.max("allowed").alias("allowed"))
+        .agg(F.sum("days").alias("days"), F.sum("timed").alias("timed"), F.sum("n").alias("n"), F.max("allowed").alias("allowed"))
         .select(
             "category_name",
-            rounded_ratio(F.col("days"), F.col("n")).alias("avg_actual_days"),
+            rounded_ratio(F.col("days"), F.col("timed")).alias("avg_actual_days"),
             F.col("allowed").cast("int").alias("allowed_days"),
             F.col("n").cast("long").alias("total_rentals"),
         )
@@ -241,19 +255,19 @@ def duration_by_category_film(wh: Tables) -> DataFrame:
         "film_id",
         "title",
         F.col("rental_duration_days").cast("int").alias("allowed_duration"),
-        rounded_ratio(F.col("days"), F.col("n")).alias("avg_actual_duration"),
+        rounded_ratio(F.col("days"), F.col("timed")).alias("avg_actual_duration"),
         F.col("n").cast("long").alias("total_rentals"),
     )
 
 
-def late_films(wh: Tables, k: int = 10) -> DataFrame:
+def late_films(wh: Tables, k: int = 10, digits: int = 2) -> DataFrame:
     """The k films with the highest rounded share of late returns among returned rentals."""
     per_film = _returned_by_film(wh).where(F.col("late") > 0).select(
         "film_key",
         F.col("n").cast("long").alias("total_rentals"),
         F.col("late").cast("long").alias("late_returns"),
-        rounded_ratio(F.col("late"), F.col("n"), scale=100).alias("late_return_pct"),
-        rounded_ratio(F.col("overdue"), F.col("n")).alias("avg_days_overdue"),
+        rounded_ratio(F.col("late"), F.col("n"), digits, scale=100).alias("late_return_pct"),
+        rounded_ratio(F.col("overdue"), F.col("timed"), digits).alias("avg_days_overdue"),
     )
     head = top_k(per_film, k, [F.desc("late_return_pct"), F.asc("film_key")])
     films = wh["dim_film"].select("film_key", "film_id", "title", F.col("rental_duration_days").alias("allowed_days"))
@@ -469,6 +483,39 @@ REPORTS = {
     "rpt_open_rental_exposure": open_rental_exposure,
 }
 
+# Over the lenient warehouse, whose payments name their film even if their rental was dropped.
+LENIENT_REPORTS = REPORTS | {
+    "rpt_top_films_by_revenue": partial(top_films_by_revenue, own_film=True),
+    "rpt_late_films": partial(late_films, digits=1),
+}
+
+# Columns that identify a report's rows; ranked reports have their rank.
+REPORT_KEYS = {
+    "rpt_category_popularity": ["category_name"],
+    "rpt_store_rentals": ["store_id"],
+    "rpt_store_revenue": ["store_id"],
+    "rpt_monthly_rentals": ["year", "month_number"],
+    "rpt_monthly_revenue": ["year", "month_number"],
+    "rpt_staff_performance": ["staff_id"],
+    "rpt_duration_by_category": ["category_name"],
+    "rpt_duration_by_category_film": ["category_name", "film_id"],
+    "rpt_store_scorecard": ["store_id"],
+    "rpt_open_rentals": ["rental_id"],
+    "rpt_open_rental_exposure": [],
+}
+
+
+def figures(reports: Tables) -> DataFrame:
+    """All numbers of several reports in one long table: report, row, measure and value."""
+    def of_report(name: str, report: DataFrame) -> DataFrame:
+        key = REPORT_KEYS.get(name, ["rank"])
+        numbers = [f.name for f in report.schema if isinstance(f.dataType, T.NumericType) and f.name not in key]
+        rows = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in numbers]
+        row_key = F.concat_ws("|", *[F.col(c).cast("string") for c in key]) if key else F.lit("")
+        return report.select(F.lit(name).alias("report_name"), row_key.alias("row_key"), F.inline(F.array(*rows)))
+
+    return reduce(DataFrame.unionByName, [of_report(name, report) for name, report in reports.items()])
+
 
 def refund_report(wh: Tables) -> DataFrame:
     """Refunds and zero payments per store and month, and the share of revenue that refunds offset."""

@@ -8,7 +8,7 @@ from decimal import Decimal
 from builders import money, small_world, ts
 from pyspark.sql import functions as F
 
-from marquee.plans import STRICT
+from marquee.plans import LENIENT, STRICT
 from marquee.plans import reports as R
 from marquee.plans.contracts import column_limits
 from marquee.plans.warehouse import build_tables
@@ -109,3 +109,25 @@ def test_values_beyond_column_limits(spark):
     long = wh["dim_store"].withColumn("phone", F.lit("5" * 21)).withColumn("district", F.lit(None).cast("string")).where("store_id = 1")
     rows = {tuple(r) for r in column_limits({**wh, "dim_store": long}).where("table_name != 'dim_date'").collect()}
     assert rows == {("dim_store", 1, "phone", "too_long", 21), ("dim_store", 1, "district", "missing", None)}
+
+
+def test_lenient_reports_count_what_the_strict_ones_drop(spark):
+    rentals = [
+        {"rental_id": 1, "rental_date": ts(1), "return_date": ts(6), "inventory_id": 1, "customer_id": 1, "staff_id": 1},
+        {"rental_id": 2, "rental_date": ts(1), "return_date": ts(2), "inventory_id": 1, "customer_id": 1, "staff_id": 1},
+        {"rental_id": 3, "rental_date": ts(1), "return_date": ts(2), "inventory_id": 1, "customer_id": 1, "staff_id": 1},
+        {"rental_id": 4, "return_date": ts(2), "inventory_id": 1, "customer_id": 1, "staff_id": 1},  # no rental date
+        {"rental_id": 5, "inventory_id": 2, "customer_id": 1, "staff_id": 1},
+        {"rental_id": 6, "rental_date": ts(1), "inventory_id": 2, "customer_id": 99, "staff_id": 1},  # unknown customer
+    ]
+    payments = [{"payment_id": 1, "customer_id": 1, "staff_id": 1, "rental_id": 6, "amount": money("4.00"), "payment_date": ts(3)}]
+    wh = build_tables(small_world(spark, rental=rentals, payment=payments), LENIENT)
+    found = {(r.report_name, r.row_key, r.measure): r.value for r in R.figures({n: f(wh) for n, f in R.LENIENT_REPORTS.items()}).collect()}
+    assert found["rpt_top_films_by_revenue", "1", "film_id"] == 2  # its rental is in no fact
+    assert found["rpt_late_films", "1", "late_return_pct"] == 25.0
+    assert found["rpt_late_films", "1", "avg_days_overdue"] == 0.7  # 2 days over three rentals with a duration
+    assert found["rpt_duration_by_category_film", "Drama|1", "avg_actual_duration"] == 2.33
+    assert found["rpt_duration_by_category_film", "Drama|1", "total_rentals"] == 4
+    assert found["rpt_monthly_rentals", "2023|1", "total_rentals"] == 3
+    assert found["rpt_open_rental_exposure", "", "unreturned_count"] == 1
+    assert not [k for k in found if k[0] == "rpt_open_rentals"]
