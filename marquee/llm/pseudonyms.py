@@ -73,18 +73,17 @@ def _halves(kind: str, value: Column) -> Column:
         half = (inner / 2).cast("int")
         power = lambda n: F.pow(F.lit(10.0), n).cast("long")
         return halves(_number(digits, F.lit(2), half), _number(digits, half + 2, inner - half), power(half), power(inner - half), _luhn_sum(digits) % 10 == 0)
-    if kind == "phone":  # area and exchange codes start with 2 to 9
+    if kind == "phone":  # with any area and exchange code, as texts do not keep to those in use
         own = F.right(digits, F.lit(10))
-        area, exchange = _number(own, 1, 3), _number(own, 4, 3)
-        return halves(area - 200, (exchange - 200) * 10_000 + _number(own, 7, 4), 800, 8_000_000, (area >= 200) & (exchange >= 200))
+        return halves(_number(own, 1, 3), _number(own, 4, 7), 1_000, 10_000_000, F.lit(True))
     if kind == "social":  # areas 1 to 899 but 666, groups from 1, serial numbers from 1
         area, group, serial = _number(digits, 1, 3), _number(digits, 4, 2), _number(digits, 6, 4)
         valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
         return halves(area - F.when(area < 666, 1).otherwise(2), (group - 1) * 9_999 + serial - 1, 898, 99 * 9_999, valid)
-    if kind == "address":  # unicast addresses: 1 to 223 in front
+    if kind == "address":
         parts = F.transform(F.split(value, r"\."), lambda x: x.try_cast("long"))
-        valid = parts[0].between(1, 223) & F.forall(parts, lambda x: x <= 255)
-        return halves((parts[0] - 1) * 256 + parts[1], parts[2] * 256 + parts[3], 223 * 256, 65_536, valid)
+        valid = F.forall(parts, lambda x: x <= 255)
+        return halves(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], 65_536, 65_536, valid)
     # Dates: a century has 36,524 days, or 36,525 if its first year is a leap year.
     day = _date(value)
     start = _century_start(day)
@@ -134,14 +133,13 @@ def _rendered(kind: str, value: Column, h: Column) -> Column:
         return _in_format(value, F.concat(body, check.cast("string")))
     if kind == "phone":
         country = digits.substr(F.lit(1), F.length(digits) - 10)
-        return _in_format(value, F.concat(country, _padded(h["left"] + 200, 3), _padded(h["right"] + 2_000_000, 7)))
+        return _in_format(value, F.concat(country, _padded(h["left"], 3), _padded(h["right"], 7)))
     if kind == "social":
         area = h["left"] + F.when(h["left"] < 665, 1).otherwise(2)
         group, serial = (h["right"] / 9_999).cast("long") + 1, h["right"] % 9_999 + 1
         return _in_format(value, F.concat(_padded(area, 3), _padded(group, 2), _padded(serial, 4)))
     if kind == "address":
-        left, right = h["left"] + 256, h["right"]
-        return F.concat_ws(".", *[x.cast("string") for half in (left, right) for x in (F.shiftright(half, 8), half % 256)])
+        return F.concat_ws(".", *[x.cast("string") for half in (h["left"], h["right"]) for x in (F.shiftright(half, 8), half % 256)])
     moved = F.date_add(_century_start(_date(value)), (h["left"] * h["rights"] + h["right"]).cast("int"))
     return F.when(value.contains("-"), F.date_format(moved, "yyyy-MM-dd")).otherwise(F.date_format(moved, "dd.MM.yyyy"))
 
