@@ -132,14 +132,15 @@ def judge(
 def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``host`` and ``bad`` for each page whose title is the opening of a labelled document.
 
-    Pages carry the first words of the document that was taken from them as their title. A document is
+    Pages carry the first line of the document that was taken from them as their title, cut at 60
+    characters. A document is
     bad if it is of low quality or toxic; where several open alike, most of them decide.
     """
     text = lambda c: F.trim(F.regexp_replace(c, r"\s+", " "))
     title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
     for mark, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&amp;", "&")):
         title = F.replace(title, F.lit(mark), F.lit(char))
-    opening = text(F.substring("text", 1, 60))
+    opening = text(F.substring(F.regexp_extract("text", r"^[^\r\n]*", 0), 1, 60))
     bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
     known = (
         documents.select("doc_id", opening.alias("title")).join(labels.select("doc_id", bad.alias("bad")), "doc_id")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from marquee.llm.host_reputation import judge, reputations
+from marquee.llm.host_reputation import judge, page_outcomes, reputations
 from marquee.llm.nearest_codes import search
 from marquee.llm.page_wrappers import extract
 
@@ -45,6 +45,17 @@ def test_rules_and_reputation(spark):
     assert shares[0, ""] < shares[2, "bad.example"] <= 1 and shares[2, "good.example"] < shares[0, ""]
 
 
+def test_outcomes_of_short_and_long_first_lines(spark):
+    long = "A first line that goes on for much more than sixty characters, as many do"
+    texts = ["Short  title\nand a text", long + "\nmore", "Tom &\r\nJerry", "\nno title", "One line"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0, 0), (1, 1, 0), (2, 1, 1), (3, 0, 0), (4, 1, 0)], "doc_id long, quality int, toxic int")
+    titles = ["Short  title", long[:60], "Tom &amp;", "", "One line", "Short title and a text"]
+    pages = spark.createDataFrame([(f"http://h{i}.example/", f"<title>{t}</title>") for i, t in enumerate(titles)], "url string, html string")
+    found = {(r["host"], r["bad"]) for r in page_outcomes(pages, documents, labels).collect()}
+    assert found == {("h0.example", 1), ("h1.example", 0), ("h2.example", 1), ("h4.example", 0)}
+
+
 def test_search_finds_true_neighbours(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(3000, 24)) + 2 * rng.normal(size=(30, 24))[rng.integers(0, 30, 3000)]
