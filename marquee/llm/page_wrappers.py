@@ -4,7 +4,7 @@ A page is read as a sequence of text blocks, each with the path of elements arou
 share a template: their sequences are aligned one after the other, and each mismatch is resolved without
 alternatives: blocks that only some pages have become optional, blocks that follow themselves become
 repeated, and texts that differ become slots. The result is the host's wrapper. It tells which element
-holds the text that changes from page to page, and which texts outside an article are always the same.
+holds all text that changes from page to page, and which texts outside an article are always the same.
 Wrappers merge like pages do, so each batch sends one for each host it has, however many pages that is.
 """
 
@@ -15,8 +15,10 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from os.path import commonprefix
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +138,8 @@ def _folded(items: list[Item]) -> list[Item]:
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> dict:
-    return {"pages": 1, "items": _folded([[path, text if len(text) < 200 else None, len(text), False, False] for path, text in blocks])}
+    digest = xxhash.xxh64_hexdigest("\n".join([text for _, text in blocks]).encode())
+    return {"pages": 1, "digest": digest, "items": _folded([[path, text if len(text) < 200 else None, len(text), False, False] for path, text in blocks])}
 
 
 def merged(one: dict, two: dict) -> dict:
@@ -153,38 +156,43 @@ def merged(one: dict, two: dict) -> dict:
             items += [[x[0], x[1] if x[1] == y[1] else None, x[2] + y[2], x[3] or y[3], x[4] or y[4]] for x, y in zip(a[i:j], b[k:l])]
         else:
             items += [[x[0], x[1], x[2], True, x[4]] for x in a[i:j] + b[k:l]]
-    return {"pages": one["pages"] + two["pages"], "items": _folded(items)}
+    digest = one["digest"] if one["digest"] == two["digest"] else None
+    return {"pages": one["pages"] + two["pages"], "digest": digest, "items": _folded(items)}
 
 
-def main_region(wrapper: dict) -> tuple[str, list[str]]:
-    """Path of the element with the main text, and the fixed texts in it that belong to the template."""
+def _block(path: str, text: str) -> str:
+    return f"{path}\n{text}"
+
+
+def main_regions(wrapper: dict) -> tuple[list[str], list[str]]:
+    """Paths of the elements with the main text, and the blocks in them that belong to the template.
+
+    These are all articles, or else the smallest element around everything that is not template. Only
+    pages that differ show a template: what copies of one page have in common may well be its text.
+    """
     items = wrapper["items"]
-    for path, *_ in items:
+    articles = {}
+    for path in dict.fromkeys(x[0] for x in items):
         labels = path.split("/")
-        for depth, label in enumerate(labels, 1):
-            if label.split(".")[0] in ARTICLE:
-                return "/".join(labels[:depth]), []
-    fixed = {x[1] for x in items if x[1] and not x[3] and not x[4]} if wrapper["pages"] > 2 else set()
-    slots = [(x[0].split("/"), x[2]) for x in items if x[1] not in fixed]
-    region: list[str] = []
-    while slots:  # go down while one element holds most of what changes
-        inside: dict[str, int] = {}
-        for labels, size in slots:
-            if len(labels) > len(region) + 1:
-                inside[labels[len(region)]] = inside.get(labels[len(region)], 0) + size
-        best = max(inside, key=inside.get, default=None)
-        if best is None or inside[best] < 0.7 * sum(size for _, size in slots):
-            break
-        region.append(best)
-        slots = [s for s in slots if s[0][: len(region)] == region]
-    return "/".join(region), sorted(fixed)
-
-
-def main_text(blocks: list[tuple[str, str]], region: str | None, fixed: list[str]) -> str:
-    """The texts in the region, or in the page's own one where it lacks the host's."""
-    within = lambda where: [t for path, t in blocks if f"{path}/".startswith(f"{where}/" if where else "") and t not in fixed]
-    found = within(region) if region is not None else []
-    return "\n\n".join(found or within(main_region(page_wrapper(blocks))[0]))
+        depth = next((d for d, label in enumerate(labels, 1) if label.split(".")[0] in ARTICLE), None)
+        if depth:
+            articles["/".join(labels[:depth])] = True
+    if articles:
+        return list(articles), []
+    differ = wrapper["pages"] > 2 and wrapper["digest"] is None
+    template = [differ and bool(x[1]) and not x[3] and not x[4] for x in items]
+    around = commonprefix([x[0].split("/") for x, fixed in zip(items, template) if not fixed])
+    return ["/".join(around)], sorted({_block(*x[:2]) for x, fixed in zip(items, template) if fixed})
+
+
+def main_text(blocks: list[tuple[str, str]], regions: list[str] | None, fixed: list[str]) -> str:
+    """The texts in the regions, or in the page's own ones where it lacks the host's."""
+
+    def within(regions: list[str]) -> list[str]:
+        starts = tuple(f"{r}/" if r else "" for r in regions)
+        return [text for path, text in blocks if f"{path}/".startswith(starts) and _block(path, text) not in fixed]
+
+    return "\n\n".join(within(regions or []) or within(main_regions(page_wrapper(blocks))[0]))
 
 
 def _partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +217,7 @@ def _fold(group: pa.Table) -> dict:
 
 
 def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", branches: int = 64) -> DataFrame:
-    """One row for each host: ``host``, ``region`` and ``fixed``, from the wrapper of all its pages.
+    """One row for each host: ``host``, ``regions`` and ``fixed``, from the wrapper of all its pages.
 
     The wrappers of batches are merged in up to ``branches`` tasks for each host, then those results.
     """
@@ -219,13 +227,13 @@ def host_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html"
         return pa.table({"host": group["host"][:1], "wrapper": [json.dumps(_fold(group))]})
 
     def finish(group: pa.Table) -> pa.Table:
-        region, fixed = main_region(_fold(group))
-        return pa.table({"host": group["host"][:1], "region": [region], "fixed": pa.array([fixed], pa.list_(pa.string()))})
+        found = [pa.array([x], pa.list_(pa.string())) for x in main_regions(_fold(group))]
+        return pa.table({"host": group["host"][:1], "regions": found[0], "fixed": found[1]})
 
     branch = F.pmod(F.xxhash64("wrapper"), F.lit(branches)).alias("branch")
     return (
         some.groupBy("host", branch).applyInArrow(merge, "host string, wrapper string")
-        .groupBy("host").applyInArrow(finish, "host string, region string, fixed array<string>")
+        .groupBy("host").applyInArrow(finish, "host string, regions array<string>, fixed array<string>")
     )
 
 
@@ -245,12 +253,12 @@ def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", htm
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths, texts, regions, fixed = (batch.column(c).to_pylist() for c in ("paths", "texts", "region", "fixed"))
+            paths, texts, regions, fixed = (batch.column(c).to_pylist() for c in ("paths", "texts", "regions", "fixed"))
             out = [main_text(list(zip(p, t)), r, f or []) for p, t, r, f in zip(paths, texts, regions, fixed)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(out, pa.string())], names=["id", "url", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
     read = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host(F.col(url_col)).alias("host"), html_col)
     blocks = read.mapInArrow(parse, f"id {kind}, url string, host string, paths array<string>, texts array<string>")
-    judged = blocks.join(host_wrappers(pages, url_col, html_col), "host", "left").select("id", "url", "paths", "texts", "region", "fixed")
+    judged = blocks.join(host_wrappers(pages, url_col, html_col), "host", "left").select("id", "url", "paths", "texts", "regions", "fixed")
     return judged.mapInArrow(choose, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})

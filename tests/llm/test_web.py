@@ -32,6 +32,28 @@ def test_wrapper_finds_what_changes(spark):
     assert out[3] == "Welcome to all\n\nStory 3 with many words of its own\n\nMore of 3"
 
 
+def test_no_part_of_the_main_text_is_lost(spark):
+    """Layouts without one article around all text, on hosts with one page and with several."""
+    words = lambda i: f"Story {i} " + "with many words of its own " * 12
+    items = lambda i: "".join(f"<li>Item {k} of {i}, which is rather long</li>" for k in range(9))
+    layouts = {
+        "title": lambda i: (f"<h1>Title {i}</h1><div class=text><p>{words(i)}</p></div>", [f"Title {i}", words(i)]),
+        "list": lambda i: (f"<div class=a><p>Introduction {i}</p><ul>{items(i)}</ul></div>", [f"Introduction {i}", *[f"Item {k} of {i}, which is rather long" for k in range(9)]]),
+        "copies": lambda i: ("<div><h1>Heading</h1><p>One short paragraph</p></div>", ["Heading", "One short paragraph"]),
+        "articles": lambda i: (f"<article class=lead><p>Lead {i}</p></article><article class=more><p>More {i}</p></article>", [f"Lead {i}", f"More {i}"]),
+        "moved": lambda i: (f"<div class=top>News</div><h1>Title {i}</h1><div class=text><p>{'News' if i == 1 else words(i)}</p></div>", [f"Title {i}", "News" if i == 1 else words(i)]),
+    }
+    rows, expected = [], {}
+    for name, layout in layouts.items():
+        for pages in (1, 4) if name != "moved" else (4,):
+            for i in range(pages):
+                body, texts = layout(i)
+                expected[len(rows)] = "\n\n".join(t.strip() for t in texts)
+                rows.append((len(rows), f"https://{name}{pages}.example/", page(body)))
+    out = {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert out == expected
+
+
 def test_rules_and_reputation(spark):
     urls = ["https://A.Bad.example/x?q", "http://good.example/en/1", "http://x.good.example/en", "no url", None, "https://new.bad.example", "http://good.example#x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
