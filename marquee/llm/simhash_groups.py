@@ -151,11 +151,14 @@ def group_documents(
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents without near-duplicates: of each group the row with the smallest id stays.
+    """The documents without near-duplicates: of each group one row with the smallest id stays.
 
-    Rows that share that id all stay, as do rows with a null id.
+    Rows are told apart by a key of their own, so ids may repeat or be null; a row with a null id stays
+    only where its whole group has none.
     """
-    name = free_name(docs, "first_id")
-    groups = group_documents(docs, id_col, text_col, **options)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(name)).distinct()
-    return docs.join(later, docs[id_col] == later[name], "left_anti")
+    key = free_name(docs, "row_key")
+    rows = saved(docs.withColumn(key, F.monotonically_increasing_id()), "rows")  # saved, as a second run may number rows anew
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    groups = group_documents(rows.select(order.alias("row"), F.col(text_col).alias("text")), "row", "text", **options)
+    first = groups.where("row.key = component_id.key").select(F.col("row.key").alias(key))
+    return rows.join(first, key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -8,6 +8,7 @@ import xxhash
 from helpers import WORD, documents, random_texts
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_near_duplicates, remove_repeated_passages
 from marquee.llm.repeated_passages import remove_repeats
 from marquee.llm.simhash_groups import group_documents, keep_one_of_each, linked_fingerprints
 from marquee.llm.tables import components
@@ -57,6 +58,16 @@ def test_one_of_each_group_stays(spark):
     assert group_documents(docs.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    """Rows that are copies leave one, whose passages then stay, and a text goes only for a copy of its own."""
+    text = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcd"}
+    rows = [(1, text["a"]), (1, text["a"]), (None, text["b"]), (None, text["b"]), (2, text["c"]), (3, text["c"]), (3, text["d"]), (None, text["d"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = remove_repeated_passages(spark, keep_one_of_near_duplicates(spark, docs, ""), "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(1, text["a"]), (None, text["b"]), (2, text["c"]), (3, text["d"])}
+    assert kept.count() == 4
+
+
 def test_components_of_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 50), (7, 7)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
