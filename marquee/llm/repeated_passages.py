@@ -217,29 +217,35 @@ def remove_repeats(
     rows = f"id {kind}, " + ", ".join(f"{k} {v}" for k, v in _ROW.items())
 
     seeds = base.select("id", "text").mapInArrow(_seeds(window, gram), rows)
-    anchor, stretch = Window.partitionBy("key"), Window.partitionBy("key", "whole")
-    whole = (F.col("copies") > 0) & (F.col("same") > 1)
     size = F.col("last") - F.col("first") + 1
     run = F.shiftleft("first", 20).bitwiseOR(F.shiftleft(size, 1))
+    # Counted before they are joined, and saved in between, so that joins can split an anchor that many texts have.
+    anchors = saved(seeds.where("copies > 0").groupBy("key").agg(F.sum("copies").alias("met")).where("met > 1"), "anchors")
+    met = saved(seeds.join(anchors, "key", "left").where("copies = 0 or met is not null").select(*seeds.columns), "seeds")
+    stretches = saved(
+        met.where("copies > 0").groupBy("key", "whole")
+        .agg(F.sum("copies").alias("same"), F.min_by(F.struct("id", "first", "last"), "first").alias("one")),
+        "stretches",
+    )
+    varied = saved(stretches.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "varied")
+    none = F.lit(None).cast("long")
+    whole = F.col("same") > 1
     found = saved(
-        seeds.withColumn("met", F.sum("copies").over(anchor))
-        .withColumn("same", F.sum("copies").over(stretch))
-        .withColumn("place", F.row_number().over(stretch.orderBy("first")))
-        .where("copies = 0 or met > 1")
+        met.where("copies > 0").join(stretches.select("key", "whole", "same"), ["key", "whole"])
         .select(
             "id",
-            F.when(whole | (F.col("copies") == 0), F.col("first")).alias("start"),
-            F.when(whole, F.col("last") + window).when(F.col("copies") == 0, F.col("last")).alias("end"),
-            F.when((F.col("copies") > 0) & (F.col("same") == 1), run.bitwiseOR(F.lit(1)))
-            .when(whole & (F.col("met") > F.col("same")) & (F.col("place") == 1), run)
-            .alias("run"),
-        ),
-        "seeds",
+            F.when(whole, F.col("first")).alias("start"),
+            F.when(whole, F.col("last") + window).alias("end"),
+            F.when(~whole, run.bitwiseOR(F.lit(1))).alias("run"),
+        )
+        .union(met.where("copies = 0").select("id", "first", "last", none))
+        .union(stretches.where(whole).join(varied, "key", "left_semi").select("one.*").select("id", none, none, run)),
+        "found",
     )
     asked = found.where("run is not null").groupBy("id").agg(F.collect_list("run").alias("runs"))
     windows = (
         base.join(asked, "id", "left").select("id", "text", "runs").mapInArrow(_windows(window), rows)
-        .withColumn("same", F.sum("copies").over(anchor))
+        .withColumn("same", F.sum("copies").over(Window.partitionBy("key")))
         .where("copies = 0 or asked and same > 1")
         .select("id", F.col("first").alias("start"), F.when(F.col("copies") == 0, F.col("last")).otherwise(F.col("last") + window).alias("end"))
     )

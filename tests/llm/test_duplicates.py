@@ -9,6 +9,7 @@ from helpers import WORD, documents, random_texts
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_near_duplicates, remove_repeated_passages
+from marquee.llm import repeated_passages
 from marquee.llm.repeated_passages import remove_repeats
 from marquee.llm.simhash_groups import group_documents, keep_one_of_each, linked_fingerprints
 from marquee.llm.tables import components
@@ -88,6 +89,18 @@ def test_repeats_equal_brute_force(spark):
         assert hashlib.sha256(row["text"].encode()).digest() == hashlib.sha256(kept.encode()).digest()
 
 
+def test_common_line_in_many_surroundings(spark, monkeypatch):
+    """Stretches around a common line are counted without gathering them in one window, and only real repeats go."""
+    plans, saved = [], repeated_passages.saved
+    monkeypatch.setattr(repeated_passages, "saved", lambda df, label: plans.append(df._jdf.queryExecution().toString()) or saved(df, label))
+    line = " ".join(f"common{i}" for i in range(30))
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    texts = [f"{own(i)} {line} {own(-i)}" for i in range(1, 60)] + [f"{own(1)} {line} end"]
+    rows = remove_repeats(documents(spark, texts).repartition(8)).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in rows if r["n_removed"]} == {0: 50, 59: 50}
+    assert plans and not any("Window" in p for p in plans)
+
+
 def test_kept_text_keeps_its_lines(spark):
     passage = " ".join(f"w{i}" for i in range(40))
     docs = documents(spark, [f"first  line\n{passage}\nlast\tline ", f"{passage} end", "short  text\n", None])
