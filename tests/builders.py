@@ -1,4 +1,4 @@
-"""Small source tables built row by row for hand-computed cases.
+"""The test-data folders, and small source tables built row by row for hand-computed cases.
 
 Every value here is made up for the tests.
 """
@@ -6,13 +6,20 @@ Every value here is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
+from pathlib import Path
 
 from marquee.sources.schemas import SOURCE_SCHEMAS
 
 T0 = dt.datetime(2023, 1, 1, 0, 0)
 
 
+def data_dir(sf: str) -> str:
+    """A folder of source tables below $TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / sf)
+
+
 def table(spark, name: str, rows: list[dict]):
     """A DataFrame with the declared schema of ``name``; missing values are NULL, last_update T0."""
     schema = SOURCE_SCHEMAS[name]

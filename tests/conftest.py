@@ -1,23 +1,13 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import os
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
 from marquee.session import build_session
 
-sys.path.insert(0, str(Path(__file__).resolve().parent))
-
-
-def data_dir(sf: str) -> str:
-    """A folder of source tables below $TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / sf)
-
 
 @pytest.fixture(scope="session")
 def spark():

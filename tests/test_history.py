@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from builders import table, ts
-from conftest import data_dir
+from builders import data_dir, table, ts
 
 from marquee.plans.current import current_customers
 from marquee.plans.history import customer_history

@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 
 import pytest
-from conftest import data_dir
+from builders import data_dir
 from oracle import normalised
 from pyspark.sql import functions as F
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir
+from builders import data_dir
 from oracle import normalised
 
 from marquee.plans import STRICT

@@ -6,7 +6,7 @@ import contextlib
 import io
 
 import pytest
-from conftest import data_dir
+from builders import data_dir
 
 from marquee.plans import jobs
 

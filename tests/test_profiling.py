@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from conftest import data_dir
+from builders import data_dir
 
 from marquee.plans import profiling
 from marquee.sources.reader import load_sources

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from builders import small_world, ts
-from conftest import data_dir
+from builders import data_dir, small_world, ts
 from pyspark.sql import functions as F
 
 from marquee.plans import jobs
