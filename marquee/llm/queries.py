@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
+    benchmark_overlap,
     host_reputation,
     nearest_codes,
     packing,
@@ -96,3 +97,12 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document under the unigram vocabulary of the piece model."""
     vocabulary = pieces.Vocabulary.load(tokenizer_file("piece_bpe_32k.model"))
     return _table(spark, root, "documents").select("doc_id", pieces.count_tokens(F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and a digest of the items it is from."""
+    found = benchmark_overlap.find_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
