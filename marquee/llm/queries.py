@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     benchmark_overlap,
+    fill_in_middle,
     host_reputation,
     nearest_codes,
     packing,
@@ -19,6 +20,7 @@ from marquee.llm import (
     repeated_passages,
     simhash_groups,
 )
+from marquee.llm.tables import saved
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -106,3 +108,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with digests of the new and the restored text."""
+    stored = saved(fill_in_middle.store_texts(_table(spark, root, "documents")), "frames")
+    return fill_in_middle.rearrange(stored, seed=7).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        fill_in_middle.sha256_of(F.col("frames")).alias("output_sha256"),
+        fill_in_middle.sha256_of(F.col("frames"), F.col("form")).alias("restored_sha256"),
+    )
