@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import saved
 
 _LEVELS = 64  # words up to this length have one letter an edge
+_AHEAD = 3  # edges that an edge is known to be followed by
 _NOT_LETTER = r"[^a-zÀ-ÿ]+"
 
 
@@ -41,17 +42,20 @@ def _step(length: Column) -> Column:
     return F.pow(2, F.greatest(F.ceil(F.log2(length / _LEVELS)), F.lit(0))).cast("int")
 
 
-def _node(prefix: Column, step: Column, backwards: Column) -> Column:
-    return F.xxhash64(prefix, step, backwards)
+def _depths(words: DataFrame, sizes: tuple[int, ...], last: Column) -> DataFrame:
+    """Every word forwards and ``backwards`` as ``letters``, at each level from where its search starts to ``last``.
 
-
-def _both_ways(words: DataFrame) -> DataFrame:
-    """``word`` with its ``letters``, as they are and ``backwards``."""
+    ``sizes`` are the differences in length to the words that search: their step and start count.
+    """
     ways = F.array(
         F.struct(F.lit(False).alias("backwards"), F.col("word").alias("letters")),
         F.struct(F.lit(True).alias("backwards"), F.reverse("word").alias("letters")),
     )
-    return words.select("word", F.length("word").alias("size"), F.explode(ways).alias("way")).select("word", "size", "way.*")
+    steps = F.array_distinct(F.array(*[_step(F.col("size") + d) for d in sizes]))
+    start = F.array_min(F.array(*[_start(F.col("size") + d, F.col("step"), F.col("backwards")) for d in sizes]))
+    each = words.select("word", F.length("word").alias("size"), F.explode(ways).alias("way")).select("word", "size", "way.*")
+    each = each.withColumn("step", F.explode(steps)).withColumn("level", F.explode(F.sequence(start, last.cast("int"))))
+    return each.withColumn("at", F.col("level") * F.col("step"))
 
 
 def _start(size: Column, step: Column, backwards: Column) -> Column:
@@ -60,40 +64,46 @@ def _start(size: Column, step: Column, backwards: Column) -> Column:
     return F.when(backwards, F.floor((size - forwards * step) / step)).otherwise(forwards).cast("int")
 
 
+def _part(start: Column, size: Column | int) -> Column:
+    return F.substring("letters", start + 1, F.lit(size) if isinstance(size, int) else size)
+
+
+def _node(size: Column) -> Column:
+    """The trie's node for the first ``size`` letters."""
+    return F.xxhash64(_part(F.lit(0), size), "step", "backwards")
+
+
 def _edges(words: DataFrame) -> DataFrame:
     """Edges of the tries, from the first level at which a search for a neighbour could need them.
 
-    An edge leads from ``node`` by ``label`` to ``child``; ``found`` is the word that ends there, if any.
+    An edge leads from ``node`` by ``label`` to ``child``; ``after`` is what comes next, so that a join only
+    meets edges worth taking. Where nothing does, the edge ends a word, which is ``found``.
     """
-    steps = F.array_distinct(F.array(*[_step(F.col("size") + d) for d in (-1, 0, 1)]))
-    ways = _both_ways(words).withColumn("step", F.explode(steps))
-    first = F.least(*[_start(F.col("size") + d, F.col("step"), F.col("backwards")) for d in (-1, 0, 1)])
-    last = F.floor((F.col("size") - 1) / F.col("step")).cast("int")
-    each = ways.withColumn("level", F.explode(F.sequence(first, last)))
-    at = F.col("level") * F.col("step")
-    prefix = lambda size: F.substring("letters", F.lit(1), size)
-    return each.select(
-        "level",
-        _node(prefix(at), F.col("step"), F.col("backwards")).alias("node"),
-        F.substring("letters", at + 1, F.col("step")).alias("label"),
-        _node(prefix(at + F.col("step")), F.col("step"), F.col("backwards")).alias("child"),
-        F.when(at + F.col("step") >= F.col("size"), F.col("word")).alias("found"),
-    ).groupBy("level", "node", "label", "child").agg(F.max("found").alias("found")).sortWithinPartitions("level")
+    end = F.col("at") + F.col("step")
+    return _depths(words, (-1, 0, 1), F.floor((F.col("size") - 1) / F.col("step"))).select(
+        "level", _node(F.col("at")).alias("node"), _part(F.col("at"), F.col("step")).alias("label"),
+        _part(end, _AHEAD * F.col("step")).alias("after"), _node(end).alias("child"),
+        F.when(end >= F.col("size"), F.col("word")).alias("found"),
+    ).distinct().sortWithinPartitions("level")
 
 
 def _walked(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """States one level further down. An edit is made where label and word first differ."""
-    here = lambda size: F.substring("letters", F.col("at") + 1, size)
-    size = F.length("label")
-    same = here(size) == F.col("label")
-    edit = lambda used: F.when(
-        ~same & (F.col("edits") == 0) & (F.levenshtein("label", here(size + used)) == 1),
-        F.struct((F.col("at") + size + used).alias("at"), F.lit(1).alias("edits")),
+    """States one level further down, after an edit on this edge or an earlier one.
+
+    A state without an edit tries to replace, to insert and to delete a letter, one with an edit follows
+    the edge that has its letters. Only edges that go on like the rest of the word are met.
+    """
+    move = lambda used: F.struct(
+        F.lit(used).alias("used"), _part(F.col("at") + F.col("step") + used, _AHEAD * F.col("step")).alias("after")
+    )
+    moves = F.when(F.col("edits") == 1, F.array(move(0))).otherwise(F.array(move(0), move(-1), move(1)))
+    met = states.withColumn("move", F.explode(moves)).select("*", "move.*").drop("move").join(edges, ["node", "after"])
+    taken = _part(F.col("at"), F.col("step") + F.col("used"))
+    edited = (F.levenshtein("label", taken, 1) == 1) & ((F.col("used") == 1) | (F.col("label") != _part(F.col("at"), F.col("step"))))
+    return met.where(F.when(F.col("edits") == 1, F.col("label") == taken).otherwise(edited)).select(
+        "word", "letters", "step", (F.col("at") + F.col("step") + F.col("used")).alias("at"), F.col("child").alias("node"),
+        F.lit(1).alias("edits"), "found",
     )
-    moves = F.array(F.when(same, F.struct((F.col("at") + size).alias("at"), F.col("edits"))), edit(0), edit(-1), edit(1))
-    return states.drop("found").join(edges, "node").select(
-        "word", "letters", F.col("child").alias("node"), "found", F.explode(F.filter(moves, lambda m: m.isNotNull())).alias("move")
-    ).select("word", "letters", "node", "found", "move.at", "move.edits").where("at <= length(letters)")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
@@ -102,28 +112,24 @@ def neighbours(words: DataFrame) -> DataFrame:
     One letter is inserted, deleted or replaced; both orders of a pair are returned.
     """
     edges = saved(_edges(words), "edges")
-    step = _step(F.col("size"))
-    level = _start(F.col("size"), step, F.col("backwards"))
-    starts = saved(
-        _both_ways(words).select(
-            level.alias("level"), "word", "letters",
-            _node(F.substring("letters", F.lit(1), level * step), step, F.col("backwards")).alias("node"),
-            F.lit(None).cast("string").alias("found"), (level * step).alias("at"), F.lit(0).alias("edits"),
+    # Without an edit a word follows its own path, so these states are known for every level.
+    fresh = saved(
+        _depths(words, (0,), F.floor(F.col("size") / F.col("step"))).select(
+            "level", "word", "letters", "step", "at", _node(F.col("at")).alias("node"), F.lit(0).alias("edits"),
         ).sortWithinPartitions("level"),
-        "starts",
+        "states",
     )
     first, last = edges.agg(F.min("level"), F.max("level")).first()
     if first is None:
         return words.select("word", F.col("word").alias("near")).limit(0)
-    reached = []
+    reached: list[DataFrame] = []
     for i in range(first, last + 1):
-        states = starts.where(F.col("level") == i).drop("level")
+        states = fresh.where(F.col("level") == i).drop("level")
         if reached:
-            going = (F.col("edits") == 0) | (F.col("at") < F.length("letters"))
-            states = states.union(reached[-1].where(going))
+            states = states.union(reached[-1].where("found is null").drop("found"))
         reached.append(saved(_walked(states, edges.where(F.col("level") == i).drop("level")), "states"))
-    ended = reduce(DataFrame.union, reached).where(F.col("found").isNotNull() & (F.col("at") + 1 == F.length("letters") + F.col("edits")))
-    return ended.select("word", F.col("found").alias("near")).distinct()
+    found = reduce(DataFrame.union, [r.select("word", F.col("found").alias("near")) for r in reached])
+    return found.where("near is not null").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
