@@ -10,6 +10,7 @@ Jobs that store results write below the shared scratch folder
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from marquee.plans.dimensions import (
     dim_store,
 )
 from marquee.plans.facts import fact_payment, fact_rental
+from marquee.plans.increments import IncrementalWarehouse
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
 from marquee.plans.text_delivery import load_text
@@ -546,6 +548,14 @@ def fact_payment_incremental(spark: SparkSession, root: str) -> DataFrame:
     return updater.apply(read_source(spark, root, "rental"), read_source(spark, root, "payment"))
 
 
+def warehouse_refresh_incremental(spark: SparkSession, root: str, opening: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """Load rows from before ``opening`` into a stored warehouse, then apply all others; returns what the last load changed."""
+    wh = IncrementalWarehouse(spark, _state_folder(spark, root, "warehouse"))
+    sources = load_sources(spark, root)
+    wh.load(sources, before=opening)
+    return wh.load(sources)
+
+
 def open_rentals_by_store_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the rental feed into open-copies-per-store counts."""
     return open_rentals_by_store(

@@ -61,8 +61,10 @@ class OutputStore:
         where = self.locations()
         return {name: self.spark.read.parquet(where[name]) for name in names}
 
-    def stage(self, tables: dict[str, DataFrame], order: list[list[str]] | None = None) -> dict[str, str]:
-        """Write ``tables`` to new folders without making them current.
+    def stage(
+        self, tables: dict[str, DataFrame], order: list[list[str]] | None = None, partition_by: str | None = None
+    ) -> dict[str, str]:
+        """Write ``tables`` to new folders, with a part for each ``partition_by`` value, without making them current.
 
         Groups in ``order`` are written one after another, the tables of a
         group concurrently.  Returns name -> folder, for :meth:`commit`.
@@ -72,7 +74,7 @@ class OutputStore:
         folders = {name: f"{self.root}/{name}/run={run}" for name in tables}
         for group in order or [list(tables)]:
             run_all([
-                (name, lambda name=name: tables[name].write.mode("errorifexists").parquet(folders[name]))
+                (name, lambda name=name: tables[name].write.mode("errorifexists").parquet(folders[name], partitionBy=partition_by))
                 for name in group if name in tables
             ])
         return folders
