@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import LENIENT, STRICT, approx, differences, history, profiling, quality, quarantine, reconcile, reports
+from marquee.plans.batches import PaymentBatches
 from marquee.plans.contracts import column_limits, constraint_audit, contract_validation
 from marquee.plans.current import current_customers, current_rentals, distinct_payments
 from marquee.plans.dimensions import (
@@ -35,6 +36,7 @@ from marquee.plans.facts import fact_payment, fact_rental
 from marquee.plans.increments import IncrementalWarehouse
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
+from marquee.plans.residence import revenue_by_residence as _revenue_by_residence
 from marquee.plans.text_delivery import load_text
 from marquee.operators.staging import staged
 from marquee.plans.warehouse import default_warehouse, loaded_warehouse
@@ -482,6 +484,19 @@ def payment_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return classified.select("payment_id", "copies", "reason")
 
 
+def payment_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append each staff member's daily takings to the stored payments, unless one of them breaks the contract."""
+    s = _src(spark, root, "payment", "renter", "staff")
+    batches = PaymentBatches(spark, scratch_path(spark, "outputs", _tag(root), "payment_batches"))
+    return batches.load(distinct_payments(s["payment"]), s["renter"], s["staff"])
+
+
+def revenue_by_residence(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by the city and country where customers lived when they paid, with subtotals."""
+    s = _src(spark, root, "payment", "renter", "city")
+    return _revenue_by_residence(distinct_payments(s["payment"]), s["renter"], s["city"])
+
+
 def rental_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Classify current rentals; clean ones and rejects go to separate tables."""
     s = _src(spark, root, "rental", "inventory", "renter", "staff")
