@@ -11,6 +11,7 @@ foreign keys, NOT NULL columns and the count-of-one defaults.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -276,14 +277,17 @@ _FOREIGN = [
 _COUNT_COLUMNS = {"fact_rental": "rental_count", "fact_payment": "payment_count"}
 
 
-def _repeated(found: DataFrame) -> DataFrame:
-    """One row for each record, from rows with their number ``n``."""
-    once = F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("once")
-    return found.select("table_name", "constraint_name", "column_name", "bad_value", once).drop("once")
+def _each(found: DataFrame, block: int = 10_000) -> DataFrame:
+    """One row for each record, from rows with their number ``n``; a key of many records is spread over tasks."""
+    blocks = found.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / block))))
+    size = F.least(F.lit(block), F.col("n") - F.col("block") * block).cast("int")
+    once = F.explode(F.array_repeat(F.lit(1), size)).alias("once")
+    spread = blocks.repartition("constraint_name", "bad_value", "block")
+    return spread.select("table_name", "constraint_name", "column_name", "bad_value", once).drop("once")
 
 
 def _repeated_keys(wh: Tables) -> list[DataFrame]:
-    """Records whose primary or natural key repeats; each table is grouped by the key as it is."""
+    """Primary and natural keys that repeat, with the number ``n`` of their records."""
     parts = []
     for table, pk in _PRIMARY.items():
         keys = [(f"pk_{table}", pk)]
@@ -291,16 +295,16 @@ def _repeated_keys(wh: Tables) -> list[DataFrame]:
             keys.append((f"uq_{table}_{_NATURAL[table]}", [_NATURAL[table]]))
         for constraint, cols in keys:
             repeated = wh[table].dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-            parts.append(_repeated(repeated.select(
+            parts.append(repeated.select(
                 F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"),
                 F.lit(", ".join(cols)).alias("column_name"),
                 F.concat_ws(", ", *[F.col(c).cast("string") for c in cols]).alias("bad_value"), "n",
-            )))
+            ))
     return parts
 
 
 def _missing_parents(wh: Tables) -> list[DataFrame]:
-    """Records whose foreign key has no parent; keys are counted before they meet the parent's.
+    """Foreign keys without a parent and their number of records, counted before they meet the parent's keys.
 
     A NULL in a required foreign key counts as missing.
     """
@@ -310,10 +314,10 @@ def _missing_parents(wh: Tables) -> list[DataFrame]:
         if nullable:
             keys = keys.where("key is not null")
         missing = keys.join(wh[parent].select(F.col(parent_col).cast("long").alias("key")), "key", "left_anti")
-        parts.append(_repeated(missing.select(
+        parts.append(missing.select(
             F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), F.lit(col).alias("column_name"),
             F.col("key").cast("string").alias("bad_value"), "n",
-        )))
+        ))
     return parts
 
 
@@ -342,7 +346,7 @@ def constraint_audit(wh: Tables) -> DataFrame:
             bad = ~F.coalesce(F.col(count_col) == 1, F.lit(False))
             checks.append((f"ck_{table}_{count_col}", count_col, bad, F.col(count_col)))
         parts.append(_row_violations(wh[table], table, checks))
-    parts += _repeated_keys(wh) + _missing_parents(wh)
+    parts.append(_each(reduce(DataFrame.union, _repeated_keys(wh) + _missing_parents(wh))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

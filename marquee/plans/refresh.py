@@ -25,7 +25,7 @@ from marquee.plans.contracts import constraint_audit, table_validation
 from marquee.plans.outputs import OutputStore
 from marquee.plans.quality import source_quality_gate
 from marquee.plans.reconcile import load_status_lines, reconciliation
-from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, build_tables, prepare_inputs
+from marquee.plans.warehouse import BRIDGES, DIMENSIONS, FACTS, WAREHOUSE_TABLES, Warehouse, build_tables, prepare_inputs
 from marquee.sources.reader import load_sources
 
 
@@ -80,7 +80,9 @@ def refresh_lenient(spark: SparkSession, root: str, wh: Warehouse, report_root:
         folder = wh.stage({name: tables[name]})[name]
         return folder, staged(table_validation(spark.read.parquet(folder), name), f"validation-{name}")
 
-    done = run_all([(name, lambda name=name: write_and_validate(name)) for name in WAREHOUSE_TABLES])
+    done = {}
+    for group in (DIMENSIONS, BRIDGES, FACTS):
+        done |= run_all([(name, lambda name=name: write_and_validate(name)) for name in group])
     folders = {name: folder for name, (folder, _) in done.items()}
     tables = wh.store.read_staged(folders)
     OutputStore(spark, report_root).publish({"validation": reduce(DataFrame.unionByName, [r for _, r in done.values()])})

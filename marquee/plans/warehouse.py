@@ -3,8 +3,8 @@
 ``build_tables`` returns lazy plans for every warehouse table under one
 profile.  :class:`Warehouse` stores tables as Parquet datasets below one
 folder, registers them in a catalog namespace with a comment each, and
-reads them back.  :func:`loaded_warehouse` builds the warehouse for a source
-folder unless one is stored below the shared scratch folder, so reports and
+reads them back.  :func:`loaded_warehouse` opens the one that a refresh stored
+for a source folder, or builds tables to read if there is none, so reports and
 audits read stored tables, in later sessions too.
 """
 
@@ -221,14 +221,18 @@ def default_warehouse(spark: SparkSession, root: str, profile: str = STRICT) ->
 
 
 def loaded_warehouse(spark: SparkSession, root: str, profile: str = STRICT) -> Warehouse:
-    """The stored warehouse for ``root``, whichever session stored it; built only if there is none.
+    """The warehouse that a refresh stored for ``root``, in whichever session.
 
-    A stored warehouse stays as it is until a refresh replaces it.
+    If there is none, because none ran or the last was refused, the tables are
+    built to be read, and kept apart: only a refresh stores a warehouse.
     """
     wh = default_warehouse(spark, root, profile)
-    if not set(WAREHOUSE_TABLES) <= set(wh.locations()):
-        wh.write_all(build_tables(load_sources(spark, root), profile))
-    return wh
+    if set(WAREHOUSE_TABLES) <= set(wh.locations()):
+        return wh
+    unchecked = Warehouse(spark, f"{wh.path}_unchecked", f"{wh.namespace}_unchecked")
+    if not set(WAREHOUSE_TABLES) <= set(unchecked.locations()):
+        unchecked.write_all(build_tables(load_sources(spark, root), profile))
+    return unchecked
 
 
 __all__ = [

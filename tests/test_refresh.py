@@ -6,11 +6,11 @@ import pytest
 from builders import data_dir, small_world, ts
 from pyspark.sql import functions as F
 
-from marquee.plans import jobs
-from marquee.plans.contracts import constraint_audit
+from marquee.plans import LENIENT, jobs
+from marquee.plans.contracts import _each, constraint_audit
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import ConstraintViolation, refresh_lenient, refresh_strict
-from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from marquee.plans.warehouse import WAREHOUSE_TABLES, Warehouse, default_warehouse
 from marquee.sources.reader import load_sources
 
 
@@ -42,6 +42,23 @@ def test_lenient_refresh_is_all_or_nothing(spark, scratch):
     assert report.where(F.col("status") == "FAIL").count() > 0
 
 
+def test_a_report_does_not_store_what_a_refresh_refused(spark, scratch):
+    for name, df in small_world(spark, rental=[
+        {"rental_id": 1, "rental_date": ts(1), "inventory_id": 1, "customer_id": 1, "staff_id": 1}
+    ]).items():
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    assert not any(r.loaded for r in jobs.warehouse_refresh_lenient(spark, scratch).collect())  # a status of 2
+    assert jobs.report_pack_lenient(spark, scratch).count() > 0
+    assert default_warehouse(spark, scratch, LENIENT).locations() == {}
+
+
+def test_a_key_of_many_records_is_listed_for_each(spark):
+    found = spark.createDataFrame([("t", "fk", "c", "7", 25), ("t", "fk", "c", None, 10), ("t", "pk", "c", "7", 1)],
+                                  "table_name string, constraint_name string, column_name string, bad_value string, n long")
+    rows = _each(found, block=10).groupBy("constraint_name", "bad_value").count().collect()
+    assert {tuple(r) for r in rows} == {("fk", "7", 25), ("fk", None, 10), ("pk", "7", 1)}
+
+
 def test_constraint_violation_stops_strict_refresh(spark, scratch, monkeypatch):
     import marquee.plans.refresh as refresh
 
