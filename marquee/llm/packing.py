@@ -3,13 +3,14 @@
 A task packs its documents in rounds of a bounded number of tokens. Whole windows are cut off long
 documents first. For the lengths that remain, combinations of two or three that fill a window exactly are
 enumerated, and non-negative least squares finds how often to repeat each so that together they use up
-the round's histogram of lengths. The rounded counts are packed as whole pieces; what is left over is
-laid end to end and cut at the window's edge, and its open end goes to the next round. Nothing is
+the round's histogram of lengths. The patterns are used in the order of their counts, each as often as its
+rounded count and at least once, while their lengths last. What is left over is laid end to end and cut at the window's edge, and its open end goes to the next round. Nothing is
 shuffled, and memory does not grow with the input.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,6 @@ from itertools import islice
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -48,6 +48,9 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        normalizer = json.loads(definition).get("normalizer") or {}
+        # Where the tokenizer lower-cases, words that differ by the case of a-z are one.
+        self.lowers = any(n["type"] == "Lowercase" for n in normalizer.get("normalizers", [normalizer]) if n)
         self.numbers = _Numbers()
         self.starts = self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, "<u4")
@@ -70,6 +73,8 @@ class WordIds:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         known = len(self.numbers)
+        if self.lowers:
+            texts = [text.lower() for text in texts]  # of bytes, so only A-Z change
         numbers = [np.array([*map(self.numbers.__getitem__, text.split())], np.int64) for text in texts]
         new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
         if new:
@@ -109,7 +114,7 @@ def combinations_filling(lengths: np.ndarray, window: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, 3), np.int64)
 
 
-def repeat_counts(patterns: np.ndarray, histogram: np.ndarray, steps: int = 60) -> np.ndarray:
+def repeat_counts(patterns: np.ndarray, histogram: np.ndarray, steps: int = 25) -> np.ndarray:
     """How often to use each pattern: non-negative x with the least squared error of A x against the histogram.
 
     Column p of A counts the lengths in pattern p. Solved by multiplicative updates, which keep x from
@@ -137,12 +142,20 @@ def plan_round(lengths: np.ndarray, window: int) -> tuple[list[list[int]], list[
         by_length.setdefault(length, []).append(place)
     groups = []
     patterns = combinations_filling(np.fromiter(by_length, np.int64, len(by_length)), window)
+    left = np.bincount(lengths, minlength=window + 1)
     if len(patterns):
-        counts = np.rint(repeat_counts(patterns, np.bincount(lengths, minlength=window + 1))).astype(int)
-        for p in np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]:
-            parts = [x for x in patterns[p].tolist() if x]
-            free = min(len(by_length[x]) // parts.count(x) for x in parts)
-            groups += [[by_length[x].pop() for x in parts] for _ in range(min(free, counts[p]))]
+        counts = repeat_counts(patterns, left)
+        left[0] = len(lengths)  # an empty piece never runs out
+        patterns = patterns[np.argsort(-counts, kind="stable")]
+        counts = np.maximum(1, np.rint(np.sort(counts)[::-1])).astype(int)
+        for at in range(0, len(patterns), 500):
+            some = slice(at, at + 500)
+            for p in np.flatnonzero((left[patterns[some]] > 0).all(1)) + at:
+                parts = [x for x in patterns[p].tolist() if x]
+                times = min(counts[p], *(len(by_length[x]) // parts.count(x) for x in parts))
+                groups += [[by_length[x].pop() for x in parts] for _ in range(times)]
+                for x in parts:
+                    left[x] = len(by_length[x])
     return groups, [place for length in sorted(by_length, reverse=True) for place in by_length[length]]
 
 
@@ -274,7 +287,8 @@ def pack(
 def ids_checksum(ids_col: str = "ids"):
     """Column with the CRC-32 of a list of ids, each as four bytes, lowest first."""
 
-    def of_batch(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in ids], dtype="int64")
+    def of_batch(ids: pa.Array) -> pa.Array:
+        values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
-    return F.pandas_udf(of_batch, "long")(F.col(ids_col))
+    return F.arrow_udf(of_batch, "long")(F.col(ids_col))
