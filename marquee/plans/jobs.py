@@ -15,11 +15,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.plans import LENIENT, STRICT, approx, differences, history, profiling, quality, quarantine, reconcile, reports
+from marquee.plans.activity import monthly_renters, renters_by_period
 from marquee.plans.batches import PaymentBatches
 from marquee.plans.contracts import column_limits, constraint_audit, contract_validation
 from marquee.plans.current import current_customers, current_rentals, distinct_payments
+from marquee.plans.damaged_lines import load_lines
 from marquee.plans.dimensions import (
     bridge_film_actor as _bridge_film_actor,
     bridge_film_category as _bridge_film_category,
@@ -37,6 +40,7 @@ from marquee.plans.increments import IncrementalWarehouse
 from marquee.plans.outputs import OutputStore
 from marquee.plans.refresh import refresh_lenient, refresh_strict
 from marquee.plans.residence import revenue_by_residence as _revenue_by_residence
+from marquee.plans.stock import payback, stock_need
 from marquee.plans.text_delivery import load_text
 from marquee.operators.staging import staged
 from marquee.plans.warehouse import default_warehouse, loaded_warehouse
@@ -265,6 +269,11 @@ def text_load(spark: SparkSession, root: str, delivered: dict[str, DataFrame]) -
     return load_text(delivered, _store(spark, root, "text_delivery"))
 
 
+def damaged_lines_load(spark: SparkSession, root: str, lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Store the good lines of a delimited text file in their declared types, and the broken ones with what is wrong."""
+    return load_lines(lines, schema, _store(spark, root, "damaged_lines"))
+
+
 # ---------------------------------------------------------------- source profiling
 
 def _all_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -417,6 +426,22 @@ def film_utilisation(spark: SparkSession, root: str) -> DataFrame:
     return reports.film_utilisation(current_rentals(s["rental"]), s["inventory"])
 
 
+def film_stock_need(spark: SparkSession, root: str) -> DataFrame:
+    """Most copies out at once and days without any left, per store and film, up to 2024-01-31."""
+    s = _src(spark, root, "rental", "inventory")
+    return stock_need(current_rentals(s["rental"]), s["inventory"])
+
+
+def film_payback(spark: SparkSession, root: str) -> DataFrame:
+    """What each film's copies cost and earned, and the day on which they had paid for themselves."""
+    return payback(_strict(spark, root), read_source(spark, root, "inventory"))
+
+
+def active_renters_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store a bitmap of renting customers per store and month, and count customers of all longer periods from those."""
+    return renters_by_period(_publish_one(spark, root, "monthly_renters", monthly_renters(_strict(spark, root))))
+
+
 def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Customers who keep renting, by the month of their first rental."""
     return reports.retention_cohorts(_strict(spark, root))
