@@ -25,11 +25,11 @@ def test_main_text_without_surroundings(spark):
 
 
 def test_wrapper_finds_what_changes(spark):
-    """Pages without an article: the template's texts are the same on all of them."""
+    """Pages without an article: the template's texts are the same on all of them, the greeting beside the story too."""
     body = lambda i: f"<div id=top>Our site</div><div class=box><p>Welcome to all</p><p>Story {i} with many words of its own</p><p>More of {i}</p></div><div>All rights</div>"
     rows = [(i, "https://b.example/", page(body(i))) for i in range(5)]
     out = {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert out[3] == "Welcome to all\n\nStory 3 with many words of its own\n\nMore of 3"
+    assert out[3] == "Story 3 with many words of its own\n\nMore of 3"
 
 
 def test_no_part_of_the_main_text_is_lost(spark):
@@ -54,6 +54,33 @@ def test_no_part_of_the_main_text_is_lost(spark):
     assert out == expected
 
 
+def test_names_are_weak_evidence(spark):
+    """What holds the main text does not surround it, and texts of the template are those that all pages share."""
+    words = lambda i: (f"Story {i} " + "with many words of its own " * 20).strip()
+    notice = "This notice is on every page of the host and says nothing about the story. " * 4
+    form = '<form id="aspnetForm"><input type="hidden" name="s">{}</form>'
+    layouts = {
+        "layout": lambda i: (f'<div class="layout with-sidebar"><div class="sidebar"><p>No</p></div><article><p>{words(i)}</p></article></div>', [words(i)]),
+        "marked": lambda i: (f'<div class="menu"><div class="related"><article><p>No</p></article></div><article><p>{words(i)}</p></article></div>', [words(i)]),
+        "comments": lambda i: (f'<article><p>{words(i)}</p></article><div class="comments-area"><article><p>No</p></article></div>', [words(i)]),
+        "form": lambda i: (form.format(f"<div><p>{words(i)}</p></div>"), [words(i)]),
+        "search": lambda i: (form.format(f"<nav>No</nav><input type=text><article><p>{words(i)}</p><form>Your mail <input></form></article>"), [words(i)]),
+        "work": lambda i: (f'<article><p>{words(i)}</p><section class="related-work"><p>Others</p></section><section class="related-posts">No</section></article>', [words(i), "Others"]),
+        "abstract": lambda i: (f"<div><h1>Title {i}</h1><h2>Abstract</h2><p>{words(i)}</p></div>", [f"Title {i}", "Abstract", words(i)]),
+        "notice": lambda i: (f"<div><p>{notice}</p><p>{words(i)}</p></div>", [words(i)]),
+        "versions": lambda i: (f"<h1>Version {i}</h1><div><p>{words(0)}</p><p>{words(1)}</p></div>", [f"Version {i}", words(0), words(1)]),
+    }
+    rows, expected = [], {}
+    for name, layout in layouts.items():
+        for pages in (1, 2, 4) if name != "notice" else (2, 4):
+            for i in range(pages):
+                body, texts = layout(i)
+                expected[len(rows)] = (name, pages, "\n\n".join(texts))
+                rows.append((len(rows), f"https://{name}{pages}.example/", page(body)))
+    out = {r["page_id"]: r["text"] for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: (*expected[i][:2], text) for i, text in out.items()} == expected
+
+
 def test_rules_and_reputation(spark):
     urls = ["https://A.Bad.example/x?q", "http://good.example/en/1", "http://x.good.example/en", "no url", None, "https://new.bad.example", "http://good.example#x"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
