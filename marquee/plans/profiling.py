@@ -1,7 +1,7 @@
 """Profiling of source tables: sizes, repeated rows, NULLs and column types.
 
 Per table, everything a report needs comes from one plan: either a single
-aggregate (NULL and value counts) or a grouping on all columns followed by
+aggregate (NULL and value counts) or a grouping on a hash of the row followed by
 an aggregate (distinct and repeated rows, with NULL counts weighted by the
 group sizes), so each table is scanned once.  The per-table results are
 stacked into one frame, so a profile of all tables is one Spark job.
@@ -10,6 +10,7 @@ stacked into one frame, so a profile of all tables is one Spark job.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -46,14 +47,28 @@ def _null_column_list(names: list[str], counts: list[Column]) -> Column:
     return F.when(F.size(present) > 0, text).otherwise(F.lit(NO_NULL_COLUMNS))
 
 
+def _distinct_rows(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """A row per distinct row of ``df`` with its number ``_n``, and whether each column is NULL in it.
+
+    Rows are told apart by a 128-bit hash and by which of their columns are
+    NULL, so the shuffle carries a few numbers however wide the table is.
+    """
+    cols = [F.col(c) for c in df.columns]
+    masks = []
+    for start in range(0, len(cols), 63):
+        bits = [F.when(c.isNull(), F.lit(1 << i)).otherwise(0).cast("long") for i, c in enumerate(cols[start : start + 63])]
+        masks.append(reduce(lambda x, y: x.bitwiseOR(y), bits).alias(f"_m{start // 63}"))
+    hashes = [F.xxhash64(*cols).alias("_h0"), F.xxhash64(F.lit("second"), *cols).alias("_h1")]
+    grouped = df.select(*hashes, *masks).groupBy("_h0", "_h1", *[f"_m{i}" for i in range(len(masks))]).agg(F.count(F.lit(1)).alias("_n"))
+    is_null = [F.col(f"_m{i // 63}").bitwiseAND(F.lit(1 << i % 63)) != 0 for i in range(len(cols))]
+    return grouped, is_null
+
+
 def table_profile(df: DataFrame, table: str) -> DataFrame:
     """rows, duplicates, null_cells, null_pct and null_columns of one table."""
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    null_counts = [
-        F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(f"_z{i}")
-        for i, c in enumerate(cols)
-    ]
+    grouped, is_null = _distinct_rows(df)
+    null_counts = [F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).alias(f"_z{i}") for i, missing in enumerate(is_null)]
     stats = grouped.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -82,7 +97,7 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """distinct_rows and duplicate_rows (rows minus distinct rows) per table; NULLs compare equal."""
     parts = []
     for name, df in tables.items():
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        grouped, _ = _distinct_rows(df)
         parts.append(grouped.agg(
             F.count(F.lit(1)).alias("distinct_rows"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows")
         ).select(

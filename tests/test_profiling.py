@@ -50,3 +50,15 @@ def test_preview_is_bounded_and_typed(spark):
     rows = profiling.table_preview(df, "rental", n=3).collect()
     assert len(rows) == 3 * len(df.columns)
     assert {r.row_number for r in rows} == {1, 2, 3}
+
+
+def test_rows_are_told_apart_by_what_is_missing(spark):
+    """Wide rows, equal ones and ones that differ only in which column is NULL; the plan shuffles no text."""
+    wide = ", ".join(f"c{i} string" for i in range(70))
+    row = lambda at: tuple("a" if i == at else None for i in range(70))
+    df = spark.createDataFrame([row(0), row(1), row(69), row(69), row(None), row(None), row(None)], wide)
+    assert [tuple(r) for r in profiling.duplicate_rows({"t": df}).collect()] == [("t", 4, 3)]
+    profile = profiling.table_profile(df, "t").first()
+    assert (profile.rows, profile.duplicates, profile.null_cells) == (7, 3, 486) and "c69 (5)" in profile.null_columns
+    plan = profiling.duplicate_rows({"t": df})._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [_h0" in plan and "Aggregate [c0" not in plan
