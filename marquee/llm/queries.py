@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,13 @@ from marquee.llm import (
     pseudonyms,
     quality_ledger,
     repeated_passages,
+    reputation_report,
+    rule_report,
     simhash_groups,
 )
 from marquee.llm.tables import saved
+from marquee.plans.outputs import OutputStore
+from marquee.session import scratch_path
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -118,3 +123,14 @@ def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
         fill_in_middle.sha256_of(F.col("frames")).alias("output_sha256"),
         fill_in_middle.sha256_of(F.col("frames"), F.col("form")).alias("restored_sha256"),
     )
+
+
+def quality_rule_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that each quality rule rejects, and those that it alone rejects."""
+    place = scratch_path(spark, "outputs", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:10], "text_quality")
+    return rule_report.stored_rejections(_table(spark, root, "documents"), OutputStore(spark, place))
+
+
+def host_reputation_report(spark: SparkSession, root: str) -> DataFrame:
+    """How bad the judged pages of each host, registered domain and suffix are."""
+    return reputation_report.report(_table(spark, root, "web_page"), _table(spark, root, "web_suffix"))
