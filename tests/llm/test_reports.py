@@ -11,7 +11,7 @@ from marquee.llm.reputation_report import beta_quantile, plain_host, report
 from marquee.llm.rule_report import LEDGER, STOP_WORDS, failed_rules, rejections, stored_rejections
 from marquee.plans.outputs import OutputStore
 
-SPACE = "\t-\r \x85\xa0  -     　"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def broken(text, lang):
@@ -36,7 +36,7 @@ def broken(text, lang):
 
 def test_rules_equal_plain_counts(spark, scratch):
     good = "The quick words of a text that have letters\n" + " ".join(f"wörter{i}" for i in range(60))
-    texts = [*random_texts(20), good, good.replace("\n", "　\xa0\x85"), good + " #" * 9, good + " …#" * 9, "• a...\n- b\n* c…\n\n  \n", "x\n" * 60, "1 2 3 " * 30, "word " * 100_001]
+    texts = [*random_texts(20), good, good.replace("\n", "\u3000\xa0\x85"), good + " #" * 9, good + " …#" * 9, "• a...\n- b\n* c…\n\n  \n", "x\n" * 60, "1 2 3 " * 30, "word " * 100_001]
     rows = [(i, t, lang, "z") for i, (t, lang) in enumerate((t, lang) for t in texts for lang in ("en", "de", None))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, failed string").repartition(4)
     want = [broken(t, lang) for _, t, lang, _ in rows]
