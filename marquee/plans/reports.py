@@ -556,7 +556,8 @@ def film_utilisation(rentals: DataFrame, inventory: DataFrame, as_of: dt.date =
     per_copy = spans.select("inventory_id", "month", F.explode("days").alias("day")).distinct().groupBy("inventory_id", "month").count()
     rented = per_copy.join(inventory, "inventory_id").groupBy("film_id", "month").agg(F.sum("count").alias("rented_days"))
     first = F.trunc(F.min(day("rental_date")), "month")
-    months = F.sequence(F.lit(rentals.agg(first).first()[0]).cast("date"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    begin = F.lit(rentals.agg(first).first()[0]).cast("date")
+    months = F.when(begin <= last, F.sequence(begin, F.trunc(last, "month"), F.expr("interval 1 month")))  # none if all rentals are later
     copies = inventory.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies")).withColumn("month", F.explode(months))
     available = F.col("copies") * F.dayofmonth(F.last_day("month"))
     rented_days = F.coalesce("rented_days", F.lit(0))

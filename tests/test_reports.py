@@ -95,6 +95,7 @@ def test_utilisation_counts_days_of_copies_once(spark):
         (1, 2023, 1): (2, 2, 62, 2 / 62), (1, 2023, 2): (2, 2, 56, 2 / 56), (1, 2023, 3): (2, 0, 62, 0.0),
         (2, 2023, 1): (1, 0, 31, 0.0), (2, 2023, 2): (1, 2, 28, 2 / 28), (2, 2023, 3): (1, 2, 31, 2 / 31),
     }
+    assert R.film_utilisation(world["rental"], world["inventory"], dt.date(2022, 12, 31)).count() == 0
 
 
 def test_cohorts_by_first_month(spark):
