@@ -61,16 +61,19 @@ TABLE_COMMENTS = {
 def prepare_inputs(sources: dict[str, DataFrame], materialise: bool = False) -> dict[str, DataFrame]:
     """Current rentals, current customers and distinct payments, shared by several tables.
 
-    With ``materialise`` the current rentals (a shuffle of the largest table)
-    are stored once instead of being recomputed by every consumer.
+    With ``materialise`` the current rentals and distinct payments (shuffles of
+    the largest tables) are stored once instead of being recomputed by every
+    consumer.
     """
     rentals = current_rentals(sources["rental"])
+    payments = distinct_payments(sources["payment"].drop("last_update"))
     if materialise:
         rentals = staged(rentals, "current-rentals")
+        payments = staged(payments, "distinct-payments")
     return {
         "rentals": rentals,
         "customers": current_customers(sources["renter"]),
-        "payments": distinct_payments(sources["payment"]),
+        "payments": payments,
     }
 
 
@@ -231,7 +234,8 @@ def loaded_warehouse(spark: SparkSession, root: str, profile: str = STRICT) -> W
         return wh
     unchecked = Warehouse(spark, f"{wh.path}_unchecked", f"{wh.namespace}_unchecked")
     if not set(WAREHOUSE_TABLES) <= set(unchecked.locations()):
-        unchecked.write_all(build_tables(load_sources(spark, root), profile))
+        sources = load_sources(spark, root)
+        unchecked.write_all(build_tables(sources, profile, prepare_inputs(sources, materialise=True)))
     return unchecked
 
 

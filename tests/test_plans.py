@@ -8,7 +8,7 @@ import io
 import pytest
 from builders import data_dir
 
-from marquee.plans import jobs
+from marquee.plans import jobs, warehouse
 
 # Jobs over growing tables; one-row summaries, which cross-join single-row aggregates, are left out.
 CHECKED = [
@@ -37,3 +37,21 @@ def test_report_filter_and_columns_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(is_returned), EqualTo(is_returned,0)" in plan
     fact_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "is_returned" in line]
     assert fact_scan and "days_overdue" not in fact_scan[0]
+
+
+def test_tables_built_to_be_read_share_stored_inputs(spark, monkeypatch):
+    """Rentals and payments are brought down to one row per id once, not by each table that reads them."""
+    seen = {}
+
+    class Stop(Exception):
+        pass
+
+    def stop(sources, profile, prepared=None):
+        seen.update(prepared or {})
+        raise Stop
+
+    monkeypatch.setattr(warehouse, "build_tables", stop)
+    monkeypatch.setattr(warehouse.Warehouse, "locations", lambda self: {})
+    with pytest.raises(Stop):
+        warehouse.loaded_warehouse(spark, data_dir("sf0.001"))
+    assert seen and all("Aggregate" not in _plan(seen[name]) for name in ("rentals", "payments"))
