@@ -66,7 +66,7 @@ def _current(name: str, rows: DataFrame) -> DataFrame:
     if name == "payment":
         return distinct_payments(rows)
     keys = rows.columns[:2] if name in ("film_category", "film_actor") else rows.columns[:1]
-    return latest_by_key(rows, keys, [F.col("last_update")]).select(*rows.columns)
+    return latest_by_key(rows, keys, ["last_update"]).select(*rows.columns)
 
 
 def natural(name: str, table: DataFrame, dims: Tables) -> DataFrame:

@@ -6,9 +6,10 @@ import contextlib
 import io
 
 import pytest
-from builders import data_dir
+from builders import data_dir, small_world
 
 from marquee.plans import jobs, warehouse
+from marquee.plans.current import current_rentals
 
 # Jobs over growing tables; one-row summaries, which cross-join single-row aggregates, are left out.
 CHECKED = [
@@ -55,3 +56,10 @@ def test_tables_built_to_be_read_share_stored_inputs(spark, monkeypatch):
     with pytest.raises(Stop):
         warehouse.loaded_warehouse(spark, data_dir("sf0.001"))
     assert seen and all("Aggregate" not in _plan(seen[name]) for name in ("rentals", "payments"))
+
+
+def test_latest_version_carries_each_column_once(spark):
+    """What is sorted and shuffled to find current rentals holds no column twice."""
+    rental = small_world(spark)["rental"]
+    partial = next(line for line in _plan(current_rentals(rental)).splitlines() if "partial_max(struct(" in line)
+    assert partial.count("last_update#") == partial.count("return_date#") == 1
