@@ -425,10 +425,10 @@ def category_monthly_trend(wh: Tables) -> DataFrame:
     )
     paid = (
         wh["fact_payment"].where(F.col("rental_id").isNotNull())
-        .groupBy("rental_id", "date_key").agg(F.sum("payment_amount").alias("amount"))
-        .join(wh["fact_rental"].select("rental_id", "film_key"), "rental_id")
+        .select("rental_id", "date_key", "payment_amount")
+        .join(wh["fact_rental"].select("rental_id", "film_key"), "rental_id")  # one rental each, so none is multiplied
         .join(dates, "date_key")
-        .groupBy("film_key", "year", "month_number").agg(F.sum("amount").alias("amount"))
+        .groupBy("film_key", "year", "month_number").agg(F.sum("payment_amount").alias("amount"))
     )
     per_film = rentals.join(paid, ["film_key", "year", "month_number"], "full")
     return (

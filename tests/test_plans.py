@@ -63,3 +63,10 @@ def test_latest_version_carries_each_column_once(spark):
     rental = small_world(spark)["rental"]
     partial = next(line for line in _plan(current_rentals(rental)).splitlines() if "partial_max(struct(" in line)
     assert partial.count("last_update#") == partial.count("return_date#") == 1
+
+
+@pytest.mark.parametrize("name", ["category_monthly_trend"])
+def test_payments_meet_their_rentals_without_a_sum_per_rental(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys ")]
+    assert keys and not [line for line in keys if "[rental_id#" in line]
