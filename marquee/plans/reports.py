@@ -51,19 +51,9 @@ def top_films_by_rentals(wh: Tables, k: int = 10) -> DataFrame:
 
 
 def _revenue_by_rented_film(wh: Tables) -> DataFrame:
-    per_rental = (
-        wh["fact_payment"].where(F.col("rental_id").isNotNull())
-        .groupBy("rental_id")
-        .agg(F.sum("payment_amount").alias("amount"), F.count(F.lit(1)).alias("payments"))
-    )
-    return (
-        per_rental.join(wh["fact_rental"].select("rental_id", "film_key"), "rental_id")
-        .groupBy("film_key")
-        .agg(
-            F.sum("amount").cast("decimal(22,2)").alias("total_revenue"),
-            F.sum("payments").alias("total_payments"),
-        )
-    )
+    # A payment has one rental, so the join multiplies none; few rentals have several, so summing up per rental saves nothing.
+    paid = wh["fact_payment"].where(F.col("rental_id").isNotNull()).select("rental_id", "payment_amount")
+    return _revenue_by(paid.join(wh["fact_rental"].select("rental_id", "film_key"), "rental_id"), "film_key")
 
 
 def top_films_by_revenue(wh: Tables, k: int = 10, own_film: bool = False) -> DataFrame:

@@ -65,7 +65,7 @@ def test_latest_version_carries_each_column_once(spark):
     assert partial.count("last_update#") == partial.count("return_date#") == 1
 
 
-@pytest.mark.parametrize("name", ["category_monthly_trend"])
+@pytest.mark.parametrize("name", ["category_monthly_trend", "rpt_top_films_by_revenue"])
 def test_payments_meet_their_rentals_without_a_sum_per_rental(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     keys = [line for line in plan.splitlines() if line.startswith("Keys ")]
