@@ -530,9 +530,9 @@ def film_utilisation(rentals: DataFrame, inventory: DataFrame, as_of: dt.date =
     """Days that a film's copies were out, per month, against the days that they could have been.
 
     A copy is out from the rental day up to the day before its return, or
-    through ``as_of``. Each stay is first cut into months, so a long one is a
-    few rows; days are compared only within one copy's month, where overlaps
-    count once.
+    through ``as_of``. Each stay is cut into months, and its days in a month are
+    the bits of one number, so overlapping stays of a copy are united by OR and
+    no day is ever a row.
     """
     day = lambda c: F.col(c).cast("date")
     last = F.lit(as_of)
@@ -541,10 +541,12 @@ def film_utilisation(rentals: DataFrame, inventory: DataFrame, as_of: dt.date =
         .select("inventory_id", day("rental_date").alias("start"), F.least(F.coalesce(F.date_sub(day("return_date"), 1), last), last).alias("end"))
         .where("start <= end")
         .withColumn("month", F.explode(F.expr("sequence(trunc(start, 'month'), trunc(end, 'month'), interval 1 month)")))
-        .withColumn("days", F.sequence(F.greatest("start", "month"), F.least(F.col("end"), F.last_day("month"))))
+        .withColumn("from_day", F.dayofmonth(F.greatest("start", "month")))
+        .withColumn("to_day", F.dayofmonth(F.least(F.col("end"), F.last_day("month"))))
     )
-    per_copy = spans.select("inventory_id", "month", F.explode("days").alias("day")).distinct().groupBy("inventory_id", "month").count()
-    rented = per_copy.join(inventory, "inventory_id").groupBy("film_id", "month").agg(F.sum("count").alias("rented_days"))
+    days = F.expr("shiftleft(2L, to_day) - shiftleft(1L, from_day)")  # bits from_day to to_day
+    per_copy = spans.groupBy("inventory_id", "month").agg(F.bit_count(F.bit_or(days)).cast("long").alias("days"))
+    rented = per_copy.join(inventory, "inventory_id").groupBy("film_id", "month").agg(F.sum("days").alias("rented_days"))
     first = F.trunc(F.min(day("rental_date")), "month")
     begin = F.lit(rentals.agg(first).first()[0]).cast("date")
     months = F.when(begin <= last, F.sequence(begin, F.trunc(last, "month"), F.expr("interval 1 month")))  # none if all rentals are later

@@ -9,6 +9,7 @@ import pytest
 from builders import data_dir, small_world
 
 from marquee.plans import jobs, warehouse
+from marquee.plans import reports as R
 from marquee.plans.current import current_rentals
 
 # Jobs over growing tables; one-row summaries, which cross-join single-row aggregates, are left out.
@@ -70,3 +71,10 @@ def test_payments_meet_their_rentals_without_a_sum_per_rental(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     keys = [line for line in plan.splitlines() if line.startswith("Keys ")]
     assert keys and not [line for line in keys if "[rental_id#" in line]
+
+
+def test_days_of_rentals_are_no_rows(spark):
+    """Utilisation cuts a stay into months, and never into days."""
+    world = small_world(spark)
+    plan = _plan(R.film_utilisation(world["rental"], world["inventory"]))
+    assert "explode(days" not in plan and "bit_or(" in plan
