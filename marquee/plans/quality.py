@@ -65,8 +65,11 @@ def return_before_rental(rentals: DataFrame) -> DataFrame:
 
 
 def nonpositive_payment(payments: DataFrame) -> DataFrame:
-    """DQ-03: payments (each id once) with an amount of zero or less."""
-    return payments.where(F.col("amount") <= 0).select(
+    """DQ-03: payments (each id once) with an amount of zero or less.
+
+    Copies are dropped among the violations, not among all payments.
+    """
+    return distinct_payments(payments.where(F.col("amount") <= 0)).select(
         *_tag("DQ-03"), "payment_id", "customer_id",
         F.col("amount").cast("decimal(12,2)").alias("amount"), "payment_date",
     )
@@ -80,11 +83,15 @@ def unknown_inventory(rentals: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def unknown_payer_or_staff(payments: DataFrame, renter: DataFrame, staff: DataFrame) -> DataFrame:
-    """DQ-05: payments naming a customer in no renter row or an unknown staff member."""
+    """DQ-05: payments (each id once) naming a customer in no renter row or an unknown staff member.
+
+    Copies are dropped among the violations, not among all payments.
+    """
     joined = payments.join(_ids(renter, "customer_id", "_known_customer"), "customer_id", "left").join(
         _ids(staff, "staff_id", "_known_staff"), "staff_id", "left"
     )
-    return joined.where(F.col("_known_customer").isNull() | F.col("_known_staff").isNull()).select(
+    unknown = joined.where(F.col("_known_customer").isNull() | F.col("_known_staff").isNull())
+    return distinct_payments(unknown).select(
         *_tag("DQ-05"), "payment_id", "customer_id", "staff_id"
     )
 
@@ -147,7 +154,7 @@ def negative_duration(rentals: DataFrame) -> DataFrame:
     )
 
 
-# Tables that each source rule reads, and the rule itself on current rentals, distinct payments and the rest.
+# Tables that each source rule reads, and the rule itself on current rentals and the rest.
 SOURCE_RULES = {
     "DQ-01": (("rental",), lambda t: rental_date_missing(t["rental"])),
     "DQ-02": (("rental",), lambda t: return_before_rental(t["rental"])),
@@ -175,8 +182,6 @@ def source_rule_results(src: Sources, rentals: DataFrame | None = None) -> dict[
     tables = dict(src)
     if rentals is not None or "rental" in src:
         tables["rental"] = rentals if rentals is not None else current_rentals(src["rental"])
-    if "payment" in src:
-        tables["payment"] = distinct_payments(src["payment"])
     return {rule: check(tables) for rule, (names, check) in SOURCE_RULES.items() if all(n in tables for n in names)}
 
 

@@ -78,3 +78,11 @@ def test_days_of_rentals_are_no_rows(spark):
     world = small_world(spark)
     plan = _plan(R.film_utilisation(world["rental"], world["inventory"]))
     assert "explode(days" not in plan and "bit_or(" in plan
+
+
+@pytest.mark.parametrize("name", ["dq_nonpositive_payment", "dq_unknown_payer_or_staff"])
+def test_copies_are_dropped_among_violations_only(spark, name):
+    """Payments are filtered before they are brought down to one row per id."""
+    tree = _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).split("\n\n")[0]
+    order = [line for line in tree.splitlines() if "Filter" in line or "Aggregate" in line]
+    assert "Aggregate" in order[0] and "Filter" in order[-1]
