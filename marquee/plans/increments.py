@@ -83,11 +83,16 @@ def natural(name: str, table: DataFrame, dims: Tables) -> DataFrame:
 
 
 def changes(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame:
-    """One row with the numbers of keys ``inserted``, ``updated`` and ``deleted`` between two tables with unique keys."""
+    """One row with the numbers of keys ``inserted``, ``updated`` and ``deleted`` between two tables with unique keys.
+
+    Other values are compared by a 64-bit hash of the row, so only that is shuffled.
+    """
     values = sorted(c for c in before.columns if c not in keys)
-    packed = lambda df, side: df.select(*keys, F.struct(F.lit(side).alias("_"), *values).alias(f"_{side}"))
+    # A hash passes over NULLs, so it also takes in which values are NULL.
+    row_hash = F.xxhash64(*[part for c in values for part in (F.col(c).isNull(), F.col(c))]) if values else F.lit(0)
+    packed = lambda df, side: df.select(*keys, row_hash.alias(f"_{side}"))
     both = packed(before, 0).join(packed(after, 1), keys, "full")
-    differ = reduce(Column.__or__, [~F.col("_0")[c].eqNullSafe(F.col("_1")[c]) for c in values], F.lit(False))
+    differ = F.col("_0") != F.col("_1")
     return both.agg(
         F.count_if(F.col("_0").isNull()).alias("inserted"),
         F.count_if(F.col("_0").isNotNull() & F.col("_1").isNotNull() & differ).alias("updated"),
@@ -272,7 +277,10 @@ class IncrementalWarehouse:
                 after = part = new[name]
                 stored = was = old[name] if old else after.limit(0)
             rows_before, rows_after = (df.agg(F.count("*").alias(n)) for df, n in ((stored, "rows_before"), (after, "rows_after")))
-            done = changes(natural(name, was, old or new), natural(name, part, new), _NATURAL_KEYS[name])
+            if old:
+                done = changes(natural(name, was, old), natural(name, part, new), _NATURAL_KEYS[name])
+            else:  # nothing was stored, so there is nothing to compare
+                done = part.agg(F.count("*").alias("inserted"), F.lit(0).alias("updated"), F.lit(0).alias("deleted"))
             rows.append(done.crossJoin(rows_before).crossJoin(rows_after).withColumn("table_name", F.lit(name)))
         columns = [c.split()[0] for c in REPORT.split(", ")]
         return reduce(DataFrame.unionByName, rows).select(*columns).coalesce(1)

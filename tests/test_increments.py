@@ -10,7 +10,7 @@ from oracle import normalised
 from pyspark.sql import functions as F
 
 from marquee.plans import STRICT
-from marquee.plans.increments import IncrementalWarehouse
+from marquee.plans.increments import IncrementalWarehouse, changes
 from marquee.plans.warehouse import WAREHOUSE_TABLES, build_tables
 from marquee.sources.reader import load_sources
 
@@ -107,3 +107,12 @@ def test_a_stopped_load_has_no_effect(spark, scratch, monkeypatch):
     _check(spark, resumed, world)
     assert resumed.load(more).where("table_name = 'fact_rental'").first().inserted == 1
     _check(spark, resumed, more)
+
+
+def test_changed_rows_are_told_by_their_hash(spark):
+    """A value that moves to another column that was NULL is a change; only keys and a hash are joined."""
+    rows = lambda *r: spark.createDataFrame(r, "id long, a long, b long")
+    found = changes(rows((1, 5, None), (2, 1, 1), (3, None, None)), rows((1, None, 5), (2, 1, 1), (4, 0, 0)), ["id"])
+    assert tuple(found.first()) == (1, 1, 1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(" in plan and "struct(" not in plan
