@@ -12,35 +12,47 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WORDS_KEPT = 600_000  # distinct words whose ids a worker keeps
+_BYTES_AT_ONCE = 4 << 20  # of texts whose words are looked up together
 _MARK = "\x01"
+# Latin letters at a word's start, up to its end or another ASCII character
+_LETTERS = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+(?=[\x00-@\[-`{-\x7F]|\Z)")
 _workers: dict[int, "WordIds"] = {}
 
 
 class _Numbers(dict):
     """Words by number, in the order in which they first came."""
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: str) -> int:
         self[word] = number = len(self)
         return number
 
 
+def _joined(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Parts of ``ids``, one after the other."""
+    places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    places += np.arange(len(places))
+    return ids[places]
+
+
 class WordIds:
     """Token ids of texts, from a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once and its ids are kept, so a text costs one look-up a word. Once
-    enough words are known, which by then has the frequent ones, others are forgotten after their batch.
+    Each distinct word is encoded once and its ids are kept, so texts cost one look-up for each distinct word
+    of a few megabytes. Once enough words are known, which by then has the frequent ones, others are forgotten
+    after their batch.
     """
 
     def __init__(self, definition: str):
@@ -48,55 +60,95 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         normalizer = json.loads(definition).get("normalizer") or {}
         # Where the tokenizer lower-cases, words that differ by the case of a-z are one.
         self.lowers = any(n["type"] == "Lowercase" for n in normalizer.get("normalizers", [normalizer]) if n)
-        self.numbers = _Numbers()
-        self.starts = self.sizes = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, "<u4")
+        self.words = pa.array([], pa.string())
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, "<u4")
         mark = self._ids(_MARK)  # a word between others that shows where they end, if it is one token
         self.mark = int(mark[0]) if len(mark) == 1 else None
+        self.letters = self._letters()
+
+    def _letters(self) -> dict[int, str] | None:
+        """How the tokenizer writes each Latin letter for its model, if it always gives letters at a word's start
+        to the model by themselves, whatever ASCII character follows. None if it doesn't."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if splitter is None or any(_LETTERS.match(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()):
+            return None
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+        letters = "".join(c for c in map(chr, range(256)) if _LETTERS.match(c))
+        written = {ord(c): "".join(parts(c)) for c in letters}
+        followers = [chr(c) + end for c in range(128) if not chr(c).isalpha() for end in ("", "s", "t", "d", "m", "re", "ve", "ll")]
+        alone = all(parts(letters + x)[:1] == [letters.translate(written)] for x in ["", *followers])
+        return written if alone else None
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _of_words(self, words: list[str]) -> list[np.ndarray]:
+    def _of_some(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids and their numbers of ids; many words are one text for the tokenizer."""
         text = f" {_MARK} ".join(words)
         if self.mark is not None and text.count(_MARK) == len(words) - 1:
             ids = self._ids(text)
             marks = np.flatnonzero(ids == self.mark)
             if len(marks) == len(words) - 1:
-                return [np.delete(ids, marks), np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1]
+                return np.delete(ids, marks), np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1
         each = [self._ids(word) for word in words]
-        return [np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))]
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        known = len(self.numbers)
-        if self.lowers:
-            texts = [text.lower() for text in texts]  # of bytes, so only A-Z change
-        numbers = [np.array([*map(self.numbers.__getitem__, text.split())], np.int64) for text in texts]
-        new = list(islice(reversed(self.numbers), len(self.numbers) - known))[::-1]
-        if new:
-            words = [w.decode("utf-8", "replace") for w in new]
-            parts = [self._of_words(words[i : i + 400]) for i in range(0, len(words), 400)]
-            ids, sizes = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
-            self.sizes = np.concatenate((self.sizes, sizes))
-            self.ids = np.concatenate((self.ids, ids))
-        found = [self._joined(n) for n in numbers]
-        if len(self.numbers) > _WORDS_KEPT:
-            for word in new[max(0, _WORDS_KEPT - known) :]:
-                del self.numbers[word]
-            self.ids = self.ids[: self.starts[_WORDS_KEPT]]
-            self.starts, self.sizes = self.starts[:_WORDS_KEPT], self.sizes[:_WORDS_KEPT]
-        return found
-
-    def _joined(self, numbers: np.ndarray) -> np.ndarray:
+        return np.concatenate(each), np.fromiter(map(len, each), np.int64, len(each))
+
+    def _of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids and their numbers of ids. Letters go to the tokenizer's model, and what follows them,
+        which is often the same, to the tokenizer."""
+        heads = [m.group() if self.letters and (m := _LETTERS.match(w)) else "" for w in words]
+        rests = _Numbers()
+        rest = np.fromiter((rests[w[len(h) :]] for w, h in zip(words, heads)), np.int64, len(words))
+        tokens = [self.model.tokenize(h.translate(self.letters)) if h else () for h in heads]
+        found = [(np.array([t.id for ts in tokens for t in ts], "<u4"), np.fromiter(map(len, tokens), np.int64, len(words)))]
+        rests = list(rests)
+        found += [self._of_some(rests[i : i + 400]) for i in range(0, len(rests), 400)]
+        ids, sizes = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+        places = np.stack([np.arange(len(words)), len(words) + rest], axis=1)
+        return _joined(ids, (np.cumsum(sizes) - sizes)[places.ravel()], sizes[places.ravel()]), sizes[places].sum(1)
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """The ids of each text, then ``end_id``; a null text is empty."""
+        parts = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // _BYTES_AT_ONCE
+        first = [*np.unique(parts, return_index=True)[1].tolist(), len(texts)]
+        for a, b in zip(first, first[1:]):
+            yield from self._encode(texts[a:b], end_id)
+
+    def _encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        texts = texts.cast(pa.string(), safe=False).fill_null("")  # not safe: bytes that are no UTF-8 stay as they are
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if self.lowers else texts)
+        words = split.flatten().dictionary_encode()  # so that each distinct word is looked up once
+        numbers = self._known(words.dictionary)[words.indices.to_numpy()]
         sizes = self.sizes[numbers]
-        ends = np.cumsum(sizes)
-        shift = np.repeat(self.starts[numbers] - ends + sizes, sizes)
-        return self.ids[shift + np.arange(len(shift))]
+        ids = _joined(self.ids, (np.cumsum(self.sizes) - self.sizes)[numbers], sizes)
+        self._forget()
+        ends = np.concatenate(([0], np.cumsum(sizes)))[split.offsets.to_numpy()[1:]]
+        return np.split(np.insert(ids, ends, end_id), (ends + np.arange(1, len(ends) + 1))[:-1])
+
+    def _known(self, words: pa.Array) -> np.ndarray:
+        """The distinct words' numbers; the ids of new ones are added."""
+        numbers = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().copy()
+        new = words.take(np.flatnonzero(numbers < 0))
+        numbers[numbers < 0] = np.arange(len(self.words), len(self.words) + len(new))
+        parts = [(self.ids, self.sizes)]
+        for at in range(0, len(new), 5000):
+            some = new[at : at + 5000].cast(pa.binary()).to_numpy(zero_copy_only=False)
+            parts.append(self._of_words([w.decode("utf-8", "replace") for w in some]))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids, self.sizes = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        return numbers
+
+    def _forget(self) -> None:
+        if len(self.words) > _WORDS_KEPT:
+            self.words, self.sizes = self.words[:_WORDS_KEPT], self.sizes[:_WORDS_KEPT]
+            self.ids = self.ids[: self.sizes.sum()]
 
 
 def combinations_filling(lengths: np.ndarray, window: int) -> np.ndarray:
@@ -258,27 +310,26 @@ def pack(
         def tables(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
             for row in rows:
                 done.append(row)
-                if len(done) == 4000:
+                if len(done) == 1000:
                     yield table(done)
                     done.clear()
 
         id_arrow = pa.int64()
         for batch in batches:
             id_arrow = batch.schema.field(0).type
-            names, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(names), 256):
-                some = [x or b"" for x in texts[at : at + 256].to_pylist()]
-                for name, ids in zip(names[at : at + 256], encoder.encode(some)):
-                    ids = np.append(ids, np.uint32(end_id))
-                    waiting.append(((name, len(ids)), 0, ids))
-                    tokens += len(ids)
-                if tokens >= round_tokens:
+            names = batch.column(0).to_pylist()
+            for n, (name, ids) in enumerate(zip(names, encoder.encode(batch.column(1), end_id)), 1):
+                waiting.append(((name, len(ids)), 0, ids))
+                tokens += len(ids)
+                # Every 256 documents of a batch, so that the same batches always give the same sequences.
+                if tokens >= round_tokens and (n % 256 == 0 or n == len(names)):
                     yield from tables(packer.round(waiting))
                     waiting, tokens = [], 0
         yield from tables(packer.round(waiting))
         yield from tables(packer.finish())
         if done:
             yield table(done)
+        pa.default_memory_pool().release_unused()  # workers stay between tasks
 
     schema = ", ".join([f"`{id_col}` {id_type.simpleString()}", *(f"{k} {v}" for k, v in _FIELDS.items())])
     return docs.select(F.col(id_col), F.col(text_col).cast("binary")).mapInArrow(run, schema)
